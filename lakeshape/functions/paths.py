@@ -39,7 +39,7 @@ def folder_date(source_file: Column, root: str = "email_events") -> Column:
     """The arrival DATE named by a path's first three folders below ``root``, or null."""
     pattern = "^" + re.escape(root.rstrip("/")) + r"/(\d{4})/(\d{2})/(\d{2})/"
     text = F.concat_ws("-", *(F.regexp_extract(source_file, pattern, i) for i in (1, 2, 3)))
-    return F.when(source_file.rlike(pattern), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(source_file.rlike(pattern), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def previous_day(run_date: dt.date | str) -> dt.date:

@@ -157,3 +157,98 @@ def group_min_max_query(spark: SparkSession, lake_dir: str,
 def state_compact_query(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The stored summary collapsed to one row per key, day label recomputed."""
     return merge_partials([state_partials(spark, lake_dir)]).select(*SUMMARY_COLUMNS)
+
+
+def event_rejects(events: DataFrame, root: str = EVENT_ROOT) -> DataFrame:
+    """Event lines the summary drops or cannot fully use, with the first reason that applies.
+
+    Reasons, in order: ``malformed`` (did not parse), ``bad_path`` (not a
+    ``.jsonl`` file four folders below the root), ``untracked_type``,
+    ``null_key`` (campaign or recipient missing), ``bad_created`` (no time).
+    One row per (source_file, line_no): stored copies of a line count once.
+    """
+    reason = (
+        F.when(F.col("_corrupt_record").isNotNull(), F.lit("malformed"))
+        .when(~in_event_tree(F.col("source_file"), root), F.lit("bad_path"))
+        .when(~F.coalesce(F.col("type").isin(TRACKED_TYPES), F.lit(False)), F.lit("untracked_type"))
+        .when(F.col("emailCampaignId").isNull() | F.col("recipient").isNull(), F.lit("null_key"))
+        .when(epoch_seconds_of_text("created").isNull(), F.lit("bad_created"))
+    )
+    flagged = events.select("source_file", "line_no",
+                            F.when(F.col("_corrupt_record").isNull(), F.col("event_id")).alias("event_id"),
+                            reason.alias("reason"))
+    return flagged.where(F.col("reason").isNotNull()).dropDuplicates(["source_file", "line_no"])
+
+
+def rejects_query(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Quarantine report of event lines; the report is also written to a quarantine folder."""
+    from lakeshape.session import scratch_path
+    from lakeshape.sinks.files import read_json, write_json
+
+    bad = event_rejects(_events(spark, lake_dir))
+    folder = scratch_path(spark, "email-quarantine")
+    write_json(bad, folder, mode="overwrite")
+    return read_json(spark, folder, bad.schema)
+
+
+def filter_in_list_query(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Event rows of the four tracked types (exact match)."""
+    from lakeshape.operators.relational import filter_in_list
+    return filter_in_list(_events(spark, lake_dir), "type", TRACKED_TYPES)
+
+
+def project_columns_query(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The event table cut to the four columns the summary uses."""
+    from lakeshape.operators.relational import project_columns
+    return project_columns(_events(spark, lake_dir), ["emailCampaignId", "recipient", "type", "created"])
+
+
+def derive_column_query(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Event rows with ``created`` parsed into whole epoch seconds as a new column."""
+    from lakeshape.operators.relational import derive_column
+    base = _events(spark, lake_dir).select("source_file", "line_no", *SUMMARY_KEYS, "type", "created")
+    return derive_column(base, "created_timestamp", epoch_seconds_of_text("created"))
+
+
+def cast_columns_query(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Event ``created`` text as a timestamp with microseconds, null where it is not a time."""
+    from lakeshape.functions.timeparse import parse_event_time
+    return _events(spark, lake_dir).select("source_file", "line_no", "created",
+                                           parse_event_time("created").alias("created_ts"))
+
+
+def to_epoch_seconds_query(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Parsed event timestamps as whole epoch seconds, rounded toward the earlier second."""
+    from lakeshape.functions.timeparse import floor_epoch_seconds
+    cast = cast_columns_query(spark, lake_dir)
+    return cast.select("source_file", "line_no", floor_epoch_seconds("created_ts").alias("created_seconds"))
+
+
+def format_epoch_date_query(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The stored summary's first-send time as a ``yyyy MM dd`` UTC day label."""
+    pin_utc(spark)
+    state = lake_table(spark, lake_dir, "email_summary_state")
+    sent = EARLIEST.format("SENT")
+    return state.select(*SUMMARY_KEYS, sent, day_label(sent).alias("sent_day"))
+
+
+def distinct_rows_query(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Event rows with exact copies removed."""
+    from lakeshape.operators.relational import distinct_rows
+    return distinct_rows(_events(spark, lake_dir))
+
+
+def scan_jsonl_glob_query(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every line of ``.jsonl`` files exactly four folders below the event root, malformed kept."""
+    events = _events(spark, lake_dir)
+    return events.where(in_event_tree(F.col("source_file"), EVENT_ROOT))
+
+
+def scan_jsonl_day_query(spark: SparkSession, lake_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                         allow_missing: bool = False) -> DataFrame:
+    """Every line of the previous day's folder; a day with no files fails unless allowed."""
+    day = previous_day(run_date)
+    rows = _events(spark, lake_dir).where(in_day_folder(F.col("source_file"), EVENT_ROOT, day))
+    if not allow_missing and rows.isEmpty():
+        raise FileNotFoundError(f"no event files for {day.isoformat()}")
+    return rows
