@@ -57,6 +57,12 @@ def parse_event_time(c) -> Column:
     )
 
 
+def parse_iso_time(c) -> Column:
+    """ISO-8601 date-time text (as accepted for events) as a TIMESTAMP, or null."""
+    text = _as_col(c)
+    return F.timestamp_micros(F.unix_micros(_iso_whole_seconds(text)) + _iso_fraction_micros(text))
+
+
 def epoch_seconds_of_text(c) -> Column:
     """``created`` text as whole epoch seconds (BIGINT), fraction dropped, or null.
 
