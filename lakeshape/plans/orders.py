@@ -344,3 +344,75 @@ def expand_struct_query(spark, lake_dir):
 def flatten_struct_query(spark, lake_dir):
     from lakeshape.operators.nested import flatten_struct
     return flatten_struct(_docs(spark, lake_dir), "billing_address", LINEAGE, BILLING_WITH_FORM)
+
+
+def document_columns_query(spark, lake_dir):
+    """Order documents as read from files at any depth: key, lineage, a few fields, coupons, origin."""
+    pin_utc(spark)
+    docs = lake_table(spark, lake_dir, "order_docs")
+    return docs.select("id", *LINEAGE, "total_inc_tax", "date_modified", "status", "customer_id",
+                       "coupons", "source_file", "file_modified_at", "_corrupt_record")
+
+
+def normalize_new_files(spark: SparkSession, order_lines_df: DataFrame, ledger, out_root: str,
+                        job_name: str = "orders_normalize", mode: str = "overwrite") -> dict[str, int]:
+    """Normalize only documents of files no committed run has read, into the run's own folder.
+
+    The run is recorded with its files and committed only after all five
+    writes; a failed or stopped run is not committed, so its files are
+    normalized again, whole, by the next run into a new folder.
+    """
+    new = ledger.unseen(order_lines_df, job_name)
+    run_id = ledger.begin(job_name)
+    folder = f"{out_root.rstrip('/')}/run-{run_id}"
+    outputs = {t: f"{folder}/{t}" for t in TABLES}
+    counts = normalize(spark, new, outputs, mode=mode, quarantine=f"{folder}/_quarantine")
+    ledger.record_files(run_id, job_name, new.select("source_file"))
+    ledger.commit(run_id, job_name)
+    return counts
+
+
+def incremental_normalize_query(spark, lake_dir, job_name: str = "orders_normalize"):
+    """Rows per flat table written by a run over only the order files not yet normalized."""
+    from lakeshape.sources.ledger import RunLedger
+
+    pin_utc(spark)
+    ledger = RunLedger(spark, scratch_path(spark, "run-ledger"))
+    ledger.adopt(lake_table(spark, lake_dir, "job_runs"))
+    counts = normalize_new_files(spark, lake_table(spark, lake_dir, "order_docs"), ledger,
+                                 scratch_path(spark, "orders-normalized"), job_name)
+    return spark.createDataFrame([(t, counts[t]) for t in TABLES], "table_name string, rows bigint")
+
+
+def table_transform_query(spark, lake_dir):
+    """Two chained table transforms over the documents, one output picked by name.
+
+    The first splits documents into their line and coupon tables; the second
+    keeps the lines with a discount beside the coupons; the discounted lines
+    are picked.
+    """
+    from lakeshape.operators.relational import pick, table_transform
+
+    def split(tables):
+        docs = tables["order_docs"]
+        return {"order_lines": unnest(docs, "products", LINEAGE, LINE_FIELDS + ["applied_discounts"]),
+                "order_coupons": coupons(docs)}
+
+    def discounted(tables):
+        lines_df = tables["order_lines"]
+        return {"discounted_lines": lines_df.where(F.size("applied_discounts") > 0).drop("applied_discounts"),
+                "order_coupons": tables["order_coupons"]}
+
+    first = table_transform({"order_docs": _docs(spark, lake_dir)}, split)
+    return pick(table_transform(first, discounted), "discounted_lines")
+
+
+def run_normalize_orders(spark: SparkSession, job_name: str, input_root: str,
+                         outputs: Mapping[str, str], quarantine: str, mode: str = "append") -> dict[str, int]:
+    """Job: order documents at any depth under ``input_root`` into five JSON Lines tables."""
+    from lakeshape.sources.files import read_order_docs
+
+    pin_utc(spark)
+    spark.sparkContext.setJobGroup(job_name, "order normalization")
+    return normalize(spark, read_order_docs(spark, input_root), outputs, mode=mode,
+                     quarantine=quarantine)

@@ -87,3 +87,20 @@ def read_new_files(spark: SparkSession, rows: DataFrame, ledger, job_name: str,
     ledger.record_files(run_id, job_name, batch.select("source_file"))
     ledger.commit(run_id, job_name)
     return batch.select(*rows.columns)
+
+
+def sink_key_value_query(spark: SparkSession, lake_dir: str, capacity_per_sec: float = 10_000.0,
+                         fraction: float = 0.95) -> DataFrame:
+    """The full summary put into a key-value table keyed by (campaign, recipient), read back.
+
+    Rows with a null key part are rejected by the writer.
+    """
+    from lakeshape.plans.engagement import email_summary
+    from lakeshape.schemas import SUMMARY_KEYS
+    from lakeshape.sinks.key_value import FileKeyValueTable, write_key_value
+
+    pin_utc(spark)
+    summary = email_summary(lake_table(spark, lake_dir, "email_events"))
+    table = FileKeyValueTable(scratch_path(spark, "summary-kv"), SUMMARY_KEYS)
+    write_key_value(summary, table, SUMMARY_KEYS, capacity_per_sec, fraction)
+    return table.read(spark, SUMMARY_SCHEMA)

@@ -17,7 +17,6 @@ local runs; a deployment passes a client for its own store with the same
 
 from __future__ import annotations
 
-import json
 import os
 import time
 import uuid
@@ -93,30 +92,18 @@ class _FileWriter:
         self.load_seq = load_seq
         self.fh = open(self.tmp, "w", encoding="utf-8")
 
-    def put(self, items: list[dict]) -> None:
+    def put(self, items: list[str]) -> None:
+        """Put items given as JSON objects (one text per item); the load number is stamped on."""
         for item in items:
-            item = {k: v for k, v in item.items() if v is not None}
-            item["_load_seq"] = self.load_seq
-            self.fh.write(json.dumps(item, ensure_ascii=False, default=str) + "\n")
+            body = item[1:-1]
+            stamp = f'"_load_seq":{self.load_seq}'
+            self.fh.write("{" + (body + "," if body else "") + stamp + "}\n")
 
     def close(self) -> None:
         self.fh.close()
         os.replace(self.tmp, self.final)
 
 
-def _clean(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
 def null_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows the table cannot take: a key part is null."""
     cond = F.lit(False)
@@ -145,7 +132,8 @@ def write_key_value(df: DataFrame, table, keys: Sequence[str], capacity_per_sec:
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rate = capacity_per_sec * fraction / n
     load_seq = time.time_ns()
-    columns = good.columns
+    # Items are encoded as JSON inside the JVM, so the Python side only paces and sends text.
+    items = good.repartition(n, *keys).select(F.to_json(F.struct(*good.columns)).alias("item"))
 
     def writer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -155,8 +143,7 @@ def write_key_value(df: DataFrame, table, keys: Sequence[str], capacity_per_sec:
         pacer = Pacer(rate)
         written = 0
         for pdf in batches:
-            records = [{c: _clean(v) for c, v in zip(columns, row)}
-                       for row in pdf.itertuples(index=False, name=None)]
+            records = pdf["item"].tolist()
             for i in range(0, len(records), WRITE_BATCH):
                 chunk = records[i:i + WRITE_BATCH]
                 pacer.admit(len(chunk))
@@ -165,6 +152,6 @@ def write_key_value(df: DataFrame, table, keys: Sequence[str], capacity_per_sec:
         client.close()
         yield pd.DataFrame({"partition": [part], "items": [written]})
 
-    stats = good.repartition(n, *keys).mapInPandas(writer, "partition int, items long")
+    stats = items.mapInPandas(writer, "partition int, items long")
     total = stats.agg(F.sum("items")).first()[0]
     return int(total or 0)

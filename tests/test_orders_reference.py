@@ -24,6 +24,9 @@ CASES = {
     "unnest_keep_parent": orders.unnest_keep_parent_query,
     "order_header_current": orders.header_current_query,
     "order_lines_current": orders.lines_current_query,
+    "scan_json_recursive": orders.document_columns_query,
+    "orders_incremental_normalize": orders.incremental_normalize_query,
+    "normalize_orders": orders.normalize_query,
 }
 
 
