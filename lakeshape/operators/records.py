@@ -10,14 +10,16 @@ a prefix scan, done here in parallel:
    them is associative.
 2. Lines are cut into blocks of ``block_lines`` consecutive lines of one
    file.  A window over each block (bounded size) composes the functions of
-   the lines before each line; a small aggregate gives each block's total.
-3. A window over the block totals of each file (one row per block, so even
-   a very large file is a short sequence) gives each block's start state;
-   it is joined back to the lines on (file, block), which the lines are
-   already partitioned by.
-4. Each line's start state is now known; lines starting outside a quote
-   start a record.  One-line records need nothing more; only lines of
-   multi-line records are grouped, by (file, first line), to be joined.
+   the lines before each line, giving each line's start state for either
+   possible start state of its block.  An aggregate over the same
+   partitioning (no shuffle) sums up each block: its composed function and
+   its last record start under either block start.
+3. A window over the block summaries of each file (one row per block, so
+   even a very large file is a short sequence) resolves each block's start
+   state and the last record start before it; this small table is joined
+   back to the lines on (file, block).
+4. Each line now knows whether it starts a record and the first line of
+   its record; lines are grouped by (file, first line) and joined.
 
 No file is ever handled whole by one task, so one file holding a third of
 all lines does not become one straggler task.
@@ -44,56 +46,67 @@ def _compose_state(last_const: F.Column, flips: F.Column, start: F.Column) -> F.
     return F.when(last_const.isNull(), from_start).otherwise(after_const)
 
 
-def line_starts(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Add ``starts_inside`` (the line begins inside a quoted field) to numbered lines.
-
-    ``lines`` has ``source_file``, ``line_no`` and ``line``; the result also
-    keeps ``_block``, the line's block number, by which it is partitioned.
-    """
+def _transitions(lines: DataFrame, block_lines: int) -> DataFrame:
     out_from_out = ends_in_quote(F.col("line"), starts_inside=False)
     out_from_in = ends_in_quote(F.col("line"), starts_inside=True)
-    typed = lines.withColumns({
+    return lines.withColumns({
         "_block": F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint"),
         "_const": out_from_out == out_from_in,
         "_state": out_from_out,
         "_flip": (out_from_out & ~out_from_in).cast("int"),
     })
+
+
+def line_starts(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """Numbered lines with ``starts_inside`` (begins inside a quoted field) and ``_first``.
+
+    ``lines`` has ``source_file``, ``line_no`` and ``line``.  ``_first`` is
+    the line number of the first line of the record the line belongs to.
+    """
     in_block = Window.partitionBy("source_file", "_block").orderBy("line_no")
-    typed = typed.withColumn(
+    typed = _transitions(lines, block_lines).withColumn(
         "_flips", F.sum("_flip").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     const_struct = F.when(F.col("_const"), F.struct(
         F.col("line_no").alias("pos"), F.col("_state").alias("state"), F.col("_flips").alias("flips")))
     typed = typed.withColumn(
         "_const_before", F.max(const_struct).over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
+    flips_before = F.col("_flips") - F.col("_flip")
+    typed = typed.withColumns({
+        "_si_out": _compose_state(F.col("_const_before"), flips_before, F.lit(False)),
+        "_si_in": _compose_state(F.col("_const_before"), flips_before, F.lit(True)),
+    })
 
-    # Block totals; the lines are already partitioned by (file, block), so no shuffle.
+    # One row per block; the lines are already partitioned by (file, block).
     blocks = typed.groupBy("source_file", "_block").agg(
-        F.max(const_struct).alias("_b_const"), F.sum("_flip").alias("_b_flips"))
+        F.max(const_struct).alias("_b_const"), F.sum("_flip").alias("_b_flips"),
+        F.max(F.when(~F.col("_si_out"), F.col("line_no"))).alias("_last_start_out"),
+        F.max(F.when(~F.col("_si_in"), F.col("line_no"))).alias("_last_start_in"))
     blocks = blocks.withColumns({
         "_b_value": F.when(F.col("_b_const").isNotNull(),
                            _compose_state(F.col("_b_const"), F.col("_b_flips"), F.lit(False))),
         "_b_parity": F.when(F.col("_b_const").isNull(), F.col("_b_flips") % 2).otherwise(F.lit(0)),
     })
-    # Prefix over each file's blocks, one row per block.
     per_file = Window.partitionBy("source_file").orderBy("_block")
+    before = per_file.rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn(
         "_cum_parity", F.sum("_b_parity").over(per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     b_struct = F.when(F.col("_b_value").isNotNull(), F.struct(
         F.col("_block").alias("pos"), F.col("_b_value").alias("state"), F.col("_cum_parity").alias("flips")))
-    before = per_file.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumns({
-        "_prev_const": F.max(b_struct).over(before),
-        "_prev_parity": F.coalesce(F.sum("_b_parity").over(before), F.lit(0)),
-    })
-    block_start = blocks.select(
-        "source_file", "_block",
-        _compose_state(F.col("_prev_const"), F.col("_prev_parity"), F.lit(False)).alias("_block_start"))
+    blocks = blocks.withColumn("_block_start", _compose_state(
+        F.max(b_struct).over(before), F.coalesce(F.sum("_b_parity").over(before), F.lit(0)), F.lit(False)))
+    blocks = blocks.withColumn(
+        "_last_start", F.when(F.col("_block_start"), F.col("_last_start_in")).otherwise(F.col("_last_start_out")))
+    block_info = blocks.select("source_file", "_block", "_block_start",
+                               F.max("_last_start").over(before).alias("_carry"))
 
-    joined = typed.join(block_start, ["source_file", "_block"], "inner")
-    starts_inside = _compose_state(F.col("_const_before"), F.col("_flips") - F.col("_flip"),
-                                   F.col("_block_start"))
-    return joined.withColumn("starts_inside", starts_inside).drop(
-        "_const", "_state", "_flip", "_flips", "_const_before", "_block_start")
+    joined = typed.join(block_info, ["source_file", "_block"], "inner")
+    starts_inside = F.when(F.col("_block_start"), F.col("_si_in")).otherwise(F.col("_si_out"))
+    marked = joined.withColumn("starts_inside", starts_inside)
+    first_in_block = F.max(F.when(~F.col("starts_inside"), F.col("line_no"))).over(
+        in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = marked.withColumn("_first", F.coalesce(first_in_block, F.col("_carry")))
+    return marked.drop("_const", "_state", "_flip", "_flips", "_const_before", "_si_out", "_si_in",
+                       "_block_start", "_carry")
 
 
 def csv_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
@@ -105,29 +118,9 @@ def csv_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
     ``record``, the record's lines joined by a line feed.
     """
     extra = [c for c in lines.columns if c not in ("source_file", "line_no", "line")]
-    marked = line_starts(lines, block_lines).withColumn(
-        "_ends_inside", ends_in_quote(F.col("line"), starts_inside=False))
-    single = marked.where(~F.col("starts_inside") & ~F.col("_ends_inside")).select(
-        "source_file", "line_no", *extra, F.col("line").alias("record"))
-
-    # Lines of records that span lines: find each one's first line.
-    multi = marked.where(F.col("starts_inside") | F.col("_ends_inside"))
-    in_block = Window.partitionBy("source_file", "_block").orderBy("line_no")
-    multi = multi.withColumn("_first", F.max(F.when(~F.col("starts_inside"), F.col("line_no"))).over(
-        in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # Continuation lines at the top of a block belong to a record begun in an earlier block.
-    # Every block holding such lines gets a row, with or without a record start of its own.
-    heads = (multi.groupBy("source_file", "_block")
-             .agg(F.max(F.when(~F.col("starts_inside"), F.col("line_no"))).alias("_last_head")))
-    heads = heads.withColumn("_carry", F.max("_last_head").over(
-        Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
-    orphans = (multi.where(F.col("_first").isNull())
-               .join(heads.select("source_file", "_block", "_carry"), ["source_file", "_block"], "left")
-               .withColumn("_first", F.col("_carry")).drop("_carry"))
-    grouped_input = multi.where(F.col("_first").isNotNull()).unionByName(orphans)
+    marked = line_starts(lines, block_lines)
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line", *extra)))
-    grouped = grouped_input.groupBy("source_file", F.col("_first").alias("line_no")).agg(parts.alias("_p"))
-    joined = grouped.select(
+    grouped = marked.groupBy("source_file", F.col("_first").alias("line_no")).agg(parts.alias("_p"))
+    return grouped.select(
         "source_file", "line_no", *[F.col("_p")[0][c].alias(c) for c in extra],
         F.array_join(F.transform("_p", lambda p: p["line"]), "\n").alias("record"))
-    return single.unionByName(joined)
