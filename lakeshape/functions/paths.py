@@ -31,8 +31,10 @@ def day_folder(root: str, day: dt.date) -> str:
 
 def in_day_folder(source_file: Column, root: str, day: dt.date) -> Column:
     """True for lines of ``.jsonl`` files one folder below ``day``'s folder."""
-    pattern = "^" + re.escape(day_folder(root, day)) + "/[^/]+/[^/]+" + re.escape(".jsonl") + "$"
-    return F.coalesce(source_file.rlike(pattern), F.lit(False))
+    folder = day_folder(root, day) + "/"
+    pattern = "^" + re.escape(folder) + "[^/]+/[^/]+" + re.escape(".jsonl") + "$"
+    # The prefix test reaches the Parquet scan (row groups outside the day are skipped).
+    return source_file.startswith(folder) & F.coalesce(source_file.rlike(pattern), F.lit(False))
 
 
 def folder_date(source_file: Column, root: str = "email_events") -> Column:

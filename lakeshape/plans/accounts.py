@@ -145,10 +145,9 @@ def csv_incremental_key_value_query(spark, lake_dir, job_name: str = "accounts_k
     pin_utc(spark)
     ledger = RunLedger(spark, scratch_path(spark, "run-ledger"))
     ledger.adopt(lake_table(spark, lake_dir, "job_runs"))
-    new_lines = ledger.unseen(lake_table(spark, lake_dir, "export_lines"), job_name)
-    run_id = ledger.begin(job_name)
+    run_id, new_lines = ledger.claim_new(lake_table(spark, lake_dir, "export_lines"), job_name,
+                                         scratch_path(spark, f"{job_name}-batch"))
     table = FileKeyValueTable(scratch_path(spark, "accounts-kv"), ["account_id"])
     load(spark, valid_accounts(records(new_lines)), table, capacity_per_sec)
-    ledger.record_files(run_id, job_name, new_lines.select("source_file"))
     ledger.commit(run_id, job_name)
     return table.read(spark, ACCOUNT_SCHEMA)

@@ -362,12 +362,11 @@ def normalize_new_files(spark: SparkSession, order_lines_df: DataFrame, ledger,
     writes; a failed or stopped run is not committed, so its files are
     normalized again, whole, by the next run into a new folder.
     """
-    new = ledger.unseen(order_lines_df, job_name)
-    run_id = ledger.begin(job_name)
-    folder = f"{out_root.rstrip('/')}/run-{run_id}"
+    root = out_root.rstrip("/")
+    run_id, new = ledger.claim_new(order_lines_df, job_name, scratch_path(spark, f"{job_name}-batch"))
+    folder = f"{root}/run-{run_id}"
     outputs = {t: f"{folder}/{t}" for t in TABLES}
     counts = normalize(spark, new, outputs, mode=mode, quarantine=f"{folder}/_quarantine")
-    ledger.record_files(run_id, job_name, new.select("source_file"))
     ledger.commit(run_id, job_name)
     return counts
 

@@ -80,13 +80,9 @@ def scan_new_files_query(spark: SparkSession, lake_dir: str,
 def read_new_files(spark: SparkSession, rows: DataFrame, ledger, job_name: str,
                    batch_folder: str) -> DataFrame:
     """Rows of files unseen by ``job_name``, materialized to ``batch_folder``, run committed."""
-    new = ledger.unseen(rows, job_name)
-    run_id = ledger.begin(job_name)
-    new.write.mode("overwrite").parquet(batch_folder)
-    batch = spark.read.parquet(batch_folder)
-    ledger.record_files(run_id, job_name, batch.select("source_file"))
+    run_id, batch = ledger.claim_new(rows, job_name, batch_folder)
     ledger.commit(run_id, job_name)
-    return batch.select(*rows.columns)
+    return batch
 
 
 def sink_key_value_query(spark: SparkSession, lake_dir: str, capacity_per_sec: float = 10_000.0,

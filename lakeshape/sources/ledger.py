@@ -78,6 +78,22 @@ class RunLedger:
         seen = self.seen_files(job_name).withColumnRenamed("source_file", "_seen_file")
         return rows.join(seen, rows[file_column] == seen["_seen_file"], "left_anti")
 
+    def claim_new(self, rows: DataFrame, job_name: str, batch_folder: str,
+                  file_column: str = "source_file") -> tuple[int, DataFrame]:
+        """Start a run over the rows of files not yet read by ``job_name``.
+
+        The rows are written to ``batch_folder`` first, so the run works on a
+        fixed input that later commits cannot change, and the files are
+        recorded for the run.  Returns the run id and the batch as read back;
+        the caller commits once its outputs are written.
+        """
+        new = self.unseen(rows, job_name, file_column)
+        run_id = self.begin(job_name)
+        new.write.mode("overwrite").parquet(batch_folder)
+        batch = self.spark.read.parquet(batch_folder).select(*rows.columns)
+        self.record_files(run_id, job_name, batch.select(file_column), file_column)
+        return run_id, batch
+
     def begin(self, job_name: str, run_date: dt.date | None = None) -> int:
         """Start a run: pick its id (one past the largest id) and record it as RUNNING."""
         last = self.runs().agg(F.max("run_id")).first()[0]

@@ -128,3 +128,19 @@ def test_day_before_first_of_month_and_restart(spark, tmp_dir):
     merge_days(spark, ev, store2, dt.date(2023, 12, 31), dt.date(2024, 1, 1))
     r = store2.read().first()
     assert r["SENT_earliest_event_timestamp"] is None and r["OPEN_earliest_event_timestamp"] == 1704100000
+
+
+def test_merge_paths_agree(spark, tmp_dir):
+    rows = [(c, f"r{i}@example.com", "SENT", str(1706745600 + i), "email_events/2024/01/31/00/a.jsonl")
+            for i, c in enumerate([1, 1, 2, 3, None])]
+    ev = events(spark, rows)
+    results = []
+    for limit in (0, 1, 10):
+        store = SummaryStore(spark, f"{tmp_dir}/s{limit}")
+        store.merge(engagement.summarize(engagement.counted_events(ev)), prune_limit=limit)
+        more = events(spark, [(1, "r0@example.com", "OPEN", "1706745700", "email_events/2024/01/31/00/b.jsonl"),
+                              (None, "r4@example.com", "OPEN", "1706745701", "email_events/2024/01/31/00/b.jsonl")])
+        store.merge(engagement.summarize(engagement.counted_events(more)), prune_limit=limit)
+        results.append(sorted(map(tuple, store.read().collect()), key=str))
+    assert results[0] == results[1] == results[2]
+    assert len(results[0]) == 5
