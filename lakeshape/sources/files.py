@@ -122,8 +122,7 @@ def read_csv_lines(spark: SparkSession, root: str) -> DataFrame:
     :func:`lakeshape.operators.records.csv_records`.  Line numbers come from
     the whole-file text reader, one task per file.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-             .text(root))
+    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     files = _with_file_columns(files, spark, root)
     lines = files.select(
         "source_file", "file_modified_at",
