@@ -22,7 +22,7 @@ from lakeshape.functions.csvfields import parse_fields
 from lakeshape.functions.timeparse import parse_iso_time
 from lakeshape.operators.records import csv_records
 from lakeshape.schemas import ACCOUNT_FIELDS
-from lakeshape.session import lake_table, pin_utc, scratch_path
+from lakeshape.session import configure_jobs, lake_table, pin_utc, scratch_path
 from lakeshape.sinks.files import read_json, write_json
 from lakeshape.sinks.key_value import FileKeyValueTable, write_key_value
 
@@ -92,7 +92,7 @@ def run_csv_to_key_value(spark: SparkSession, job_name: str, input_root: str, ta
     """Job: CSV files at any depth under ``input_root`` into the key-value table at ``table_path``."""
     from lakeshape.sources.files import read_csv_lines
 
-    pin_utc(spark)
+    configure_jobs(spark)
     spark.sparkContext.setJobGroup(job_name, "account export load")
     recs = records(read_csv_lines(spark, input_root))
     write_json(rejected(recs), quarantine, mode="append")

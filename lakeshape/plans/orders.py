@@ -27,7 +27,7 @@ from lakeshape.schemas import (
     BILLING_FIELDS, COUPON_FIELDS, DISCOUNT_FIELDS, HEADER_ORDER_FIELDS, LINE_FIELDS, LINEAGE,
     OPTION_FIELDS, ORDER_FIELDS, SHIPPING_FIELDS,
 )
-from lakeshape.session import lake_table, pin_utc, scratch_path
+from lakeshape.session import configure_jobs, lake_table, pin_utc, scratch_path
 from lakeshape.sinks.files import sample_tap, write_json, write_schema
 
 TABLES = [
@@ -193,26 +193,44 @@ def current_documents(docs: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["id"], [F.col(c) for c in VERSION_ORDER])
 
 
-def upsert_current(spark: SparkSession, batch_docs: DataFrame, store: str) -> DataFrame:
+CURRENT_BUCKETS = 64
+
+
+def order_bucket(id_col: F.Column, buckets: int = CURRENT_BUCKETS) -> F.Column:
+    """The current-orders store's bucket of an order id (a partition folder per bucket)."""
+    return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
+
+
+def upsert_current(spark: SparkSession, batch_docs: DataFrame, store: str,
+                   buckets: int = CURRENT_BUCKETS) -> DataFrame:
     """Merge a batch of documents into the stored current-orders table by id.
 
-    An older version never replaces a newer one, and rerunning a batch
+    The store holds one document per order id (its latest version), in
+    Parquet partitioned by a hash bucket of the id.  A merge reads and
+    rewrites only the buckets the batch touches: the list of touched buckets
+    is bounded by ``buckets``, so it is safe to turn into a partition filter.
+    An older version never replaces a newer one and rerunning a batch
     changes nothing, because the merge keeps the latest version of the union.
-    The merged table is staged under the work folder and read back before the
-    store is replaced, since a job cannot overwrite the files it reads.
-    Returns the stored table as read back.
+    The batch and the merged buckets are staged under the work folder before
+    the store is replaced, since a job cannot overwrite the files it reads.
+    Returns the stored table (without the bucket column) as read back.
     """
     from lakeshape.sources.files import path_exists
 
-    batch = current_documents(batch_docs.drop("source_file", "file_modified_at", "_corrupt_record"))
+    latest = current_documents(batch_docs.drop("source_file", "file_modified_at", "_corrupt_record"))
+    batch_path = scratch_path(spark, "current-orders-batch")
+    latest.withColumn("_bucket", order_bucket(F.col("id"), buckets)).write.parquet(batch_path)
+    batch = spark.read.parquet(batch_path)
     merged = batch
     if path_exists(spark, store):
-        merged = latest_per_key(spark.read.parquet(store).unionByName(batch), ["id"],
-                                [F.col(c) for c in VERSION_ORDER])
+        touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
+        stored = spark.read.parquet(store).where(F.col("_bucket").isin(touched))
+        merged = latest_per_key(stored.unionByName(batch), ["id"], [F.col(c) for c in VERSION_ORDER])
     staged = scratch_path(spark, "current-orders-stage")
     merged.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(store)
-    return spark.read.parquet(store)
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(store))
+    return spark.read.parquet(store).drop("_bucket")
 
 
 # ---------------------------------------------------------------------------
@@ -411,7 +429,7 @@ def run_normalize_orders(spark: SparkSession, job_name: str, input_root: str,
     """Job: order documents at any depth under ``input_root`` into five JSON Lines tables."""
     from lakeshape.sources.files import read_order_docs
 
-    pin_utc(spark)
+    configure_jobs(spark)
     spark.sparkContext.setJobGroup(job_name, "order normalization")
     return normalize(spark, read_order_docs(spark, input_root), outputs, mode=mode,
                      quarantine=quarantine)

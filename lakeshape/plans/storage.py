@@ -8,7 +8,6 @@ it back with the declared schema so no column or null is lost.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeshape.schemas import SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from lakeshape.session import lake_table, pin_utc, scratch_path

@@ -21,6 +21,27 @@ def pin_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Settings the jobs rely on; applied only where the session leaves them unset.
+JOB_DEFAULTS = {
+    # Adaptive execution: coalesce small shuffle partitions, split skewed join
+    # partitions (one campaign can hold a tenth of all events).
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Input splits sized so a task's rows fit comfortably in executor memory.
+    "spark.sql.files.maxPartitionBytes": "128m",
+}
+
+
+def configure_jobs(spark: SparkSession) -> None:
+    """Apply :data:`JOB_DEFAULTS` where unset, and pin the session to UTC."""
+    for key, value in JOB_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    pin_utc(spark)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, from ``spark.checkpoint.dir``.
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file (a marker or a schema) through the cluster's file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,7 +29,7 @@ def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 def write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Store ``schema`` as ``<path>/_schema.json`` (files starting with ``_`` are not data)."""
-    _write_text_file(spark, f"{path.rstrip('/')}/_schema.json", json.dumps(schema.jsonValue()))
+    write_text_file(spark, f"{path.rstrip('/')}/_schema.json", json.dumps(schema.jsonValue()))
 
 
 def read_schema(spark: SparkSession, path: str) -> T.StructType:

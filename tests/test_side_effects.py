@@ -120,3 +120,21 @@ def test_current_tables_pick_a_latest_version(spark, data_root, query):
     assert got.join(b, cond, "left_anti").count() == 0
     if query is orders.header_current_query:
         assert got.count() == docs.select("id").distinct().count()
+
+
+def test_current_orders_upsert_never_goes_back(spark, tmp_dir):
+    from lakeshape.schemas import ORDER_DOC_SCHEMA
+
+    def docs(rows):
+        base = {f: None for f in ORDER_DOC_SCHEMA.fieldNames()}
+        data = [dict(base, id=i, _sdc_sequence=seq, status=st) for i, seq, st in rows]
+        return spark.createDataFrame(data, ORDER_DOC_SCHEMA)
+
+    store = os.path.join(tmp_dir, "current")
+    orders.upsert_current(spark, docs([(1, 5, "new"), (2, 1, "a"), (1, 3, "old")]), store, buckets=4)
+    orders.upsert_current(spark, docs([(1, 4, "older"), (3, 1, "c")]), store, buckets=4)
+    got = orders.upsert_current(spark, docs([(2, 2, "b"), (2, 2, "b")]), store, buckets=4)
+    assert sorted((r.id, r._sdc_sequence, r.status) for r in got.collect()) == [
+        (1, 5, "new"), (2, 2, "b"), (3, 1, "c")]
+    again = orders.upsert_current(spark, docs([(2, 2, "b")]), store, buckets=4)
+    assert again.count() == 3
