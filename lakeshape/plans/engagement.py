@@ -252,3 +252,34 @@ def scan_jsonl_day_query(spark: SparkSession, lake_dir: str, run_date: dt.date =
     if not allow_missing and rows.isEmpty():
         raise FileNotFoundError(f"no event files for {day.isoformat()}")
     return rows
+
+
+def campaign_engagement(summary: DataFrame) -> DataFrame:
+    """Per campaign (null a value of its own): recipients reached at each stage and when.
+
+    ``recipients`` counts summary keys; ``sent``, ``delivered``, ``opened`` and
+    ``clicked`` count recipients with at least one event of that type;
+    ``open_rate`` and ``click_rate`` divide by ``sent`` (null when nothing was
+    sent); ``first_sent_seconds`` and ``last_activity_seconds`` bound the
+    campaign's activity.  A partial aggregate per campaign, so a campaign
+    holding a large share of the recipients is reduced before the shuffle.
+    """
+    def reached(t):
+        return F.count(F.col(EARLIEST.format(t))).alias(
+            {"SENT": "sent", "DELIVERED": "delivered", "OPEN": "opened", "CLICK": "clicked"}[t])
+
+    per_campaign = summary.groupBy("emailCampaignId").agg(
+        F.count(F.lit(1)).alias("recipients"), *[reached(t) for t in TRACKED_TYPES],
+        F.min(EARLIEST.format("SENT")).alias("first_sent_seconds"),
+        F.greatest(*[F.max(LATEST.format(t)) for t in TRACKED_TYPES]).alias("last_activity_seconds"))
+    sent = F.col("sent")
+    return per_campaign.select(
+        "emailCampaignId", "recipients", "sent", "delivered", "opened", "clicked",
+        F.when(sent > 0, F.col("opened") / sent).alias("open_rate"),
+        F.when(sent > 0, F.col("clicked") / sent).alias("click_rate"),
+        "first_sent_seconds", "last_activity_seconds")
+
+
+def campaign_engagement_query(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Campaign report built on the full engagement summary."""
+    return campaign_engagement(email_summary_query(spark, lake_dir))

@@ -433,3 +433,22 @@ def run_normalize_orders(spark: SparkSession, job_name: str, input_root: str,
     spark.sparkContext.setJobGroup(job_name, "order normalization")
     return normalize(spark, read_order_docs(spark, input_root), outputs, mode=mode,
                      quarantine=quarantine)
+
+
+def status_summary(current: DataFrame) -> DataFrame:
+    """Current orders per status and currency: order count, totals and the latest change.
+
+    Sums are rounded to cents.  Null status or currency are values of their
+    own.
+    """
+    return current.groupBy("status", "currency_code").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.round(F.sum("total_inc_tax"), 2).alias("total_inc_tax"),
+        F.round(F.sum("refunded_amount"), 2).alias("refunded_amount"),
+        F.sum("items_total").alias("items_total"),
+        F.max("_sdc_sequence").alias("latest_sequence"))
+
+
+def status_summary_query(spark, lake_dir):
+    """Status report over each order's latest version."""
+    return status_summary(current_documents(_docs(spark, lake_dir)))

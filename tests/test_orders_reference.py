@@ -27,6 +27,7 @@ CASES = {
     "scan_json_recursive": orders.document_columns_query,
     "orders_incremental_normalize": orders.incremental_normalize_query,
     "normalize_orders": orders.normalize_query,
+    "order_status_summary": orders.status_summary_query,
 }
 
 
@@ -37,7 +38,7 @@ def test_matches_reference(spark, lake_mid, name):
 
 # Tied latest versions that differ may resolve either way, so the current
 # tables are checked on the odd tables by a property test instead.
-EXACT_ON_ODD = sorted(set(CASES) - {"order_header_current", "order_lines_current"})
+EXACT_ON_ODD = sorted(set(CASES) - {"order_header_current", "order_lines_current", "order_status_summary"})
 
 
 @pytest.mark.parametrize("name", EXACT_ON_ODD)
