@@ -193,6 +193,7 @@ def current_documents(docs: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["id"], [F.col(c) for c in VERSION_ORDER])
 
 
+# Buckets of the current-orders store; size so one bucket holds about a gigabyte.
 CURRENT_BUCKETS = 64
 
 
@@ -201,6 +202,12 @@ def order_bucket(id_col: F.Column, buckets: int = CURRENT_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
 
 
+def _write_buckets(df: DataFrame, store: str) -> None:
+    """Replace the buckets present in ``df``; rows are rebalanced so each bucket gets few files."""
+    (df.hint("rebalance", "_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(store))
+
+
 def upsert_current(spark: SparkSession, batch_docs: DataFrame, store: str,
                    buckets: int = CURRENT_BUCKETS) -> DataFrame:
     """Merge a batch of documents into the stored current-orders table by id.
@@ -218,18 +225,19 @@ def upsert_current(spark: SparkSession, batch_docs: DataFrame, store: str,
     from lakeshape.sources.files import path_exists
 
     latest = current_documents(batch_docs.drop("source_file", "file_modified_at", "_corrupt_record"))
-    batch_path = scratch_path(spark, "current-orders-batch")
-    latest.withColumn("_bucket", order_bucket(F.col("id"), buckets)).write.parquet(batch_path)
-    batch = spark.read.parquet(batch_path)
-    merged = batch
-    if path_exists(spark, store):
+    latest = latest.withColumn("_bucket", order_bucket(F.col("id"), buckets))
+    if not path_exists(spark, store):
+        _write_buckets(latest, store)
+    else:
+        batch_path = scratch_path(spark, "current-orders-batch")
+        latest.write.parquet(batch_path)
+        batch = spark.read.parquet(batch_path)
         touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
         stored = spark.read.parquet(store).where(F.col("_bucket").isin(touched))
         merged = latest_per_key(stored.unionByName(batch), ["id"], [F.col(c) for c in VERSION_ORDER])
-    staged = scratch_path(spark, "current-orders-stage")
-    merged.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(store))
+        staged = scratch_path(spark, "current-orders-stage")
+        merged.write.mode("overwrite").parquet(staged)
+        _write_buckets(spark.read.parquet(staged), store)
     return spark.read.parquet(store).drop("_bucket")
 
 
