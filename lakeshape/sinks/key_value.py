@@ -104,6 +104,21 @@ class _FileWriter:
         os.replace(self.tmp, self.final)
 
 
+def _ship_by_value(table) -> None:
+    """Send the writer's code to Python workers inside the task, not as an import.
+
+    Workers then need neither this package nor the client's module installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    for name in {__name__, type(table).__module__}:
+        module = sys.modules.get(name)
+        if module is not None and name != "__main__":
+            cloudpickle.register_pickle_by_value(module)
+
+
 def null_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows the table cannot take: a key part is null."""
     cond = F.lit(False)
@@ -126,14 +141,16 @@ def write_key_value(df: DataFrame, table, keys: Sequence[str], capacity_per_sec:
     good = df
     for k in keys:
         good = good.where(F.col(k).isNotNull())
-    if order is not None:
-        good = latest_per_key(good, keys, list(order))
     spark = df.sparkSession
+    _ship_by_value(table)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if order is not None:
+        good = latest_per_key(good, keys, list(order))
+    keyed = good.repartition(n, *keys)
     rate = capacity_per_sec * fraction / n
     load_seq = time.time_ns()
     # Items are encoded as JSON inside the JVM, so the Python side only paces and sends text.
-    items = good.repartition(n, *keys).select(F.to_json(F.struct(*good.columns)).alias("item"))
+    items = keyed.select(F.to_json(F.struct(*good.columns)).alias("item"))
 
     def writer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
