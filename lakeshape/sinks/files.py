@@ -53,8 +53,10 @@ def write_json(df: DataFrame, path: str, mode: str = "append", partition_by=None
     if cols and rebalance:
         out = out.hint("rebalance", *cols)
     writer = out.write.mode(mode).option("compression", "none")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    if mode == "overwrite":
+        # Explicit per write, whatever the session default: a full rebuild must
+        # not leave stale rows in partitions it no longer produces.
+        writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if cols:
         writer = writer.partitionBy(*cols)
     writer.json(path)

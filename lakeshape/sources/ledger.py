@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from lakeshape.schemas import JOB_RUN_SCHEMA
 from lakeshape.sources.files import path_exists
 
-RUN_SCHEMA = T.StructType([f for f in JOB_RUN_SCHEMA.fields if f.name != "files"])
+RUN_SCHEMA = T.StructType([f for f in JOB_RUN_SCHEMA.fields if f.name != "files"]
+                          + [T.StructField("batch", T.StringType())])
 RUN_FILE_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("job_name", T.StringType()),
     T.StructField("source_file", T.StringType()),
@@ -48,7 +49,8 @@ class RunLedger:
 
     def adopt(self, job_runs: DataFrame) -> None:
         """Replace the ledger with an existing runs table that lists files as arrays."""
-        job_runs.select(*RUN_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._runs_path)
+        runs = job_runs.withColumn("batch", F.lit(None).cast("string"))
+        runs.select(*RUN_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._runs_path)
         (job_runs.select("run_id", "job_name", F.explode("files").alias("source_file"))
          .write.mode("overwrite").parquet(self._files_path))
 
@@ -80,20 +82,41 @@ class RunLedger:
 
     def claim_new(self, rows: DataFrame, job_name: str, batch_folder: str,
                   file_column: str = "source_file") -> tuple[int, DataFrame]:
-        """Start a run over the rows of files not yet read by ``job_name``.
+        """Start (or resume) a run over the rows of files not yet read by ``job_name``.
 
         The rows are written to ``batch_folder`` first, so the run works on a
         fixed input that later commits cannot change, and the files are
-        recorded for the run.  Returns the run id and the batch as read back;
-        the caller commits once its outputs are written.
+        recorded for the run.  If an earlier run of the job stopped after its
+        batch was written but before it committed, that run and its batch are
+        resumed instead, so no file is read from the source twice.  Returns
+        the run id and the batch as read back; the caller commits once its
+        outputs are written.
         """
+        resumable = self._open_run(job_name)
+        if resumable is not None:
+            run_id, folder = resumable
+            return run_id, self.spark.read.parquet(folder).select(*rows.columns)
         new = self.unseen(rows, job_name, file_column)
         run_id = self.begin(job_name)
         new.write.mode("overwrite").parquet(batch_folder)
         batch = self.spark.read.parquet(batch_folder).select(*rows.columns)
         self.record_files(run_id, job_name, batch.select(file_column), file_column)
+        self._append_run(run_id, job_name, None, "RUNNING", ended=False, batch=batch_folder)
         return run_id, batch
 
+    def _open_run(self, job_name: str):
+        """The latest run of ``job_name`` whose batch is written but which never ended."""
+        runs = self.runs().where(F.col("job_name") == job_name)
+        ended = (F.col("status") != "RUNNING").cast("int")
+        last = runs.groupBy("run_id").agg(
+            F.max_by(F.struct("status", "batch"),
+                     F.struct(ended, F.col("batch").isNotNull(), "started_at")).alias("s"))
+        open_runs = last.where((F.col("s.status") == "RUNNING") & F.col("s.batch").isNotNull())
+        found = open_runs.orderBy(F.col("run_id").desc()).select("run_id", "s.batch").first()
+        if found is None or not path_exists(self.spark, found[1]):
+            return None
+        return int(found[0]), found[1]
+
     def begin(self, job_name: str, run_date: dt.date | None = None) -> int:
         """Start a run: pick its id (one past the largest id) and record it as RUNNING."""
         last = self.runs().agg(F.max("run_id")).first()[0]
@@ -116,8 +139,9 @@ class RunLedger:
     def fail(self, run_id: int, job_name: str, run_date: dt.date | None = None) -> None:
         self._append_run(run_id, job_name, run_date, "FAILED", ended=True)
 
-    def _append_run(self, run_id: int, job_name: str, run_date, status: str, ended: bool) -> None:
+    def _append_run(self, run_id: int, job_name: str, run_date, status: str, ended: bool,
+                    batch: str | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         day = run_date or now.date()
-        row = [(run_id, job_name, day, now, now if ended else None, status)]
+        row = [(run_id, job_name, day, now, now if ended else None, status, batch)]
         self.spark.createDataFrame(row, RUN_SCHEMA).write.mode("append").parquet(self._runs_path)

@@ -138,3 +138,16 @@ def test_current_orders_upsert_never_goes_back(spark, tmp_dir):
         (1, 5, "new"), (2, 2, "b"), (3, 1, "c")]
     again = orders.upsert_current(spark, docs([(2, 2, "b")]), store, buckets=4)
     assert again.count() == 3
+
+
+def test_ledger_resumes_a_stopped_run(spark, tmp_dir):
+    ledger = RunLedger(spark, os.path.join(tmp_dir, "ledger"))
+    rows = spark.createDataFrame([("f1", 1), ("f2", 2)], "source_file string, x int")
+    run, batch = ledger.claim_new(rows, "job", os.path.join(tmp_dir, "b1"))
+    assert batch.count() == 2
+    more = spark.createDataFrame([("f1", 1), ("f2", 2), ("f3", 3)], "source_file string, x int")
+    again, batch2 = ledger.claim_new(more, "job", os.path.join(tmp_dir, "b2"))
+    assert again == run and batch2.count() == 2
+    ledger.commit(run, "job")
+    nxt, batch3 = ledger.claim_new(more, "job", os.path.join(tmp_dir, "b3"))
+    assert nxt == run + 1 and [r.source_file for r in batch3.collect()] == ["f3"]
