@@ -97,6 +97,28 @@ def lines(docs: DataFrame) -> DataFrame:
     return unnest(docs, "products", LINEAGE, LINE_FIELDS)
 
 
+# Line fields with the two nested lists cut to named fields, in allow-list order.
+NESTED_LINE_PATHS = (
+    LINE_FIELDS[:LINE_FIELDS.index("order_id") + 1]
+    + [f"applied_discounts.{f}" for f in ["amount", "code", "name", "id"]]
+    + LINE_FIELDS[LINE_FIELDS.index("order_id") + 1:LINE_FIELDS.index("base_cost_price") + 1]
+    + [f"product_options.{f}" for f in OPTION_FIELDS]
+    + LINE_FIELDS[LINE_FIELDS.index("base_cost_price") + 1:]
+)
+
+
+def lines_nested(docs: DataFrame) -> DataFrame:
+    """Product lines with their discounts (amount, code, name, id) and options kept nested.
+
+    One row per product line: lineage, then the line fields with
+    ``applied_discounts`` after ``order_id`` and ``product_options`` after
+    ``base_cost_price``; null lists, empty lists and null elements stay as
+    they are.
+    """
+    per_line = unnest(docs, "products", LINEAGE, LINE_FIELDS + ["applied_discounts", "product_options"])
+    return select_nested_fields(per_line, LINEAGE + NESTED_LINE_PATHS)
+
+
 def _line_children(docs: DataFrame, child: str, line_keys, fields) -> DataFrame:
     per_line = docs.select(*LINEAGE, F.explode("products").alias("_line"))
     keys = [F.col(f"_line.{k}").alias(k) for k in line_keys]
@@ -278,6 +300,10 @@ def line_discounts_keyed_query(spark, lake_dir):
     return line_discounts_keyed(_docs(spark, lake_dir))
 
 
+def lines_nested_query(spark, lake_dir):
+    return lines_nested(_docs(spark, lake_dir))
+
+
 def line_options_query(spark, lake_dir):
     return line_options(_docs(spark, lake_dir))
 

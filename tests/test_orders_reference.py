@@ -28,6 +28,7 @@ CASES = {
     "orders_incremental_normalize": orders.incremental_normalize_query,
     "normalize_orders": orders.normalize_query,
     "order_status_summary": orders.status_summary_query,
+    "order_lines_nested": orders.lines_nested_query,
 }
 
 
