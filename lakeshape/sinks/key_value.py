@@ -27,8 +27,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshape.operators.relational import latest_per_key
-
 WRITE_BATCH = 25
 
 
@@ -67,6 +65,10 @@ class FileKeyValueTable:
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The table's items: for each key, the item of the latest load."""
+        # Imported here: this class is shipped to Python workers by value, and
+        # its methods' globals travel with it.
+        from lakeshape.operators.relational import latest_per_key
+
         full = T.StructType(schema.fields + [T.StructField("_load_seq", T.LongType())])
         items = spark.read.schema(full).json(f"{self.path}/items")
         latest = latest_per_key(items, self.keys, [F.col("_load_seq")])
@@ -145,6 +147,8 @@ def write_key_value(df: DataFrame, table, keys: Sequence[str], capacity_per_sec:
     _ship_by_value(table)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if order is not None:
+        from lakeshape.operators.relational import latest_per_key
+
         good = latest_per_key(good, keys, list(order))
     keyed = good.repartition(n, *keys)
     rate = capacity_per_sec * fraction / n
