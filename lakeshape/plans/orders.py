@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,33 +173,38 @@ BUILDERS = {
 
 
 def normalize(spark: SparkSession, order_lines_df: DataFrame, outputs: Mapping[str, str],
-              mode: str = "append", quarantine: str | None = None) -> dict[str, int]:
+              mode: str = "append", quarantine: str | None = None,
+              stage_input: bool = True) -> dict[str, int]:
     """Write the five flat tables from one read of the documents; return rows per table.
 
-    The parsed documents are persisted (memory, spilling to disk) so the five
-    writes share one scan of the source; a lost executor recomputes only its
-    own cached blocks from the source.  Row counts are observed during the
-    writes themselves, with no extra pass.  Malformed lines go to
-    ``quarantine`` when given.
+    With ``stage_input`` (for JSON sources) the parsed lines are first
+    written once as Parquet under the work folder; the quarantine and the
+    five tables then read that copy, each scanning only the columns it needs,
+    and a lost executor re-reads the staged files instead of re-parsing the
+    source.  A columnar source (the lake's Parquet table, or a batch already
+    staged by the run ledger) is read directly with the same pruning.  Row
+    counts are observed during the writes themselves, with no extra pass.
+    Malformed lines go to ``quarantine`` when given.
     """
     missing = [t for t in TABLES if t not in outputs]
     if missing:
         raise ValueError(f"no output path for {missing}")
-    source = order_lines_df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine:
-            write_json(rejects(source).where(F.col("reason") == "malformed"), quarantine, mode=mode)
-        docs = documents(source)
-        counts: dict[str, int] = {}
-        for table in TABLES:
-            out = BUILDERS[table](docs)
-            obs = Observation(f"rows_{table}")
-            write_json(out.observe(obs, F.count(F.lit(1)).alias("rows")), outputs[table], mode=mode)
-            write_schema(spark, outputs[table], out.schema)
-            counts[table] = int(obs.get.get("rows", 0) or 0)
-        return counts
-    finally:
-        source.unpersist()
+    source = order_lines_df
+    if stage_input:
+        staged = scratch_path(spark, "order-docs-stage")
+        order_lines_df.write.parquet(staged)
+        source = spark.read.parquet(staged)
+    if quarantine:
+        write_json(rejects(source).where(F.col("reason") == "malformed"), quarantine, mode=mode)
+    docs = documents(source)
+    counts: dict[str, int] = {}
+    for table in TABLES:
+        out = BUILDERS[table](docs)
+        obs = Observation(f"rows_{table}")
+        write_json(out.observe(obs, F.count(F.lit(1)).alias("rows")), outputs[table], mode=mode)
+        write_schema(spark, outputs[table], out.schema)
+        counts[table] = int(obs.get.get("rows", 0) or 0)
+    return counts
 
 
 def current_documents(docs: DataFrame) -> DataFrame:
@@ -365,7 +369,7 @@ def normalize_query(spark, lake_dir, mode: str = "overwrite"):
     root = scratch_path(spark, "orders-normalized")
     outputs = {t: f"{root}/{t}" for t in TABLES}
     counts = normalize(spark, lake_table(spark, lake_dir, "order_docs"), outputs, mode=mode,
-                       quarantine=f"{root}/_quarantine")
+                       quarantine=f"{root}/_quarantine", stage_input=False)
     return spark.createDataFrame([(t, counts[t]) for t in TABLES], "table_name string, rows bigint")
 
 
@@ -418,7 +422,8 @@ def normalize_new_files(spark: SparkSession, order_lines_df: DataFrame, ledger,
     run_id, new = ledger.claim_new(order_lines_df, job_name, scratch_path(spark, f"{job_name}-batch"))
     folder = f"{root}/run-{run_id}"
     outputs = {t: f"{folder}/{t}" for t in TABLES}
-    counts = normalize(spark, new, outputs, mode=mode, quarantine=f"{folder}/_quarantine")
+    counts = normalize(spark, new, outputs, mode=mode, quarantine=f"{folder}/_quarantine",
+                       stage_input=False)
     ledger.commit(run_id, job_name)
     return counts
 
