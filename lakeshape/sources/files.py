@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,46 +39,70 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _with_file_columns(df: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+def _with_file_columns(df: DataFrame, spark: SparkSession, root: str,
+                       path_column: str = "_metadata.file_path") -> DataFrame:
+    """Add ``source_file``: the file's path below the parent folder of ``root``."""
     base = qualified(spark, root).rstrip("/")
     parent = base.rsplit("/", 1)[0] + "/"
-    path = F.col("_metadata.file_path")
-    rel = F.when(path.startswith(parent), F.expr(f"substring(_metadata.file_path, {len(parent) + 1})")).otherwise(path)
-    return df.withColumns({
-        "source_file": rel,
-        "file_modified_at": F.col("_metadata.file_modification_time"),
-    })
+    path = F.col(path_column)
+    rel = F.when(path.startswith(parent), F.substring(path, len(parent) + 1, 1 << 30)).otherwise(path)
+    return df.withColumn("source_file", rel)
 
 
 def _json_schema_with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
 
 
+def read_numbered_lines(spark: SparkSession, paths, root: str, recursive: bool = False) -> DataFrame:
+    """Every line of the files at ``paths`` with ``source_file``, ``line_no`` and ``file_modified_at``.
+
+    Files are read by Spark's splittable text source, so a large file is
+    spread over many tasks.  Line numbers are rebuilt without reading any
+    file whole: within a split, lines keep their read order (their row id);
+    a small per-split count table, summed over each file's earlier splits,
+    gives every split its first line number.
+    """
+    reader = spark.read
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    raw = reader.text(paths).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        F.monotonically_increasing_id().alias("_row"))
+    in_split = Window.partitionBy("_path", "_split").orderBy("_row")
+    raw = raw.withColumn("_pos", F.row_number().over(in_split))
+    splits = raw.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    numbered = raw.join(splits.select("_path", "_split", "_before"), ["_path", "_split"])
+    numbered = numbered.withColumn("line_no", (F.col("_before") + F.col("_pos")).cast("bigint"))
+    return _with_file_columns(numbered, spark, root, path_column="_path").select(
+        "source_file", "line_no", F.regexp_replace("line", "\r$", "").alias("line"), "file_modified_at")
+
+
 def read_json_lines(spark: SparkSession, paths, schema: T.StructType, root: str,
                     recursive: bool = False) -> DataFrame:
-    """JSON Lines files with a declared schema; malformed lines are kept.
+    """JSON Lines files with a declared schema, one row per non-blank line, numbered.
 
     A line that does not parse keeps every declared column null and its raw
     text in ``_corrupt_record``, so a bad line never fails the job and can be
     quarantined later.
     """
-    reader = (spark.read.schema(_json_schema_with_corrupt(schema))
-              .option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", "_corrupt_record")
-              .option("multiLine", "false"))
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    df = reader.json(paths)
-    df = _with_file_columns(df, spark, root)
-    return df.select(*schema.fieldNames(), "source_file", "file_modified_at", "_corrupt_record")
+    lines = read_numbered_lines(spark, paths, root, recursive).where(F.trim("line") != "")
+    parsed = F.from_json("line", _json_schema_with_corrupt(schema),
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    out = lines.select("source_file", "line_no", "file_modified_at", parsed.alias("_doc"))
+    return out.select(*[F.col(f"_doc.{n}").alias(n) for n in schema.fieldNames()],
+                      "source_file", "line_no", "file_modified_at", F.col("_doc._corrupt_record").alias("_corrupt_record"))
 
 
 def read_event_tree(spark: SparkSession, root: str) -> DataFrame:
     """All event lines of ``.jsonl`` files exactly four folders below ``root``.
 
     The glob selects the files, so ``.json`` and ``.jsonl.tmp`` files and files
-    one folder too high are never opened.  ``line_no`` is not known to the
-    JSON scan and is null.
+    one folder too high are never opened.
     """
     glob = f"{root.rstrip('/')}/*/*/*/*/*.jsonl"
     df = read_json_lines(spark, glob, EVENT_SCHEMA, root)
@@ -86,8 +110,8 @@ def read_event_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _event_columns(df: DataFrame) -> DataFrame:
-    return df.select(*EVENT_SCHEMA.fieldNames(), "source_file",
-                     F.lit(None).cast("bigint").alias("line_no"), "file_modified_at", "_corrupt_record")
+    return df.select(*EVENT_SCHEMA.fieldNames(), "source_file", "line_no", "file_modified_at",
+                     "_corrupt_record")
 
 
 def read_event_day(spark: SparkSession, root: str, day: dt.date, allow_missing: bool = False) -> DataFrame:
@@ -104,6 +128,7 @@ def read_event_day(spark: SparkSession, root: str, day: dt.date, allow_missing:
         empty = spark.createDataFrame([], _json_schema_with_corrupt(EVENT_SCHEMA))
         return _event_columns(empty.withColumns({
             "source_file": F.lit(None).cast("string"),
+            "line_no": F.lit(None).cast("bigint"),
             "file_modified_at": F.lit(None).cast("timestamp")}))
     return _event_columns(read_json_lines(spark, glob, EVENT_SCHEMA, root))
 
@@ -119,13 +144,6 @@ def read_csv_lines(spark: SparkSession, root: str) -> DataFrame:
     CSV records can span lines (a quoted field may hold a line break), and a
     record's identity is its file and first line number, so CSV is read as
     numbered text lines and assembled into records by
-    :func:`lakeshape.operators.records.csv_records`.  Line numbers come from
-    the whole-file text reader, one task per file.
+    :func:`lakeshape.operators.records.csv_records`.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    files = _with_file_columns(files, spark, root)
-    lines = files.select(
-        "source_file", "file_modified_at",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"))
-    return lines.select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                        F.regexp_replace("line", "\r$", "").alias("line"), "file_modified_at")
+    return read_numbered_lines(spark, root, root, recursive=True)
