@@ -73,14 +73,16 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 def sample_tap(df: DataFrame, path: str, topk: int = 100, prob: float = 1.0,
-               seed: int = 17) -> DataFrame:
+               seed: int = 17, mode: str = "errorifexists") -> DataFrame:
     """Write up to ``topk`` rows of ``df``, each kept with probability ``prob``, to ``path``.
 
     Returns ``df`` itself, unchanged, so the tap can sit inside a chain.  The
     cap is the feature: the side folder is a preview for people to look at.
+    By default the side folder must be new, so a preview never mixes runs and
+    never removes anything.
     """
     picked = df if prob >= 1.0 else df.sample(withReplacement=False, fraction=prob, seed=seed)
-    picked.limit(topk).write.mode("overwrite").json(path)
+    picked.limit(topk).write.mode(mode).json(path)
     return df
 
 

@@ -48,11 +48,14 @@ class RunLedger:
         return f"{self.path}/run_files"
 
     def adopt(self, job_runs: DataFrame) -> None:
-        """Replace the ledger with an existing runs table that lists files as arrays."""
+        """Start a new ledger from an existing runs table that lists files as arrays.
+
+        The ledger folder must not hold a ledger yet; nothing is replaced.
+        """
         runs = job_runs.withColumn("batch", F.lit(None).cast("string"))
-        runs.select(*RUN_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self._runs_path)
+        runs.select(*RUN_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(self._runs_path)
         (job_runs.select("run_id", "job_name", F.explode("files").alias("source_file"))
-         .write.mode("overwrite").parquet(self._files_path))
+         .write.mode("errorifexists").parquet(self._files_path))
 
     def runs(self) -> DataFrame:
         if not path_exists(self.spark, self._runs_path):
