@@ -52,11 +52,15 @@ def with_event_seconds(events: DataFrame, name: str = "created_timestamp") -> Da
     return events.withColumn(name, epoch_seconds_of_text("created"))
 
 
-def summarize(counted: DataFrame) -> DataFrame:
-    """Per key, max and min epoch seconds of each tracked type (10 columns, no day label)."""
-    timed = with_event_seconds(counted.select(*SUMMARY_KEYS, "type", "created"))
-    return pivot_min_max(timed, SUMMARY_KEYS, "type", TRACKED_TYPES, "created_timestamp",
-                         max_name=LATEST, min_name=EARLIEST).select(*PARTIAL_COLUMNS)
+def summarize(counted: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per key, max and min epoch seconds of each tracked type (10 columns, no day label).
+
+    ``by`` names extra leading grouping columns (kept in front of the key),
+    e.g. the arrival day, to summarize many batches in one pass.
+    """
+    timed = with_event_seconds(counted.select(*by, *SUMMARY_KEYS, "type", "created"))
+    return pivot_min_max(timed, [*by, *SUMMARY_KEYS], "type", TRACKED_TYPES, "created_timestamp",
+                         max_name=LATEST, min_name=EARLIEST).select(*by, *PARTIAL_COLUMNS)
 
 
 def with_sent_day(summary: DataFrame) -> DataFrame:
