@@ -135,12 +135,12 @@ def test_merge_paths_agree(spark, tmp_dir):
             for i, c in enumerate([1, 1, 2, 3, None])]
     ev = events(spark, rows)
     results = []
-    for limit in (0, 1, 10):
-        store = SummaryStore(spark, f"{tmp_dir}/s{limit}")
+    for limit, buckets in ((0, 0), (1, 0), (10, 0), (0, 4), (10, 4)):
+        store = SummaryStore(spark, f"{tmp_dir}/s{limit}-{buckets}", recipient_buckets=buckets)
         store.merge(engagement.summarize(engagement.counted_events(ev)), prune_limit=limit)
         more = events(spark, [(1, "r0@example.com", "OPEN", "1706745700", "email_events/2024/01/31/00/b.jsonl"),
                               (None, "r4@example.com", "OPEN", "1706745701", "email_events/2024/01/31/00/b.jsonl")])
         store.merge(engagement.summarize(engagement.counted_events(more)), prune_limit=limit)
         results.append(sorted(map(tuple, store.read().collect()), key=str))
-    assert results[0] == results[1] == results[2]
+    assert all(r == results[0] for r in results)
     assert len(results[0]) == 5
