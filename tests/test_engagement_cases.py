@@ -144,3 +144,16 @@ def test_merge_paths_agree(spark, tmp_dir):
         results.append(sorted(map(tuple, store.read().collect()), key=str))
     assert all(r == results[0] for r in results)
     assert len(results[0]) == 5
+
+
+def test_store_refuses_a_day_partitioned_table(spark, tmp_dir):
+    from lakeshape.plans.summary_store import rebuild
+
+    path = f"{tmp_dir}/by-day"
+    rebuild(spark, events(spark, WORKED), path)
+    store = SummaryStore(spark, path)
+    try:
+        store.read()
+        raise AssertionError("expected the day-partitioned table to be refused")
+    except ValueError as err:
+        assert "earliest_sent_date=" in str(err)
