@@ -71,3 +71,18 @@ def test_table_transform_chains(spark):
     second = table_transform(first, lambda t: {"skus": t["lines"].select("sku").distinct()})
     assert sorted(r.sku for r in pick(second).collect() if r.sku) == ["A", "B"]
     assert pick(second, "skus").where(F.col("sku").isNull()).count() == 1
+
+
+def test_table_transform_query_against_brute_force(spark, lake):
+    from lakeshape.plans import orders
+    from lakeshape.schemas import LINE_FIELDS, LINEAGE
+
+    got = sorted(map(str, (tuple(r) for r in orders.table_transform_query(spark, lake).collect())))
+    want = []
+    for doc in spark.read.parquet(f"{lake}/order_docs.parquet").collect():
+        if doc["_corrupt_record"] is not None or doc["products"] is None:
+            continue
+        for p in doc["products"]:
+            if p is not None and p["applied_discounts"]:
+                want.append(tuple([doc[c] for c in LINEAGE] + [p[f] for f in LINE_FIELDS]))
+    assert got == sorted(map(str, want))
