@@ -98,15 +98,38 @@ def read_json_lines(spark: SparkSession, paths, schema: T.StructType, root: str,
                       "source_file", "line_no", "file_modified_at", F.col("_doc._corrupt_record").alias("_corrupt_record"))
 
 
-def read_event_tree(spark: SparkSession, root: str) -> DataFrame:
-    """All event lines of ``.jsonl`` files exactly four folders below ``root``.
+def read_columnar(spark: SparkSession, paths, schema: T.StructType, root: str, fmt: str = "parquet",
+                  recursive: bool = False) -> DataFrame:
+    """Parquet or ORC files with a declared schema, in the same shape as the JSON readers.
 
-    The glob selects the files, so ``.json`` and ``.jsonl.tmp`` files and files
-    one folder too high are never opened.
+    Columnar files are scanned vectorized with pushdown; ``line_no`` is the
+    row's 1-based position in its file and ``_corrupt_record`` is null.
     """
-    glob = f"{root.rstrip('/')}/*/*/*/*/*.jsonl"
-    df = read_json_lines(spark, glob, EVENT_SCHEMA, root)
-    return _event_columns(df)
+    reader = spark.read.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    df = reader.format(fmt).load(paths)
+    df = df.select("*", F.col("_metadata.file_path").alias("_path"),
+                   F.col("_metadata.file_modification_time").alias("file_modified_at"),
+                   (F.col("_metadata.row_index") + 1).cast("bigint").alias("line_no"))
+    df = _with_file_columns(df, spark, root, path_column="_path")
+    return df.select(*schema.fieldNames(), "source_file", "line_no", "file_modified_at",
+                     F.lit(None).cast("string").alias("_corrupt_record"))
+
+
+def read_event_tree(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
+    """All event lines of files exactly four folders below ``root``.
+
+    ``fmt`` is ``json`` (``.jsonl`` files) or a columnar format (``parquet``,
+    ``orc``; files with that extension).  The glob selects the files, so
+    ``.json`` and ``.jsonl.tmp`` files and files one folder too high are never
+    opened.
+    """
+    ext = "jsonl" if fmt == "json" else fmt
+    glob = f"{root.rstrip('/')}/*/*/*/*/*.{ext}"
+    if fmt == "json":
+        return _event_columns(read_json_lines(spark, glob, EVENT_SCHEMA, root))
+    return _event_columns(read_columnar(spark, glob, EVENT_SCHEMA, root, fmt))
 
 
 def _event_columns(df: DataFrame) -> DataFrame:
@@ -133,9 +156,15 @@ def read_event_day(spark: SparkSession, root: str, day: dt.date, allow_missing:
     return _event_columns(read_json_lines(spark, glob, EVENT_SCHEMA, root))
 
 
-def read_order_docs(spark: SparkSession, root: str) -> DataFrame:
-    """Order documents, one JSON document per line, from files at any depth below ``root``."""
-    return read_json_lines(spark, root, ORDER_DOC_SCHEMA, root, recursive=True)
+def read_order_docs(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
+    """Order documents from files at any depth below ``root``.
+
+    ``fmt`` is ``json`` (one document per line) or a columnar format
+    (``parquet``, ``orc``), which keeps nested pruning and vectorized reads.
+    """
+    if fmt == "json":
+        return read_json_lines(spark, root, ORDER_DOC_SCHEMA, root, recursive=True)
+    return read_columnar(spark, root, ORDER_DOC_SCHEMA, root, fmt, recursive=True)
 
 
 def read_csv_lines(spark: SparkSession, root: str) -> DataFrame:
