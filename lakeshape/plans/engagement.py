@@ -287,3 +287,20 @@ def campaign_engagement(summary: DataFrame) -> DataFrame:
 def campaign_engagement_query(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Campaign report built on the full engagement summary."""
     return campaign_engagement(email_summary_query(spark, lake_dir))
+
+
+def normalized_recipient(recipient) -> F.Column:
+    """A recipient address as one person: surrounding spaces removed, lower case."""
+    col = F.col(recipient) if isinstance(recipient, str) else recipient
+    return F.lower(F.trim(col))
+
+
+def summary_by_person(events: DataFrame, root: str = EVENT_ROOT) -> DataFrame:
+    """The engagement summary with recipients normalized, so case and spacing variants merge."""
+    counted = counted_events(events, root).withColumn("recipient", normalized_recipient("recipient"))
+    return with_sent_day(summarize(counted))
+
+
+def summary_by_person_query(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Engagement summary per campaign and normalized recipient address."""
+    return summary_by_person(_events(spark, lake_dir))
