@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time as accepted for event times: date, 'T' or space, time,
 # optional fraction, optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?$"
-EPOCH_SECONDS_TEXT = r"^\d{1,11}$"
-EPOCH_MILLIS_TEXT = r"^\d{12,13}$"
+ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?\z"
+EPOCH_SECONDS_TEXT = r"^\d{1,11}\z"
+EPOCH_MILLIS_TEXT = r"^\d{12,13}\z"
 DAY_LABEL_FORMAT = "yyyy MM dd"
 
 
@@ -30,14 +30,16 @@ def _as_col(c) -> Column:
 
 
 def _iso_whole_seconds(text: Column) -> Column:
-    """The instant of an ISO date-time without its fraction, or null."""
-    date = F.regexp_extract(text, ISO_DATETIME, 1)
-    clock = F.regexp_extract(text, ISO_DATETIME, 2)
+    """The instant of an ISO date-time without its fraction, or null.
+
+    Matching text is rewritten to ``yyyy-MM-dd HH:mm:ss`` plus its zone (``Z``
+    when none); text that does not match is left as it is and then fails the
+    strict parse, so no separate match test is needed.
+    """
+    base = F.regexp_replace(text, ISO_DATETIME, "$1 $2")
     offset = F.regexp_extract(text, ISO_DATETIME, 4)
     zone = F.when(offset == "", F.lit("Z")).otherwise(offset)
-    stamp = F.try_to_timestamp(F.concat_ws(" ", date, F.concat(clock, zone)),
-                               F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    return F.when(text.rlike(ISO_DATETIME), stamp)
+    return F.try_to_timestamp(F.concat(base, zone), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
 
 
 def _iso_fraction_micros(text: Column) -> Column:

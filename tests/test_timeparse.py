@@ -32,6 +32,12 @@ CASES = [
     (" 2024-02-01T00:00:00Z", None),
     ("2024-02-01T00:00:00Z ", None),
     ("-1706745600", None),
+    ("2024-02-01 00:00:00\n", None),
+    ("1706745600\n", None),
+    ("2024-02-01 00:00:00+0100", None),
+    ("2024-02-01T00:00:00ZZ", None),
+    ("2024-02-01T24:00:00Z", None),
+    ("2024-02-01T00:00:00+01:00Z", None),
     (None, None),
 ]
 
