@@ -20,12 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.functions.paths import folder_date, in_day_folder, in_event_tree, previous_day
-from lakeshape.functions.timeparse import day_label, epoch_day, epoch_seconds_of_text
-from lakeshape.operators.relational import group_min_max, pivot_min_max, union_all
+from lakeshape.functions.timeparse import (
+    day_label, epoch_day, epoch_seconds_of_text, floor_epoch_seconds, parse_event_time,
+)
+from lakeshape.operators.relational import (
+    derive_column, distinct_rows, filter_in_list, group_min_max, pivot_min_max, project_columns, union_all,
+)
 from lakeshape.schemas import (
     EARLIEST, LATEST, SENT_DAY, SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_TIME_COLUMNS, TRACKED_TYPES,
 )
-from lakeshape.session import lake_table, pin_utc
+from lakeshape.session import lake_table, pin_utc, scratch_path
+from lakeshape.sinks.files import read_json, write_json
 
 EVENT_ROOT = "email_events"
 DEFAULT_RUN_DATE = dt.date(2024, 3, 1)
@@ -186,8 +191,6 @@ def event_rejects(events: DataFrame, root: str = EVENT_ROOT) -> DataFrame:
 
 def rejects_query(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Quarantine report of event lines; the report is also written to a quarantine folder."""
-    from lakeshape.session import scratch_path
-    from lakeshape.sinks.files import read_json, write_json
 
     bad = event_rejects(_events(spark, lake_dir))
     folder = scratch_path(spark, "email-quarantine")
@@ -197,33 +200,28 @@ def rejects_query(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def filter_in_list_query(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Event rows of the four tracked types (exact match)."""
-    from lakeshape.operators.relational import filter_in_list
     return filter_in_list(_events(spark, lake_dir), "type", TRACKED_TYPES)
 
 
 def project_columns_query(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The event table cut to the four columns the summary uses."""
-    from lakeshape.operators.relational import project_columns
     return project_columns(_events(spark, lake_dir), ["emailCampaignId", "recipient", "type", "created"])
 
 
 def derive_column_query(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Event rows with ``created`` parsed into whole epoch seconds as a new column."""
-    from lakeshape.operators.relational import derive_column
     base = _events(spark, lake_dir).select("source_file", "line_no", *SUMMARY_KEYS, "type", "created")
     return derive_column(base, "created_timestamp", epoch_seconds_of_text("created"))
 
 
 def cast_columns_query(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Event ``created`` text as a timestamp with microseconds, null where it is not a time."""
-    from lakeshape.functions.timeparse import parse_event_time
     return _events(spark, lake_dir).select("source_file", "line_no", "created",
                                            parse_event_time("created").alias("created_ts"))
 
 
 def to_epoch_seconds_query(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Parsed event timestamps as whole epoch seconds, rounded toward the earlier second."""
-    from lakeshape.functions.timeparse import floor_epoch_seconds
     cast = cast_columns_query(spark, lake_dir)
     return cast.select("source_file", "line_no", floor_epoch_seconds("created_ts").alias("created_seconds"))
 
@@ -238,7 +236,6 @@ def format_epoch_date_query(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def distinct_rows_query(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Event rows with exact copies removed."""
-    from lakeshape.operators.relational import distinct_rows
     return distinct_rows(_events(spark, lake_dir))
 
 

@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.operators.nested import (
-    explode_array, project_array_field, select_fields, select_nested_fields, unnest,
+    explode_array, flatten_struct, project_array_field, select_fields, select_nested_fields, unnest,
     unnest_keep_parent,
 )
-from lakeshape.operators.relational import latest_per_key
+from lakeshape.operators.relational import latest_per_key, pick, table_transform
 from lakeshape.schemas import (
     BILLING_FIELDS, COUPON_FIELDS, DISCOUNT_FIELDS, HEADER_ORDER_FIELDS, LINE_FIELDS, LINEAGE,
     OPTION_FIELDS, ORDER_FIELDS, SHIPPING_FIELDS,
 )
 from lakeshape.session import configure_jobs, lake_table, pin_utc, scratch_path
-from lakeshape.sinks.files import sample_tap, write_json, write_schema
+from lakeshape.sinks.files import read_json, sample_tap, write_json, write_schema
+from lakeshape.sources.files import path_exists, read_order_docs
+from lakeshape.sources.ledger import RunLedger
 
 TABLES = [
     "order_shipping_addresses", "order_header", "order_coupons", "order_lines",
@@ -248,7 +250,6 @@ def upsert_current(spark: SparkSession, batch_docs: DataFrame, store: str,
     the store is replaced, since a job cannot overwrite the files it reads.
     Returns the stored table (without the bucket column) as read back.
     """
-    from lakeshape.sources.files import path_exists
 
     latest = current_documents(batch_docs.drop("source_file", "file_modified_at", "_corrupt_record"))
     latest = latest.withColumn("_bucket", order_bucket(F.col("id"), buckets))
@@ -322,7 +323,6 @@ def rejects_query(spark, lake_dir):
     bad = rejects(lake_table(spark, lake_dir, "order_docs"))
     folder = scratch_path(spark, "order-quarantine")
     write_json(bad, folder, mode="overwrite")
-    from lakeshape.sinks.files import read_json
     return read_json(spark, folder, bad.schema)
 
 
@@ -398,7 +398,6 @@ def expand_struct_query(spark, lake_dir):
 
 
 def flatten_struct_query(spark, lake_dir):
-    from lakeshape.operators.nested import flatten_struct
     return flatten_struct(_docs(spark, lake_dir), "billing_address", LINEAGE, BILLING_WITH_FORM)
 
 
@@ -430,7 +429,6 @@ def normalize_new_files(spark: SparkSession, order_lines_df: DataFrame, ledger,
 
 def incremental_normalize_query(spark, lake_dir, job_name: str = "orders_normalize"):
     """Rows per flat table written by a run over only the order files not yet normalized."""
-    from lakeshape.sources.ledger import RunLedger
 
     pin_utc(spark)
     ledger = RunLedger(spark, scratch_path(spark, "run-ledger"))
@@ -447,7 +445,6 @@ def table_transform_query(spark, lake_dir):
     keeps the lines with a discount beside the coupons; the discounted lines
     are picked.
     """
-    from lakeshape.operators.relational import pick, table_transform
 
     def split(tables):
         docs = tables["order_docs"]
@@ -466,7 +463,6 @@ def table_transform_query(spark, lake_dir):
 def run_normalize_orders(spark: SparkSession, job_name: str, input_root: str,
                          outputs: Mapping[str, str], quarantine: str, mode: str = "append") -> dict[str, int]:
     """Job: order documents at any depth under ``input_root`` into five JSON Lines tables."""
-    from lakeshape.sources.files import read_order_docs
 
     configure_jobs(spark)
     spark.sparkContext.setJobGroup(job_name, "order normalization")

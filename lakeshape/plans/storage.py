@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshape.schemas import SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from lakeshape.schemas import SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_SCHEMA
 from lakeshape.session import lake_table, pin_utc, scratch_path
 from lakeshape.sinks.files import count_by_value, read_json, write_json
+from lakeshape.plans.engagement import email_summary
+from lakeshape.sinks.key_value import FileKeyValueTable, write_key_value
+from lakeshape.sources.ledger import RunLedger
 
 
 def _state(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -50,7 +53,6 @@ def sink_dynamic_overwrite_query(spark: SparkSession, lake_dir: str) -> DataFram
     Only the day partitions present in the new rows are replaced; every other
     partition keeps its stored files untouched.
     """
-    from lakeshape.plans.engagement import email_summary
 
     folder = scratch_path(spark, "summary-dynamic")
     write_json(_state(spark, lake_dir), folder, mode="overwrite", partition_by="earliest_sent_date")
@@ -67,7 +69,6 @@ def scan_new_files_query(spark: SparkSession, lake_dir: str,
     so the next run skips these files; the result is read back from the
     run's folder, which stays stable after the commit.
     """
-    from lakeshape.sources.ledger import RunLedger
 
     pin_utc(spark)
     events = lake_table(spark, lake_dir, "email_events")
@@ -90,9 +91,6 @@ def sink_key_value_query(spark: SparkSession, lake_dir: str, capacity_per_sec: f
 
     Rows with a null key part are rejected by the writer.
     """
-    from lakeshape.plans.engagement import email_summary
-    from lakeshape.schemas import SUMMARY_KEYS
-    from lakeshape.sinks.key_value import FileKeyValueTable, write_key_value
 
     pin_utc(spark)
     summary = email_summary(lake_table(spark, lake_dir, "email_events"))
