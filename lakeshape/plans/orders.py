@@ -363,6 +363,16 @@ def lines_current_query(spark, lake_dir):
     return lines(current)
 
 
+def shipping_addresses_current_query(spark, lake_dir):
+    """Shipping addresses of each order's latest version only."""
+    return shipping_addresses(current_documents(_docs(spark, lake_dir)))
+
+
+def coupons_current_query(spark, lake_dir):
+    """Coupons of each order's latest version only."""
+    return coupons(current_documents(_docs(spark, lake_dir)))
+
+
 def normalize_query(spark, lake_dir, mode: str = "overwrite"):
     """Five flat tables written from one read of the documents; rows per table."""
     pin_utc(spark)

@@ -29,6 +29,8 @@ CASES = {
     "normalize_orders": orders.normalize_query,
     "order_status_summary": orders.status_summary_query,
     "order_lines_nested": orders.lines_nested_query,
+    "order_shipping_addresses_current": orders.shipping_addresses_current_query,
+    "order_coupons_current": orders.coupons_current_query,
 }
 
 
@@ -39,7 +41,8 @@ def test_matches_reference(spark, lake_mid, name):
 
 # Tied latest versions that differ may resolve either way, so the current
 # tables are checked on the odd tables by a property test instead.
-EXACT_ON_ODD = sorted(set(CASES) - {"order_header_current", "order_lines_current", "order_status_summary"})
+EXACT_ON_ODD = sorted(set(CASES) - {"order_header_current", "order_lines_current", "order_status_summary",
+                                    "order_shipping_addresses_current", "order_coupons_current"})
 
 
 @pytest.mark.parametrize("name", EXACT_ON_ODD)
