@@ -278,42 +278,52 @@ def _docs(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def shipping_addresses_query(spark, lake_dir):
+    """One row per shipping address of every stored document version."""
     return shipping_addresses(_docs(spark, lake_dir))
 
 
 def header_query(spark, lake_dir):
+    """The order header's everyday columns, one row per stored document version."""
     return short_header(_docs(spark, lake_dir))
 
 
 def header_with_form_fields_query(spark, lake_dir):
+    """The order header with the billing address's free-form fields kept nested."""
     return short_header(_docs(spark, lake_dir), form_fields=True)
 
 
 def coupons_query(spark, lake_dir):
+    """One row per coupon applied to an order, with the document's lineage."""
     return coupons(_docs(spark, lake_dir))
 
 
 def lines_query(spark, lake_dir):
+    """One row per product line, with the document's lineage."""
     return lines(_docs(spark, lake_dir))
 
 
 def line_discounts_query(spark, lake_dir):
+    """One row per discount applied to a product line, lineage only."""
     return line_discounts(_docs(spark, lake_dir))
 
 
 def line_discounts_keyed_query(spark, lake_dir):
+    """Line discounts with the line's order id, product id and SKU."""
     return line_discounts_keyed(_docs(spark, lake_dir))
 
 
 def lines_nested_query(spark, lake_dir):
+    """Product lines with discounts and options kept nested, cut to their named fields."""
     return lines_nested(_docs(spark, lake_dir))
 
 
 def line_options_query(spark, lake_dir):
+    """One row per option chosen on a product line, keyed to the line."""
     return line_options(_docs(spark, lake_dir))
 
 
 def form_fields_query(spark, lake_dir):
+    """One row per free-form field of an order's billing address."""
     return form_fields(_docs(spark, lake_dir))
 
 
@@ -327,6 +337,7 @@ def rejects_query(spark, lake_dir):
 
 
 def unnest_keep_parent_query(spark, lake_dir):
+    """One row per product line with every document column beside it."""
     return lines_with_parent(_docs(spark, lake_dir)).select(*UNNEST_RETURNED)
 
 
@@ -384,30 +395,36 @@ def normalize_query(spark, lake_dir, mode: str = "overwrite"):
 
 
 def select_fields_query(spark, lake_dir):
+    """Documents cut to an allow-list of top-level fields (absent names skipped)."""
     allow = LINEAGE + ["id", "status", "customer_id", "date_modified", "gift_wrap_note"]
     return select_fields(_docs(spark, lake_dir), allow)
 
 
 def select_nested_fields_query(spark, lake_dir):
+    """Documents cut to their id and products' ids, SKUs and discount amounts and codes."""
     paths = ["id", "products.product_id", "products.sku", "products.applied_discounts.amount",
              "products.applied_discounts.code"]
     return select_nested_fields(_docs(spark, lake_dir), paths)
 
 
 def project_array_field_query(spark, lake_dir):
+    """Per document, parallel arrays of product ids and SKUs, with the currency."""
     return project_array_field(_docs(spark, lake_dir), "products", ["product_id", "sku"],
                                carry=["currency_code"])
 
 
 def explode_array_query(spark, lake_dir):
+    """One row per coupon element beside the document's id and sequence."""
     return explode_array(_docs(spark, lake_dir), "coupons", ["id", "_sdc_sequence"], as_name="coupon")
 
 
 def expand_struct_query(spark, lake_dir):
+    """Coupon elements promoted to columns beside the lineage columns."""
     return coupons(_docs(spark, lake_dir))
 
 
 def flatten_struct_query(spark, lake_dir):
+    """Billing address fields as columns, one row per document even without an address."""
     return flatten_struct(_docs(spark, lake_dir), "billing_address", LINEAGE, BILLING_WITH_FORM)
 
 
