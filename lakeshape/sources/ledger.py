@@ -115,7 +115,7 @@ class RunLedger:
             F.max_by(F.struct("status", "batch"),
                      F.struct(ended, F.col("batch").isNotNull(), "started_at")).alias("s"))
         open_runs = last.where((F.col("s.status") == "RUNNING") & F.col("s.batch").isNotNull())
-        found = open_runs.orderBy(F.col("run_id").desc()).select("run_id", "s.batch").first()
+        found = open_runs.agg(F.max_by(F.struct("run_id", "s.batch"), F.col("run_id")).alias("r")).first()[0]
         if found is None or not path_exists(self.spark, found[1]):
             return None
         return int(found[0]), found[1]
