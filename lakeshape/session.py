@@ -59,6 +59,19 @@ def work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI or plain path as a path the Python file API can open.
+
+    Paths on other file systems cannot be opened this way and are refused.
+    """
+    if path.startswith("file:"):
+        from urllib.parse import urlparse
+        return urlparse(path).path
+    if "://" in path:
+        raise ValueError(f"{path} is not on a mounted file system")
+    return path
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of one job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshape.session import local_path
+
 WRITE_BATCH = 25
 
 
@@ -75,19 +77,9 @@ class FileKeyValueTable:
         return latest.select(*schema.fieldNames())
 
 
-def _local_path(path: str) -> str:
-    """A ``file:`` URI or plain path as a path the Python file API can open."""
-    if path.startswith("file:"):
-        from urllib.parse import urlparse
-        return urlparse(path).path
-    if "://" in path:
-        raise ValueError(f"the file-backed key-value table needs a mounted path, not {path}")
-    return path
-
-
 class _FileWriter:
     def __init__(self, folder: str, load_seq: int, partition: int):
-        folder = _local_path(folder)
+        folder = local_path(folder)
         os.makedirs(folder, exist_ok=True)
         self.final = f"{folder}/load-{load_seq}-part-{partition:05d}.jsonl"
         self.tmp = f"{self.final}.{uuid.uuid4().hex}.tmp"
@@ -115,7 +107,7 @@ def _ship_by_value(table) -> None:
 
     from pyspark import cloudpickle
 
-    for name in {__name__, type(table).__module__}:
+    for name in {__name__, type(table).__module__, local_path.__module__}:
         module = sys.modules.get(name)
         if module is not None and name != "__main__":
             cloudpickle.register_pickle_by_value(module)
