@@ -86,7 +86,7 @@ def load(spark: SparkSession, accounts: DataFrame, table: FileKeyValueTable,
          capacity_per_sec: float = DEFAULT_CAPACITY) -> int:
     """Put the winning record of each account id into ``table``; returns items written."""
     return write_key_value(accounts, table, ["account_id"], capacity_per_sec, WRITE_SHARE,
-                           order=winner_order())
+                           order=winner_order(), columns=ACCOUNT_FIELDS)
 
 
 def run_csv_to_key_value(spark: SparkSession, job_name: str, input_root: str, table_path: str,

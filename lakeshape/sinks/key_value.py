@@ -123,12 +123,15 @@ def null_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def write_key_value(df: DataFrame, table, keys: Sequence[str], capacity_per_sec: float,
                     fraction: float = 0.95, partitions: int | None = None,
-                    order: Sequence[Column] | None = None) -> int:
+                    order: Sequence[Column] | None = None,
+                    columns: Sequence[str] | None = None) -> int:
     """Put the rows of ``df`` into ``table`` keyed by ``keys``; returns items written.
 
     ``capacity_per_sec`` is the table's write capacity in items per second and
     ``fraction`` the share a load may use.  With ``order`` the row greatest in
     that order wins a repeated key; without it keys must already be unique.
+    ``columns`` names the item's attributes (all columns by default), so
+    columns used only for ordering stay out of the table.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
@@ -146,7 +149,7 @@ def write_key_value(df: DataFrame, table, keys: Sequence[str], capacity_per_sec:
     rate = capacity_per_sec * fraction / n
     load_seq = time.time_ns()
     # Items are encoded as JSON inside the JVM, so the Python side only paces and sends text.
-    items = keyed.select(F.to_json(F.struct(*good.columns)).alias("item"))
+    items = keyed.select(F.to_json(F.struct(*(columns or good.columns))).alias("item"))
 
     def writer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext

@@ -40,3 +40,19 @@ def test_load_newest_update_wins_and_rerun_is_stable(spark, tmp_dir):
     accounts.load(spark, accounts.valid_accounts(recs), table, capacity_per_sec=1e6)
     again = {r.account_id: r.asDict() for r in table.read(spark, accounts.ACCOUNT_SCHEMA).collect()}
     assert again == items
+
+
+def test_items_hold_only_account_fields(spark, tmp_dir):
+    import json
+    import os
+
+    recs = accounts.records(spark.createDataFrame(LINES, SCHEMA))
+    table = FileKeyValueTable(f"{tmp_dir}/kv2", ["account_id"])
+    accounts.load(spark, accounts.valid_accounts(recs), table, capacity_per_sec=1e6)
+    folder = f"{tmp_dir}/kv2/items"
+    keys = set()
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="utf-8") as fh:
+            for line in fh:
+                keys |= set(json.loads(line))
+    assert keys <= set(accounts.ACCOUNT_FIELDS) | {"_load_seq"}
