@@ -39,3 +39,18 @@ def test_current_orders_reduce_before_the_shuffle(spark, lake):
 def test_csv_records_stay_in_the_jvm(spark, lake):
     text = plan_text(accounts.valid_accounts(accounts.records(spark.read.parquet(f"{lake}/export_lines.parquet"))))
     assert not any(p in text for p in PYTHON_NODES)
+
+
+def test_summary_merge_reads_only_touched_campaign_folders(spark, tmp_dir):
+    from lakeshape.plans.summary_store import SummaryStore
+    from lakeshape.schemas import SUMMARY_SCHEMA
+
+    rows = [(c, f"r{c}@example.com", 1, 1, None, None, None, None, None, None, "1970 01 01") for c in (1, 2, 3)]
+    store = SummaryStore(spark, f"{tmp_dir}/store")
+    store.adopt(spark.createDataFrame(rows, SUMMARY_SCHEMA))
+    touched = spark.createDataFrame([(2,)], "_t_emailCampaignId bigint")
+    carried = store.stored_rows_of(touched, [(2,)])
+    text = carried._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in text and "emailCampaignId" in text.split("PartitionFilters")[1][:200]
+    assert [r.emailCampaignId for r in carried.collect()] == [2]
+    assert [r.emailCampaignId for r in store.stored_rows_of(touched, None).collect()] == [2]
