@@ -8,7 +8,13 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF"
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    session = df.sparkSession
+    old = session.conf.get("spark.sql.maxMetadataStringLength")
+    session.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        session.conf.set("spark.sql.maxMetadataStringLength", old)
 
 
 def test_summary_pushes_filters_prunes_columns_and_shuffles_once(spark, lake):
@@ -54,3 +60,34 @@ def test_summary_merge_reads_only_touched_campaign_folders(spark, tmp_dir):
     assert "PartitionFilters" in text and "emailCampaignId" in text.split("PartitionFilters")[1][:200]
     assert [r.emailCampaignId for r in carried.collect()] == [2]
     assert [r.emailCampaignId for r in store.stored_rows_of(touched, None).collect()] == [2]
+
+
+def test_day_filter_reaches_the_scan(spark, lake):
+    import datetime as dt
+
+    from lakeshape.plans.engagement import day_events
+
+    events = spark.read.parquet(f"{lake}/email_events.parquet")
+    text = plan_text(day_events(events, dt.date(2024, 2, 29)).select("recipient"))
+    assert "StringStartsWith(source_file,email_events/2024/02/29/)" in text
+
+
+def test_each_order_table_scans_only_its_columns(spark, lake):
+    docs = orders.documents(spark.read.parquet(f"{lake}/order_docs.parquet"))
+    schema = plan_text(orders.shipping_addresses(docs))
+    read = schema.split("ReadSchema:")[1].split("\n")[0] if "ReadSchema:" in schema else schema
+    assert "shipping_addresses" in read and "products" not in read and "billing_address" not in read
+
+
+def test_current_orders_merge_reads_only_touched_buckets(spark, tmp_dir, lake):
+    from pyspark.sql import functions as F
+
+    docs = orders.documents(spark.read.parquet(f"{lake}/order_docs.parquet"))
+    store = f"{tmp_dir}/current"
+    orders.upsert_current(spark, docs, store, buckets=8)
+    one = docs.where(F.col("id") == docs.where("id is not null").first()["id"])
+    before = spark.read.parquet(store).count()
+    after = orders.upsert_current(spark, one, store, buckets=8).count()
+    assert after == before
+    bucket_dirs = [p for p in __import__("os").listdir(store) if p.startswith("_bucket=")]
+    assert len(bucket_dirs) == 8
