@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,14 +39,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def relative_source_file(spark: SparkSession, root: str, path: Column) -> Column:
+    """A scanned file's path below the parent folder of ``root`` (``email_events/2024/...``)."""
+    parent = qualified(spark, root).rstrip("/").rsplit("/", 1)[0] + "/"
+    return F.when(path.startswith(parent), F.substring(path, len(parent) + 1, 1 << 30)).otherwise(path)
+
+
 def _with_file_columns(df: DataFrame, spark: SparkSession, root: str,
                        path_column: str = "_metadata.file_path") -> DataFrame:
     """Add ``source_file``: the file's path below the parent folder of ``root``."""
-    base = qualified(spark, root).rstrip("/")
-    parent = base.rsplit("/", 1)[0] + "/"
-    path = F.col(path_column)
-    rel = F.when(path.startswith(parent), F.substring(path, len(parent) + 1, 1 << 30)).otherwise(path)
-    return df.withColumn("source_file", rel)
+    return df.withColumn("source_file", relative_source_file(spark, root, F.col(path_column)))
 
 
 def _json_schema_with_corrupt(schema: T.StructType) -> T.StructType:
