@@ -157,3 +157,23 @@ def test_store_refuses_a_day_partitioned_table(spark, tmp_dir):
         raise AssertionError("expected the day-partitioned table to be refused")
     except ValueError as err:
         assert "earliest_sent_date=" in str(err)
+
+
+def test_full_rebuild_replaces_every_partition(spark, tmp_dir):
+    import os
+
+    from lakeshape.plans.summary_store import rebuild
+
+    path = f"{tmp_dir}/rebuilt"
+    rebuild(spark, events(spark, WORKED), path)
+    assert "earliest_sent_date=2024 01 31" in os.listdir(path)
+    # A late send moves the first-send day: the old day's folder must not survive.
+    moved = WORKED + [(1, "a@example.com", "SENT", "1706000000")]
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rebuild(spark, events(spark, moved), path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    folders = {p for p in os.listdir(path) if p.startswith("earliest_sent_date=")}
+    assert "earliest_sent_date=2024 01 31" not in folders
+    assert "earliest_sent_date=2024 01 23" in folders
