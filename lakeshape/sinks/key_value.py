@@ -124,17 +124,22 @@ def null_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def write_key_value(df: DataFrame, table, keys: Sequence[str], capacity_per_sec: float,
                     fraction: float = 0.95, partitions: int | None = None,
                     order: Sequence[Column] | None = None,
-                    columns: Sequence[str] | None = None) -> int:
+                    columns: Sequence[str] | None = None,
+                    rejects_path: str | None = None) -> int:
     """Put the rows of ``df`` into ``table`` keyed by ``keys``; returns items written.
 
     ``capacity_per_sec`` is the table's write capacity in items per second and
     ``fraction`` the share a load may use.  With ``order`` the row greatest in
     that order wins a repeated key; without it keys must already be unique.
     ``columns`` names the item's attributes (all columns by default), so
-    columns used only for ordering stay out of the table.
+    columns used only for ordering stay out of the table.  Rows with a null
+    key part are never written; with ``rejects_path`` they are appended
+    there as JSON Lines.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
+    if rejects_path:
+        null_key_rows(df, keys).write.mode("append").json(rejects_path)
     good = df
     for k in keys:
         good = good.where(F.col(k).isNotNull())

@@ -79,7 +79,8 @@ def test_key_value_write_rate_retry_and_null_keys(spark, tmp_dir):
                                "k int, v string, seq int")
     t0 = time.monotonic()
     n = write_key_value(df, table, ["k"], capacity_per_sec=100.0, fraction=0.95, partitions=4,
-                        order=[F.col("seq")])
+                        order=[F.col("seq")], rejects_path=os.path.join(tmp_dir, "rejects"))
+    assert [r.seq for r in spark.read.json(os.path.join(tmp_dir, "rejects")).collect()] == [999]
     elapsed = time.monotonic() - t0
     assert n == 50
     assert elapsed >= 50 / (100.0 * 0.95) * 0.9
