@@ -39,7 +39,7 @@ def read_schema(spark: SparkSession, path: str) -> T.StructType:
 
 
 def write_json(df: DataFrame, path: str, mode: str = "append", partition_by=None,
-               dynamic: bool = False, rebalance: bool = True) -> None:
+               dynamic: bool = False, rebalance: bool = True, fmt: str = "json") -> None:
     """Write ``df`` as JSON Lines.
 
     ``mode`` is ``append`` (existing files are never removed) or
@@ -47,29 +47,32 @@ def write_json(df: DataFrame, path: str, mode: str = "append", partition_by=None
     (nulls in ``__HIVE_DEFAULT_PARTITION__``) and rows are first rebalanced
     on the partition columns, so each folder gets few files instead of one
     per task.  ``dynamic`` replaces only the partitions present in ``df``.
+    ``fmt`` switches the same layout to a columnar format (``parquet``).
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
     out = df
     if cols and rebalance:
         out = out.hint("rebalance", *cols)
-    writer = out.write.mode(mode).option("compression", "none")
+    writer = out.write.mode(mode).format(fmt)
+    if fmt == "json":
+        writer = writer.option("compression", "none")
     if mode == "overwrite":
         # Explicit per write, whatever the session default: a full rebuild must
         # not leave stale rows in partitions it no longer produces.
         writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if cols:
         writer = writer.partitionBy(*cols)
-    writer.json(path)
+    writer.save(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
     """Read a JSON Lines table back with its declared schema.
 
     Partition columns named in ``schema`` are recovered from ``name=value``
     folder names with the declared type (the null folder gives null).
     Columns come back in ``schema`` order.
     """
-    return spark.read.schema(schema).json(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
 
 
 def sample_tap(df: DataFrame, path: str, topk: int = 100, prob: float = 1.0,

@@ -135,8 +135,9 @@ def test_merge_paths_agree(spark, tmp_dir):
             for i, c in enumerate([1, 1, 2, 3, None])]
     ev = events(spark, rows)
     results = []
-    for limit, buckets in ((0, 0), (1, 0), (10, 0), (0, 4), (10, 4)):
-        store = SummaryStore(spark, f"{tmp_dir}/s{limit}-{buckets}", recipient_buckets=buckets)
+    for limit, buckets, fmt in ((0, 0, "json"), (1, 0, "json"), (10, 0, "json"), (0, 4, "json"),
+                                (10, 4, "json"), (10, 0, "parquet"), (0, 4, "parquet")):
+        store = SummaryStore(spark, f"{tmp_dir}/s{limit}-{buckets}-{fmt}", recipient_buckets=buckets, fmt=fmt)
         store.merge(engagement.summarize(engagement.counted_events(ev)), prune_limit=limit)
         more = events(spark, [(1, "r0@example.com", "OPEN", "1706745700", "email_events/2024/01/31/00/b.jsonl"),
                               (None, "r4@example.com", "OPEN", "1706745701", "email_events/2024/01/31/00/b.jsonl")])
