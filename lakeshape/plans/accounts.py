@@ -93,7 +93,7 @@ def run_csv_to_key_value(spark: SparkSession, job_name: str, input_root: str, ta
                          quarantine: str, capacity_per_sec: float = DEFAULT_CAPACITY) -> int:
     """Job: CSV files at any depth under ``input_root`` into the key-value table at ``table_path``."""
 
-    configure_jobs(spark)
+    configure_jobs(spark, [input_root])
     spark.sparkContext.setJobGroup(job_name, "account export load")
     recs = records(read_csv_lines(spark, input_root))
     write_json(rejected(recs), quarantine, mode="append")

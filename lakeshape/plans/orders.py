@@ -491,7 +491,7 @@ def run_normalize_orders(spark: SparkSession, job_name: str, input_root: str,
                          outputs: Mapping[str, str], quarantine: str, mode: str = "append") -> dict[str, int]:
     """Job: order documents at any depth under ``input_root`` into five JSON Lines tables."""
 
-    configure_jobs(spark)
+    configure_jobs(spark, [input_root])
     spark.sparkContext.setJobGroup(job_name, "order normalization")
     return normalize(spark, read_order_docs(spark, input_root), outputs, mode=mode,
                      quarantine=quarantine)

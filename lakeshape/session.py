@@ -34,14 +34,42 @@ JOB_DEFAULTS = {
 }
 
 
-def configure_jobs(spark: SparkSession) -> None:
-    """Apply :data:`JOB_DEFAULTS` where unset, and pin the session to UTC."""
+# Shuffle partitions to start from: about one per 64 MB of input, within bounds.
+SHUFFLE_BYTES_PER_PARTITION = 64 << 20
+MAX_INITIAL_PARTITIONS = 100_000
+
+
+def configure_jobs(spark: SparkSession, inputs: list[str] | None = None) -> None:
+    """Apply :data:`JOB_DEFAULTS` where unset, and pin the session to UTC.
+
+    With ``inputs``, adaptive execution starts its shuffles with about one
+    partition per 64 MB of input (never fewer than the session's shuffle
+    partitions), so partitions fit in executor memory at any input size;
+    adaptive execution then coalesces the small ones.
+    """
     for key, value in JOB_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if inputs and spark.conf.get(initial, None) is None:
+        total = sum(input_bytes(spark, path) for path in inputs)
+        floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = min(total // SHUFFLE_BYTES_PER_PARTITION, MAX_INITIAL_PARTITIONS)
+        if wanted > floor:
+            spark.conf.set(initial, str(wanted))
     pin_utc(spark)
 
 
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 when it does not exist), from file metadata."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, from ``spark.checkpoint.dir``.
 

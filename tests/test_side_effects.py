@@ -152,3 +152,23 @@ def test_ledger_resumes_a_stopped_run(spark, tmp_dir):
     ledger.commit(run, "job")
     nxt, batch3 = ledger.claim_new(more, "job", os.path.join(tmp_dir, "b3"))
     assert nxt == run + 1 and [r.source_file for r in batch3.collect()] == ["f3"]
+
+
+def test_job_settings_size_shuffles_from_input(spark, tmp_dir):
+    from lakeshape import session
+
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    folder = os.path.join(tmp_dir, "input")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w") as fh:
+        fh.write("x" * 1000)
+    assert session.input_bytes(spark, folder) == 1000
+    assert session.input_bytes(spark, os.path.join(tmp_dir, "missing")) == 0
+    old = session.SHUFFLE_BYTES_PER_PARTITION
+    session.SHUFFLE_BYTES_PER_PARTITION = 10
+    try:
+        session.configure_jobs(spark, [folder])
+        assert spark.conf.get(key) == "100"
+    finally:
+        session.SHUFFLE_BYTES_PER_PARTITION = old
+        spark.conf.unset(key)
