@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--partition-by", choices=["earliest_sent_date", "emailCampaignId"],
                    default="earliest_sent_date",
                    help="first-send day folders, or campaign folders as the daily merge keeps them")
+    p.add_argument("--quarantine", default=None, help="folder for rejected event lines")
 
     p = jobs.add_parser("email-daily-merge", help="fold yesterday's event folder into the stored summary")
     p.add_argument("--job-name", required=True)
@@ -74,7 +75,8 @@ def main(argv: list[str] | None = None, spark=None) -> object:
 
     if args.job == "email-summary":
         from lakeshape.plans.summary_store import run_email_summary
-        return run_email_summary(spark, args.job_name, args.input, args.output, args.partition_by)
+        return run_email_summary(spark, args.job_name, args.input, args.output, args.partition_by,
+                                 args.quarantine)
     if args.job == "email-daily-merge":
         from lakeshape.plans.summary_store import run_daily_merge
         run_date = args.run_date or dt.datetime.now(dt.timezone.utc).date()
