@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--store", required=True)
     p.add_argument("--run-date", type=dt.date.fromisoformat, default=None)
     p.add_argument("--allow-missing", action="store_true")
+    p.add_argument("--quarantine", default=None, help="folder for rejected event lines")
 
     p = jobs.add_parser("email-summary-stream", help="keep the summary current as event files arrive")
     p.add_argument("--job-name", required=True)
@@ -80,7 +81,8 @@ def main(argv: list[str] | None = None, spark=None) -> object:
     if args.job == "email-daily-merge":
         from lakeshape.plans.summary_store import run_daily_merge
         run_date = args.run_date or dt.datetime.now(dt.timezone.utc).date()
-        return run_daily_merge(spark, args.job_name, args.input, args.store, run_date, args.allow_missing)
+        return run_daily_merge(spark, args.job_name, args.input, args.store, run_date, args.allow_missing,
+                               args.quarantine)
     if args.job == "email-summary-stream":
         from lakeshape.session import configure_jobs
         from lakeshape.streaming.summary_stream import run_summary_stream
