@@ -46,6 +46,7 @@ def positional_columns(recs: DataFrame, width: int = 8) -> DataFrame:
 
 
 def reject_reason(recs: DataFrame) -> F.Column:
+    """Why a record is not loaded (header, field_count, empty_key), or null when it is."""
     first = F.get(F.col("fields"), 0)
     return (F.when(first == "account_id", F.lit("header"))
             .when(F.size("fields") != len(ACCOUNT_FIELDS), F.lit("field_count"))
@@ -70,6 +71,7 @@ def valid_accounts(recs: DataFrame) -> DataFrame:
 # Winner of a repeated account id: latest update (unparseable or null counts
 # earliest, as null sorts first), then newest file, greatest file name, greatest line.
 def winner_order() -> list[F.Column]:
+    """Ordering that picks the winning record of a repeated account id."""
     return [parse_iso_time("updated_at"), F.col("file_modified_at"), F.col("source_file"),
             F.col("line_no")]
 

@@ -90,6 +90,7 @@ def sample_tap(df: DataFrame, path: str, topk: int = 100, prob: float = 1.0,
 
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame with ``schema``."""
     return spark.createDataFrame([], schema)
 
 

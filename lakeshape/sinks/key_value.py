@@ -41,6 +41,7 @@ class Pacer:
         self.sent = 0
 
     def admit(self, n: int) -> None:
+        """Wait until ``n`` more items fit under the rate."""
         if self.rate <= 0:
             return
         self.sent += n
@@ -63,6 +64,7 @@ class FileKeyValueTable:
         self.keys = list(keys)
 
     def open_writer(self, load_seq: int, partition: int) -> "_FileWriter":
+        """A writer for one task of one load."""
         return _FileWriter(f"{self.path}/items", load_seq, partition)
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -58,11 +58,13 @@ class RunLedger:
          .write.mode("errorifexists").parquet(self._files_path))
 
     def runs(self) -> DataFrame:
+        """Every recorded run status row."""
         if not path_exists(self.spark, self._runs_path):
             return self.spark.createDataFrame([], RUN_SCHEMA)
         return self.spark.read.schema(RUN_SCHEMA).parquet(self._runs_path)
 
     def run_files(self) -> DataFrame:
+        """Every (run, file read) row."""
         if not path_exists(self.spark, self._files_path):
             return self.spark.createDataFrame([], RUN_FILE_SCHEMA)
         return self.spark.read.schema(RUN_FILE_SCHEMA).parquet(self._files_path)
@@ -140,6 +142,7 @@ class RunLedger:
         self._append_run(run_id, job_name, run_date, "SUCCEEDED", ended=True)
 
     def fail(self, run_id: int, job_name: str, run_date: dt.date | None = None) -> None:
+        """Mark a run FAILED; its files will be read again by the next run."""
         self._append_run(run_id, job_name, run_date, "FAILED", ended=True)
 
     def _append_run(self, run_id: int, job_name: str, run_date, status: str, ended: bool,
