@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshape.llm.shingles import LETTER_WORDS
 from lakeshape.llm.staging import text_bytes
 from lakeshape.session import lake_table
 
@@ -19,11 +20,6 @@ WINDOW_WORDS = 10
 # Items whose windows share one automaton; bounds each broadcast and each task's automaton.
 ITEMS_PER_AUTOMATON = 20_000
 
-# Words are runs of digits, letters and non-ASCII characters, A-Z lower-cased.
-_FOLD = bytes(
-    b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20
-    for b in range(256)
-)
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _HITS = "n_words long, n_hit long, items array<string>, spans array<struct<start:int, end:int>>"
 
@@ -37,7 +33,7 @@ def _windows(items: list[tuple[str, bytes]], size: int) -> dict[str, list[str]]:
     """Every window of consecutive item words, with the items that hold it."""
     found: dict[str, set[str]] = defaultdict(set)
     for item, text in items:
-        words = text.translate(_FOLD).split()
+        words = text.translate(LETTER_WORDS).split()
         for at in range(max(1, len(words) - size + 1) if words else 0):
             found[_line(words[at:at + size])].add(item)
     return {window: sorted(held) for window, held in found.items()}
@@ -99,7 +95,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
         scanner = PassageScanner(blocks[0].value) if len(blocks) == 1 else None
         for batch in batches:
             texts = [bytes(t) if t is not None else b"" for t in batch.pop("_bytes")]
-            lines = [text.translate(_FOLD).split() for text in texts]
+            lines = [text.translate(LETTER_WORDS).split() for text in texts]
             hits = [np.zeros(len(words), bool) for words in lines]
             lines = [_line(words) for words in lines]
             items: list[set[str]] = [set() for _ in texts]

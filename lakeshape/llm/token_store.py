@@ -150,7 +150,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 with shard.store.open_input_stream(shard.path) as src:
                     yield _digests(shard, src, row.base)
 
-    return shards.repartition(F.col("shard")).mapInPandas(read, _RECORDS)
+    # A stated number: adaptive execution would gather the few manifest rows, and with them all reading, in one task.
+    return shards.repartition(max(1, manifest.count())).mapInPandas(read, _RECORDS)
 
 
 def _digests(shard: TokenShard, src, base: int) -> pd.DataFrame:
