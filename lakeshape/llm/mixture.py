@@ -9,6 +9,7 @@ taken a third time before all were taken twice.
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import numpy as np
@@ -200,6 +201,42 @@ def _block_of(slot: pd.Series, blocks: pd.Series, seed: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+_TEXT_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` (``text``, ``source``) with each text cut to the words the mix takes.
+
+    A document has a row for each pass that takes any of its words; a column
+    ``n_chars`` follows the text.  Documents of which nothing is taken, such as
+    those without words, are left out.
+    """
+    stored = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "to-mix")
+    sized = staged(stored.select(F.col("_row").alias("row"), "source", word_count("text").alias("size")), "sizes")
+    taken = mix(sized).where("taken > 0").select(
+        F.col("row").alias("_row"), F.explode(F.array_distinct(F.transform("pieces", lambda p: p["pass"]))).alias("_pass"), "pieces")
+    taken = taken.select("_row", F.filter("pieces", lambda p: p["pass"] == F.col("_pass")).alias("_pieces"))
+
+    def cut(texts: pd.Series, pieces: pd.Series) -> pd.Series:
+        out = []
+        for text, own in zip(texts, pieces, strict=True):
+            words = [m.span() for m in _TEXT_WORD.finditer(text)]
+            parts: list[list[int]] = []
+            for piece in own:
+                if parts and parts[-1][1] == piece["from"]:
+                    parts[-1][1] = piece["to"]
+                else:
+                    parts.append([piece["from"], piece["to"]])
+            out.append("\n".join(text[words[a][0]:words[b - 1][1]] for a, b in parts))
+        return pd.Series(out)
+
+    cut.__annotations__ = {"texts": pd.Series, "pieces": pd.Series, "return": pd.Series}
+    mixed = stored.join(taken, "_row").withColumn("text", F.pandas_udf(cut, "string")("text", "_pieces"))
+    if "n_chars" in docs.columns:
+        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed.select(docs.columns)
+
+
 def mixture_query(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Words of each document that the mix of all sources takes."""
     docs = lake_table(spark, lake_dir, "documents")

@@ -19,7 +19,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTES = mix(np.arange(256, dtype=np.uint64), 3)
 
 
-class _Powers:
+class Powers:
     """Powers of an odd base and of its inverse modulo 2**64, as far as needed so far."""
 
     up = down = np.ones(1, np.uint64)
@@ -53,7 +53,7 @@ def word_hashes(texts: list[bytes], words: bytes = SPACED_WORDS) -> Iterator[np.
         data = np.frombuffer(b" " + b" ".join(chunk).translate(words) + b" ", np.uint8)
         edges = np.flatnonzero(np.diff((data != 0x20).view(np.int8))) + 1
         starts, ends = edges[::2], edges[1::2]
-        up, down = _Powers.upto(len(data))
+        up, down = Powers.upto(len(data))
         sums = np.cumsum(_BYTES[data] * up)
         hashes = mix((sums[ends - 1] - sums[starts - 1]) * down[starts], 0)
         bounds = np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in chunk)]))
