@@ -114,7 +114,13 @@ def _prefix_lists(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
     # Shingles of this node alone fill the prefix first.
     room = F.expr(f"n_shingles - ceil({percent} * n_shingles / 100) + 1 - (n_counted - size(shared))").cast("int")
     counted = (shared.join(nodes, "node").withColumn("room", room).where("room > 0")
-               .select("node", F.explode(F.slice("shared", F.lit(1), F.col("room"))).alias("s")).select("s.shingle", "node"))
+               .select("node", "n_shingles", F.explode(F.slice("shared", F.lit(1), F.col("room"))).alias("s"))
+               .select("s.shingle", "node", "n_shingles"))
+    # Sets that link are close in size, so only neighbours by size matter.
+    by_size = by_shingle.orderBy("n_shingles", "node")
+    smaller, larger = F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
+    counted = (counted.withColumn("close", (100 * smaller >= percent * F.col("n_shingles"))
+                                  | (100 * F.col("n_shingles") >= percent * larger)).where("close").select("shingle", "node"))
     others = texts.select(F.explode("others").alias("shingle"), "node").distinct()
     return counted.unionByName(others)
 
