@@ -20,7 +20,8 @@ _QUOTED = r'"(?:[^"]|"")*+"[^,]*'
 # A field as it appears in a record: quoted, or any run of non-commas.
 _FIELD = f"(?:{_QUOTED}|[^,]*)"
 # Zero or more complete fields, each followed by its comma, from a field start.
-_LEADING_FIELDS = r'(?:(?:"(?:[^"]|"")*+"[^,]*|[^",][^,]*|),)*'
+# Possessive, so a line of any number of fields is matched without recursion.
+_LEADING_FIELDS = r'(?:(?:"(?:[^"]|"")*+"[^,]*|[^",][^,]*|),)*+'
 # A quoted field opened and not closed before the end of the text.
 _OPEN_QUOTE_TO_END = r'"(?:[^"]|"")*+\z'
 

@@ -84,12 +84,6 @@ def _exact_div(x: Column, n: int) -> Column:
     return ((x - F.pmod(x, F.lit(n))) / F.lit(n)).cast("bigint")
 
 
-def valid_event_time(c) -> Column:
-    """True when ``created`` text denotes a time under the accepted forms."""
-    text = _as_col(c)
-    return F.coalesce(epoch_seconds_of_text(text).isNotNull(), F.lit(False))
-
-
 def floor_epoch_seconds(ts) -> Column:
     """Whole seconds from 1970-01-01T00:00:00Z, rounding toward the earlier second."""
     return _exact_div(F.unix_micros(_as_col(ts)), 1_000_000)

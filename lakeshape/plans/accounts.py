@@ -92,15 +92,30 @@ def load(spark: SparkSession, accounts: DataFrame, table: FileKeyValueTable,
 
 
 def run_csv_to_key_value(spark: SparkSession, job_name: str, input_root: str, table_path: str,
-                         quarantine: str, capacity_per_sec: float = DEFAULT_CAPACITY) -> int:
-    """Job: CSV files at any depth under ``input_root`` into the key-value table at ``table_path``."""
+                         quarantine: str, capacity_per_sec: float = DEFAULT_CAPACITY, table=None) -> int:
+    """Job: CSV files at any depth under ``input_root`` into a key-value table.
+
+    ``table`` is the store's client (see ``FileKeyValueTable`` for the calls it
+    needs); without one, items go to the file-backed table at ``table_path``.
+    """
 
     configure_jobs(spark, [input_root])
     spark.sparkContext.setJobGroup(job_name, "account export load")
-    recs = records(read_csv_lines(spark, input_root))
+    return load_with_quarantine(spark, records(read_csv_lines(spark, input_root)),
+                                table or FileKeyValueTable(table_path, ["account_id"]), quarantine, capacity_per_sec)
+
+
+def load_with_quarantine(spark: SparkSession, recs: DataFrame, table, quarantine: str,
+                         capacity_per_sec: float = DEFAULT_CAPACITY) -> int:
+    """Load the valid records and append the others to ``quarantine``; returns items written.
+
+    Records are assembled once and staged, since both parts read them.
+    """
+    folder = scratch_path(spark, "accounts-records")
+    recs.write.parquet(folder)
+    recs = spark.read.schema(recs.schema).parquet(folder)
     write_json(rejected(recs), quarantine, mode="append")
-    return load(spark, valid_accounts(recs), FileKeyValueTable(table_path, ["account_id"]),
-                capacity_per_sec)
+    return load(spark, valid_accounts(recs), table, capacity_per_sec)
 
 
 # ---------------------------------------------------------------------------
@@ -133,7 +148,7 @@ def csv_key_conflicts_query(spark, lake_dir):
 def csv_to_key_value_query(spark, lake_dir, capacity_per_sec: float = DEFAULT_CAPACITY):
     """The key-value table's items after loading every export file."""
     table = FileKeyValueTable(scratch_path(spark, "accounts-kv"), ["account_id"])
-    load(spark, valid_accounts(_records(spark, lake_dir)), table, capacity_per_sec)
+    load_with_quarantine(spark, _records(spark, lake_dir), table, scratch_path(spark, "accounts-quarantine"), capacity_per_sec)
     return table.read(spark, ACCOUNT_SCHEMA)
 
 

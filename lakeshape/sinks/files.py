@@ -32,12 +32,6 @@ def write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     write_text_file(spark, f"{path.rstrip('/')}/_schema.json", json.dumps(schema.jsonValue()))
 
 
-def read_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored beside a table by :func:`write_schema`."""
-    text = spark.read.text(f"{path.rstrip('/')}/_schema.json", wholetext=True).first()[0]
-    return T.StructType.fromJson(json.loads(text))
-
-
 def write_json(df: DataFrame, path: str, mode: str = "append", partition_by=None,
                dynamic: bool = False, rebalance: bool = True, fmt: str = "json") -> None:
     """Write ``df`` as JSON Lines.
@@ -89,11 +83,6 @@ def sample_tap(df: DataFrame, path: str, topk: int = 100, prob: float = 1.0,
     return df
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame with ``schema``."""
-    return spark.createDataFrame([], schema)
-
-
 def count_by_value(df: DataFrame, column: str) -> DataFrame:
     """Rows per value of ``column`` (null a value of its own)."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))

@@ -33,22 +33,21 @@ WRITE_BATCH = 25
 
 
 class Pacer:
-    """Keeps a task at or below ``rate`` items per second."""
+    """Keeps a task at or below ``rate`` items per second.
+
+    Time that passed unused is not made up for later.
+    """
 
     def __init__(self, rate: float):
         self.rate = rate
-        self.start = time.monotonic()
-        self.sent = 0
+        self.due = time.monotonic()
 
     def admit(self, n: int) -> None:
         """Wait until ``n`` more items fit under the rate."""
         if self.rate <= 0:
             return
-        self.sent += n
-        due = self.start + self.sent / self.rate
-        wait = due - time.monotonic()
-        if wait > 0:
-            time.sleep(wait)
+        self.due = max(self.due, time.monotonic()) + n / self.rate
+        time.sleep(max(0.0, self.due - time.monotonic()))
 
 
 class FileKeyValueTable:
@@ -147,7 +146,8 @@ def write_key_value(df: DataFrame, table, keys: Sequence[str], capacity_per_sec:
         good = good.where(F.col(k).isNotNull())
     spark = df.sparkSession
     _ship_by_value(table)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many partitions as tasks run together, so that the load uses its whole share.
+    n = partitions or spark.sparkContext.defaultParallelism
     if order is not None:
         from lakeshape.operators.relational import latest_per_key
 

@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lakeshape.functions.csvfields import parse_fields, raw_fields
+from lakeshape.functions.csvfields import ends_in_quote, parse_fields, raw_fields
 from lakeshape.operators.records import csv_records
 
 FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\n1é')), max_size=6)
@@ -72,3 +72,9 @@ def test_unclosed_quote_runs_to_end_of_file(spark):
     lines = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
     got = [(r.line_no, r.record) for r in csv_records(lines, block_lines=2).collect()]
     assert got == [(1, 'a,"open\nb,c\nd')]
+
+
+def test_line_of_many_fields_in_a_task(spark):
+    lines = spark.createDataFrame([("," * 100_000,), ("a," * 50_000 + '"open',)], "line string").repartition(2)
+    found = lines.select(ends_in_quote(F.col("line"), starts_inside=False)).collect()
+    assert sorted(r[0] for r in found) == [False, True]

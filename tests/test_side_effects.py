@@ -73,6 +73,15 @@ def test_pacer_holds_the_rate():
     assert time.monotonic() - t0 >= 0.45
 
 
+def test_pacer_does_not_make_up_for_a_stall():
+    pacer = Pacer(rate=200.0)
+    pacer.admit(1)
+    time.sleep(0.5)
+    t0 = time.monotonic()
+    pacer.admit(40)
+    assert time.monotonic() - t0 >= 0.19
+
+
 def test_key_value_write_rate_retry_and_null_keys(spark, tmp_dir):
     table = FileKeyValueTable(os.path.join(tmp_dir, "kv"), ["k"])
     df = spark.createDataFrame([(i % 50, f"v{i}", i) for i in range(200)] + [(None, "x", 999)],
