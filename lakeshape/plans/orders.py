@@ -355,9 +355,25 @@ def sample_tap_query(spark, lake_dir, topk: int = 100, prob: float = 1.0):
     return sample_tap(lines(_docs(spark, lake_dir)), side, topk=topk, prob=prob)
 
 
+def sampled_lines(docs, fraction: float, seed: int):
+    """Order lines, each kept with probability ``fraction`` by a hash of the seed and its place in the stored files.
+
+    ``docs`` comes straight from a Parquet table; how its files are split into
+    tasks does not change the sample.
+    """
+    placed = docs.withColumns({"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
+    spread = 1_000_000
+
+    def kept(_, position):
+        return F.pmod(F.xxhash64(F.lit(seed), "_file", "_row", position), F.lit(spread)) < int(fraction * spread)
+
+    return lines(documents(placed.withColumn("products", F.filter("products", kept)).drop("_file", "_row")))
+
+
 def bernoulli_sample_query(spark, lake_dir, fraction: float = 0.1, seed: int = 7):
     """Each order line kept independently with probability ``fraction``."""
-    return lines(_docs(spark, lake_dir)).sample(withReplacement=False, fraction=fraction, seed=seed)
+    pin_utc(spark)
+    return sampled_lines(lake_table(spark, lake_dir, "order_docs"), fraction, seed)
 
 
 def header_current_query(spark, lake_dir):
@@ -376,12 +392,12 @@ def lines_current_query(spark, lake_dir):
 
 def shipping_addresses_current_query(spark, lake_dir):
     """Shipping addresses of each order's latest version only."""
-    return shipping_addresses(current_documents(_docs(spark, lake_dir)))
+    return shipping_addresses(current_documents(_docs(spark, lake_dir).drop("products", "coupons", "billing_address")))
 
 
 def coupons_current_query(spark, lake_dir):
     """Coupons of each order's latest version only."""
-    return coupons(current_documents(_docs(spark, lake_dir)))
+    return coupons(current_documents(_docs(spark, lake_dir).drop("products", "shipping_addresses", "billing_address")))
 
 
 def normalize_query(spark, lake_dir, mode: str = "overwrite"):
@@ -390,7 +406,7 @@ def normalize_query(spark, lake_dir, mode: str = "overwrite"):
     root = scratch_path(spark, "orders-normalized")
     outputs = {t: f"{root}/{t}" for t in TABLES}
     counts = normalize(spark, lake_table(spark, lake_dir, "order_docs"), outputs, mode=mode,
-                       quarantine=f"{root}/_quarantine", stage_input=False)
+                       quarantine=f"{root}/_quarantine")
     return spark.createDataFrame([(t, counts[t]) for t in TABLES], "table_name string, rows bigint")
 
 
@@ -513,4 +529,5 @@ def status_summary(current: DataFrame) -> DataFrame:
 
 def status_summary_query(spark, lake_dir):
     """Status report over each order's latest version."""
-    return status_summary(current_documents(_docs(spark, lake_dir)))
+    nested = ("products", "coupons", "shipping_addresses", "billing_address")
+    return status_summary(current_documents(_docs(spark, lake_dir).drop(*nested)))

@@ -50,3 +50,13 @@ def test_odd_tables(spark, data_root, name):
     import os
     odd = os.path.join(data_root, "odd")
     assert_same(CASES[name](spark, odd), reference_sql(name), odd)
+
+
+def test_sampled_lines_do_not_depend_on_file_splits(spark, lake_mid):
+    samples = []
+    for size in ("128m", "64k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(map(str, orders.bernoulli_sample_query(spark, lake_mid).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    full = orders.lines_query(spark, lake_mid).count()
+    assert samples[0] == samples[1] and 0.07 * full < len(samples[0]) < 0.13 * full
