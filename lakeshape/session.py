@@ -2,8 +2,8 @@
 
 Jobs write intermediate tables (staged merges, per-run outputs, ledgers) under
 the folder named by ``spark.checkpoint.dir``, which a cluster points at shared
-storage.  A session without that setting (a test, a laptop) gets a fresh
-private folder, set once for the session.
+storage.  A local session without that setting (a test, a laptop) gets a fresh
+private folder, set once for the session; on a cluster it is required.
 """
 
 from __future__ import annotations
@@ -34,9 +34,11 @@ JOB_DEFAULTS = {
 }
 
 
-# Shuffle partitions to start from: about one per 64 MB of input, within bounds.
+# Shuffle partitions to start from: about one per 64 MB of input.
 SHUFFLE_BYTES_PER_PARTITION = 64 << 20
-MAX_INITIAL_PARTITIONS = 100_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# The number that the last job set, to tell it from one that the session's owner set.
+_SET_BY_JOB = "spark.lakeshape.initialPartitionNum"
 
 
 def configure_jobs(spark: SparkSession, inputs: list[str] | None = None) -> None:
@@ -50,13 +52,13 @@ def configure_jobs(spark: SparkSession, inputs: list[str] | None = None) -> None
     for key, value in JOB_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    if inputs and spark.conf.get(initial, None) is None:
+    current = spark.conf.get(_INITIAL_PARTITIONS, None)
+    if inputs and current in (None, spark.conf.get(_SET_BY_JOB, None)):
         total = sum(input_bytes(spark, path) for path in inputs)
         floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(total // SHUFFLE_BYTES_PER_PARTITION, MAX_INITIAL_PARTITIONS)
-        if wanted > floor:
-            spark.conf.set(initial, str(wanted))
+        wanted = str(max(floor, total // SHUFFLE_BYTES_PER_PARTITION))
+        spark.conf.set(_INITIAL_PARTITIONS, wanted)
+        spark.conf.set(_SET_BY_JOB, wanted)
     pin_utc(spark)
 
 
@@ -73,7 +75,7 @@ def input_bytes(spark: SparkSession, path: str) -> int:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, from ``spark.checkpoint.dir``.
 
-    When the session names none, a private folder is created and set as the
+    When a local session names none, a private folder is created and set as the
     session's checkpoint folder, so later calls and ``checkpoint()`` agree.
     """
     sc = spark.sparkContext
@@ -81,6 +83,8 @@ def work_dir(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"{_CHECKPOINT_KEY} must name a folder that all executors share")
         current = tempfile.mkdtemp(prefix="lakeshape-")
         sc.setCheckpointDir(current)
         spark.conf.set(_CHECKPOINT_KEY, current)

@@ -124,24 +124,35 @@ def test_day_before_first_of_month_and_restart(spark, tmp_dir):
     merge_day(spark, ev, store, dt.date(2024, 1, 1))
     assert store.read().first()["SENT_earliest_event_timestamp"] == 1704000000
     store2 = SummaryStore(spark, f"{tmp_dir}/store2")
-    store2.mark_merged(dt.date(2023, 12, 31))
-    merge_days(spark, ev, store2, dt.date(2023, 12, 31), dt.date(2024, 1, 1))
+    store2.mark_merged("backfill", dt.date(2023, 12, 31))
+    merge_days(spark, ev, store2, dt.date(2023, 12, 31), dt.date(2024, 1, 1), run="backfill")
     r = store2.read().first()
     assert r["SENT_earliest_event_timestamp"] is None and r["OPEN_earliest_event_timestamp"] == 1704100000
 
 
+def test_later_backfill_counts_late_files(spark, tmp_dir):
+    rows = [(1, "a@example.com", "OPEN", "1704100000", "email_events/2024/01/01/01/a.jsonl")]
+    late = [(1, "a@example.com", "SENT", "1704000000", "email_events/2024/01/01/05/late.jsonl")]
+    store = SummaryStore(spark, f"{tmp_dir}/store")
+    days = (dt.date(2023, 12, 30), dt.date(2024, 1, 2))
+    merge_days(spark, events(spark, rows), store, *days)
+    merge_days(spark, events(spark, rows + late), store, *days)
+    assert store.read().first()["SENT_earliest_event_timestamp"] == 1704000000
+    merge_days(spark, events(spark, rows), store, dt.date(2025, 1, 1), dt.date(2025, 1, 2))
+    assert store.read().count() == 1
+
+
 def test_merge_paths_agree(spark, tmp_dir):
     rows = [(c, f"r{i}@example.com", "SENT", str(1706745600 + i), "email_events/2024/01/31/00/a.jsonl")
             for i, c in enumerate([1, 1, 2, 3, None])]
     ev = events(spark, rows)
     results = []
-    for limit, buckets, fmt in ((0, 0, "json"), (1, 0, "json"), (10, 0, "json"), (0, 4, "json"),
-                                (10, 4, "json"), (10, 0, "parquet"), (0, 4, "parquet")):
-        store = SummaryStore(spark, f"{tmp_dir}/s{limit}-{buckets}-{fmt}", recipient_buckets=buckets, fmt=fmt)
-        store.merge(engagement.summarize(engagement.counted_events(ev)), prune_limit=limit)
+    for buckets, fmt in ((0, "json"), (4, "json"), (0, "parquet"), (4, "parquet")):
+        store = SummaryStore(spark, f"{tmp_dir}/s{buckets}-{fmt}", recipient_buckets=buckets, fmt=fmt)
+        store.merge(engagement.summarize(engagement.counted_events(ev)))
         more = events(spark, [(1, "r0@example.com", "OPEN", "1706745700", "email_events/2024/01/31/00/b.jsonl"),
                               (None, "r4@example.com", "OPEN", "1706745701", "email_events/2024/01/31/00/b.jsonl")])
-        store.merge(engagement.summarize(engagement.counted_events(more)), prune_limit=limit)
+        store.merge(engagement.summarize(engagement.counted_events(more)))
         results.append(sorted(map(tuple, store.read().collect()), key=str))
     assert all(r == results[0] for r in results)
     assert len(results[0]) == 5

@@ -54,12 +54,11 @@ def test_summary_merge_reads_only_touched_campaign_folders(spark, tmp_dir):
     rows = [(c, f"r{c}@example.com", 1, 1, None, None, None, None, None, None, "1970 01 01") for c in (1, 2, 3)]
     store = SummaryStore(spark, f"{tmp_dir}/store")
     store.adopt(spark.createDataFrame(rows, SUMMARY_SCHEMA))
-    touched = spark.createDataFrame([(2,)], "_t_emailCampaignId bigint")
-    carried = store.stored_rows_of(touched, [(2,)])
+    touched = spark.createDataFrame([(2,)], "emailCampaignId bigint")
+    carried = store.stored_rows_of(touched)
     text = carried._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in text and "emailCampaignId" in text.split("PartitionFilters")[1][:200]
     assert [r.emailCampaignId for r in carried.collect()] == [2]
-    assert [r.emailCampaignId for r in store.stored_rows_of(touched, None).collect()] == [2]
 
 
 def test_day_filter_reaches_the_scan(spark, lake):
