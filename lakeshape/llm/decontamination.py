@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.llm.shingles import LETTER_WORDS
-from lakeshape.llm.staging import text_bytes
+from lakeshape.llm.staging import bound_batches, text_bytes
 from lakeshape.session import lake_table
 
 WINDOW_WORDS = 10
@@ -85,6 +85,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     found; repeated rows are judged alike.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     rows = benchmark.where("item_id IS NOT NULL").select(
         F.col("item_id").cast("string"), text_bytes()).toLocalIterator()
     blocks = []
@@ -95,9 +96,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
         scanner = PassageScanner(blocks[0].value) if len(blocks) == 1 else None
         for batch in batches:
             texts = [bytes(t) if t is not None else b"" for t in batch.pop("_bytes")]
-            lines = [text.translate(LETTER_WORDS).split() for text in texts]
-            hits = [np.zeros(len(words), bool) for words in lines]
-            lines = [_line(words) for words in lines]
+            lines = [_line(text.translate(LETTER_WORDS).split()) for text in texts]
+            # Every word has a space after it, and the first one has one before it.
+            hits = [np.zeros(line.count(" ") - 1 if len(line) > 2 else 0, bool) for line in lines]
             items: list[set[str]] = [set() for _ in texts]
             for block in blocks:
                 current = scanner or PassageScanner(block.value)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakeshape.llm.license_templates import TEMPLATES
 from lakeshape.llm.perfect_hash import mix
 from lakeshape.llm.shingles import LETTER_WORDS, shingle_hashes
-from lakeshape.llm.staging import text_bytes
+from lakeshape.llm.staging import bound_batches, text_bytes
 from lakeshape.session import lake_table
 
 SHINGLE_WORDS = 5
@@ -122,6 +122,7 @@ def find_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFram
     Whole texts are scanned.  Null and empty texts give an empty array, repeated
     rows equal ones; a column already called ``licenses`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     def scan(texts: pd.Series) -> pd.Series:
         return pd.Series(list(scan_licenses([bytes(t) for t in texts], containment)))
 

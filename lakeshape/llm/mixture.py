@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshape.llm.staging import staged
+from lakeshape.llm.staging import bound_batches, staged
 from lakeshape.session import lake_table
 
 BLOCK_WORDS = 128
@@ -211,6 +211,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     ``n_chars`` follows the text.  Documents of which nothing is taken, such as
     those without words, are left out.
     """
+    bound_batches(docs.sparkSession)
     stored = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "to-mix")
     sized = staged(stored.select(F.col("_row").alias("row"), "source", word_count("text").alias("size")), "sizes")
     taken = mix(sized).where("taken > 0").select(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.llm.perfect_hash import mix
-from lakeshape.llm.staging import staged, text_bytes
+from lakeshape.llm.staging import bound_batches, staged, text_bytes
 from lakeshape.llm.suffixes import Prints, common_prefixes, suffix_array
 from lakeshape.session import lake_table
 
@@ -237,6 +237,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SH
     ``kept_sha256``.  Null and empty texts keep their nothing; repeated rows are
     copies of each other.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select("doc_id", text_bytes().alias("text")).withColumn("text_key", F.xxhash64("text"))
     marked = repeated_ranges(docs.withColumn("row", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))), length, shard_bytes)
 

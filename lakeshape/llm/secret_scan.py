@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshape.llm.staging import bound_batches
 from lakeshape.llm.token_store import default_tokenizer
 from lakeshape.session import lake_table
 
@@ -72,6 +73,7 @@ def find_secrets(docs: DataFrame, rank_file: str, chars_per_token: float = CHARS
     Texts are scanned whole.  Null and empty texts give an empty array, repeated
     rows equal ones; a column already called ``secrets`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     @F.pandas_udf("array<struct<kind:string, start:int, end:int>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = _encoding(rank_file)

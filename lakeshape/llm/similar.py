@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lakeshape.llm.components import components
 from lakeshape.llm.perfect_hash import mix
 from lakeshape.llm.shingles import shingle_hashes
-from lakeshape.llm.staging import staged, text_bytes
+from lakeshape.llm.staging import bound_batches, staged, text_bytes
 from lakeshape.session import lake_table
 
 SHINGLE_WORDS = 5
@@ -201,6 +201,7 @@ def similar_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     shingle; null, empty and wordless texts link with nothing.  Rows that share
     an id are judged by their own texts; rows without one never name a component.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     texts = staged(_describe(docs, shingle_words, percent), "texts")
     worded = texts.where("n_shingles > 0")

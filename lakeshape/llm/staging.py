@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.session import scratch_path
 
+_BATCH_BYTES = 8 << 20
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the session's shared folder and read back.
@@ -19,6 +21,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+
 def text_bytes(name: str = "text") -> Column:
     """A text column as UTF-8 bytes, null as no bytes."""
     return F.coalesce(F.col(name).cast("binary"), F.lit(b""))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.llm.perfect_hash import PerfectHash
-from lakeshape.llm.staging import open_store
+from lakeshape.llm.staging import bound_batches, open_store
 from lakeshape.llm.tokenizing import encoder
 from lakeshape.session import lake_table, scratch_path
 
@@ -124,6 +124,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         if done:
             yield pd.DataFrame(done, columns=["shard", "width", "first_key", "n_docs", "n_tokens"])
 
+    bound_batches(docs.sparkSession)
     rows = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     manifest = (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshape.llm.staging import staged
+from lakeshape.llm.staging import bound_batches, staged
 from lakeshape.session import lake_table
 
 # Labelled texts of each class that training reads at most.
@@ -82,6 +82,7 @@ class ToxicityModel:
         self.lexicon, self.trees, self.calibration = lexicon, trees, calibration
 
     def _measured(self, docs: DataFrame) -> DataFrame:
+        bound_batches(docs.sparkSession)
         lexicon = docs.sparkSession.sparkContext.broadcast(self.lexicon)
 
         def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
