@@ -15,7 +15,7 @@ _PLAIN = re.compile(r"[\t\n\r -~¡-©«-±´¶-¸»¿-ÿ]*")
 # The split that the tokenizer file declares, over those characters.
 _SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^\s{_LETTERS}0-9]+"
 _DECLARED_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 150_000
 
 
 class TextEncoder:
