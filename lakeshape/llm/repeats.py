@@ -25,7 +25,7 @@ from lakeshape.session import lake_table
 LENGTH = 200
 SHARD_BYTES = 1_500_000
 _RUN_WINDOWS = 512
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 18
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:

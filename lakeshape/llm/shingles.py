@@ -14,7 +14,7 @@ LETTER_WORDS = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20
     for b in range(256)
 )
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTES = mix(np.arange(256, dtype=np.uint64), 3)
 

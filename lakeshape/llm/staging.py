@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeshape.session import scratch_path
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
