@@ -25,7 +25,7 @@ BLOCKS_PER_SHARD = 1 << 20
 WEIGHTS = (3, 1, 2)  # of the sources in order, repeating
 TOTAL_SHARE = 1.5  # words the mix takes, as a share of all words
 MOST_REPEATS = 2
-_DOCS_PER_BUCKET = 50_000
+_DOCS_PER_BUCKET = 2_000
 _SLOTS = "source_no int, shard int, pass int, first long, slots long, blocks long, seed long, cut long, cut_slot long"
 
 
