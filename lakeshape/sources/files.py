@@ -84,15 +84,30 @@ def read_numbered_lines(spark: SparkSession, paths, root: str, recursive: bool =
         "source_file", "line_no", F.regexp_replace("line", "\r$", "").alias("line"), "file_modified_at")
 
 
+def read_lines(spark: SparkSession, paths, root: str, recursive: bool = False) -> DataFrame:
+    """The lines of :func:`read_numbered_lines` with a null ``line_no``, from one scan without a shuffle."""
+    reader = spark.read
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    raw = reader.text(paths).select(
+        F.regexp_replace("value", "\r$", "").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_modification_time").alias("file_modified_at"))
+    return _with_file_columns(raw, spark, root, path_column="_path").select(
+        "source_file", F.lit(None).cast("bigint").alias("line_no"), "line", "file_modified_at")
+
+
 def read_json_lines(spark: SparkSession, paths, schema: T.StructType, root: str,
-                    recursive: bool = False) -> DataFrame:
-    """JSON Lines files with a declared schema, one row per non-blank line, numbered.
+                    recursive: bool = False, numbered: bool = True) -> DataFrame:
+    """JSON Lines files with a declared schema, one row per non-blank line.
 
     A line that does not parse keeps every declared column null and its raw
     text in ``_corrupt_record``, so a bad line never fails the job and can be
-    quarantined later.
+    quarantined later.  Numbering the lines costs a second scan and a join;
+    without ``numbered`` their ``line_no`` is null.
     """
-    lines = read_numbered_lines(spark, paths, root, recursive).where(F.trim("line") != "")
+    read = read_numbered_lines if numbered else read_lines
+    lines = read(spark, paths, root, recursive).where(F.trim("line") != "")
     parsed = F.from_json("line", _json_schema_with_corrupt(schema),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     out = lines.select("source_file", "line_no", "file_modified_at", parsed.alias("_doc"))
@@ -119,18 +134,18 @@ def read_columnar(spark: SparkSession, paths, schema: T.StructType, root: str, f
                      F.lit(None).cast("string").alias("_corrupt_record"))
 
 
-def read_event_tree(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
+def read_event_tree(spark: SparkSession, root: str, fmt: str = "json", numbered: bool = True) -> DataFrame:
     """All event lines of files exactly four folders below ``root``.
 
     ``fmt`` is ``json`` (``.jsonl`` files) or a columnar format (``parquet``,
     ``orc``; files with that extension).  The glob selects the files, so
     ``.json`` and ``.jsonl.tmp`` files and files one folder too high are never
-    opened.
+    opened.  JSON lines are read in one scan if they need not be ``numbered``.
     """
     ext = "jsonl" if fmt == "json" else fmt
     glob = f"{root.rstrip('/')}/*/*/*/*/*.{ext}"
     if fmt == "json":
-        return _event_columns(read_json_lines(spark, glob, EVENT_SCHEMA, root))
+        return _event_columns(read_json_lines(spark, glob, EVENT_SCHEMA, root, numbered=numbered))
     return _event_columns(read_columnar(spark, glob, EVENT_SCHEMA, root, fmt))
 
 
@@ -139,11 +154,13 @@ def _event_columns(df: DataFrame) -> DataFrame:
                      "_corrupt_record")
 
 
-def read_event_day(spark: SparkSession, root: str, day: dt.date, allow_missing: bool = False) -> DataFrame:
+def read_event_day(spark: SparkSession, root: str, day: dt.date, allow_missing: bool = False,
+                   numbered: bool = True) -> DataFrame:
     """Event lines of one arrival day's folder, ``<root>/YYYY/MM/DD/*/*.jsonl``.
 
     A missing day folder is an error unless ``allow_missing``; then the
-    result is empty.
+    result is empty.  Lines are read in one scan if they need not be
+    ``numbered``.
     """
     folder = day_folder(root, day)
     glob = f"{folder}/*/*.jsonl"
@@ -155,17 +172,18 @@ def read_event_day(spark: SparkSession, root: str, day: dt.date, allow_missing:
             "source_file": F.lit(None).cast("string"),
             "line_no": F.lit(None).cast("bigint"),
             "file_modified_at": F.lit(None).cast("timestamp")}))
-    return _event_columns(read_json_lines(spark, glob, EVENT_SCHEMA, root))
+    return _event_columns(read_json_lines(spark, glob, EVENT_SCHEMA, root, numbered=numbered))
 
 
-def read_order_docs(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
+def read_order_docs(spark: SparkSession, root: str, fmt: str = "json", numbered: bool = True) -> DataFrame:
     """Order documents from files at any depth below ``root``.
 
     ``fmt`` is ``json`` (one document per line) or a columnar format
     (``parquet``, ``orc``), which keeps nested pruning and vectorized reads.
+    JSON lines are read in one scan if they need not be ``numbered``.
     """
     if fmt == "json":
-        return read_json_lines(spark, root, ORDER_DOC_SCHEMA, root, recursive=True)
+        return read_json_lines(spark, root, ORDER_DOC_SCHEMA, root, recursive=True, numbered=numbered)
     return read_columnar(spark, root, ORDER_DOC_SCHEMA, root, fmt, recursive=True)
 
 
