@@ -12,10 +12,12 @@ tables; the ``current`` tables keep only each order's latest version.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshape.operators.nested import (
     explode_array, flatten_struct, project_array_field, select_fields, select_nested_fields, unnest,
@@ -27,7 +29,7 @@ from lakeshape.schemas import (
     OPTION_FIELDS, ORDER_FIELDS, SHIPPING_FIELDS,
 )
 from lakeshape.session import configure_jobs, lake_table, pin_utc, scratch_path
-from lakeshape.sinks.files import read_json, sample_tap, write_json, write_schema
+from lakeshape.sinks.files import read_json, read_text_file, sample_tap, write_json, write_schema, write_text_file
 from lakeshape.sources.files import path_exists, read_order_docs
 from lakeshape.sources.ledger import RunLedger
 
@@ -248,24 +250,34 @@ def upsert_current(spark: SparkSession, batch_docs: DataFrame, store: str,
     changes nothing, because the merge keeps the latest version of the union.
     The batch and the merged buckets are staged under the work folder before
     the store is replaced, since a job cannot overwrite the files it reads.
+    The first load fixes the number of buckets and the columns, which are
+    kept in the store; later merges use those, whatever ``buckets`` says.
     Returns the stored table (without the bucket column) as read back.
     """
 
     latest = current_documents(batch_docs.drop("source_file", "file_modified_at", "_corrupt_record"))
-    latest = latest.withColumn("_bucket", order_bucket(F.col("id"), buckets))
-    if not path_exists(spark, store):
+    layout_path = f"{store.rstrip('/')}/_layout.json"
+    first = not path_exists(spark, layout_path)
+    if first:
+        if path_exists(spark, store):
+            raise ValueError(f"{store} exists but is not a current-orders store")
+        write_text_file(spark, layout_path, json.dumps({"buckets": buckets, "schema": latest.schema.jsonValue()}))
+    layout = json.loads(read_text_file(spark, layout_path))
+    schema = T.StructType.fromJson(layout["schema"]).add("_bucket", T.IntegerType())
+    latest = latest.withColumn("_bucket", order_bucket(F.col("id"), layout["buckets"]))
+    if first:
         _write_buckets(latest, store)
     else:
         batch_path = scratch_path(spark, "current-orders-batch")
         latest.write.parquet(batch_path)
-        batch = spark.read.parquet(batch_path)
+        batch = spark.read.schema(latest.schema).parquet(batch_path)
         touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
-        stored = spark.read.parquet(store).where(F.col("_bucket").isin(touched))
+        stored = spark.read.schema(schema).parquet(store).where(F.col("_bucket").isin(touched))
         merged = latest_per_key(stored.unionByName(batch), ["id"], [F.col(c) for c in VERSION_ORDER])
         staged = scratch_path(spark, "current-orders-stage")
         merged.write.mode("overwrite").parquet(staged)
-        _write_buckets(spark.read.parquet(staged), store)
-    return spark.read.parquet(store).drop("_bucket")
+        _write_buckets(spark.read.schema(merged.schema).parquet(staged), store)
+    return spark.read.schema(schema).parquet(store).drop("_bucket")
 
 
 # ---------------------------------------------------------------------------
@@ -509,7 +521,7 @@ def run_normalize_orders(spark: SparkSession, job_name: str, input_root: str,
 
     configure_jobs(spark, [input_root])
     spark.sparkContext.setJobGroup(job_name, "order normalization")
-    return normalize(spark, read_order_docs(spark, input_root), outputs, mode=mode,
+    return normalize(spark, read_order_docs(spark, input_root, numbered=False), outputs, mode=mode,
                      quarantine=quarantine)
 
 

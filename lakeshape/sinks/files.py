@@ -27,6 +27,17 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The text of one small file, read through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    source = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Store ``schema`` as ``<path>/_schema.json`` (files starting with ``_`` are not data)."""
     write_text_file(spark, f"{path.rstrip('/')}/_schema.json", json.dumps(schema.jsonValue()))

@@ -148,6 +148,19 @@ def test_current_orders_upsert_never_goes_back(spark, tmp_dir):
         (1, 5, "new"), (2, 2, "b"), (3, 1, "c")]
     again = orders.upsert_current(spark, docs([(2, 2, "b")]), store, buckets=4)
     assert again.count() == 3
+    # The store keeps the bucket count it was loaded with.
+    other = orders.upsert_current(spark, docs([(1, 6, "newest"), (2, 3, "c"), (3, 2, "d")]), store, buckets=9)
+    assert sorted((r.id, r.status) for r in other.collect()) == [(1, "newest"), (2, "c"), (3, "d")]
+
+    started_empty = os.path.join(tmp_dir, "started-empty")
+    assert orders.upsert_current(spark, docs([]), started_empty).count() == 0
+    assert orders.upsert_current(spark, docs([(1, 1, "a")]), started_empty).count() == 1
+    assert orders.upsert_current(spark, docs([]), started_empty).count() == 1
+
+    foreign = os.path.join(tmp_dir, "foreign")
+    docs([(1, 1, "a")]).select("id").write.parquet(foreign)
+    with pytest.raises(ValueError, match="not a current-orders store"):
+        orders.upsert_current(spark, docs([(1, 1, "a")]), foreign)
 
 
 def test_ledger_resumes_a_stopped_run(spark, tmp_dir):
