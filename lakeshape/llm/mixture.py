@@ -182,7 +182,8 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, blocks_per_shard: int =
     block_end = F.least((F.col("block") + 1) * block_words, F.col("source_size")) - F.col("cut")
     low = F.greatest(first, F.col("block") * block_words)
     high = F.least(last + 1, block_end)
-    pieces = (blocks.join(taken, ["source_no", "block"])
+    # Spark judges the slots by the few rows they unfold from and would broadcast them.
+    pieces = (blocks.join(taken.hint("merge"), ["source_no", "block"])
               .join(F.broadcast(facts.select("source_no", "source_size")), "source_no")
               .select("row", "pass", "shard", (low - first).alias("from"), (high - first).alias("to"))
               .where(F.col("from") < F.col("to"))
