@@ -3,7 +3,9 @@
 Rules: fields are separated by commas; a field that starts with a double
 quote runs to its closing quote and may hold commas and line breaks; a
 doubled quote inside it stands for one quote; the enclosing quotes are
-removed.  A quote inside an unquoted field is an ordinary character.
+removed.  A quote inside an unquoted field is an ordinary character.  A quote
+that the record never closes groups nothing: its field ends at the next comma,
+and the quote is left out.
 
 Everything is regular-expression work inside the JVM.  Possessive
 quantifiers (``*+``) make the quoted-field pattern linear: inside quotes a
@@ -43,6 +45,11 @@ def ends_in_quote(line: Column, starts_inside: bool) -> Column:
     return F.coalesce(line.rlike(pattern), F.lit(False))
 
 
+def has_lone_quote(line: Column) -> Column:
+    """True when ``line`` holds a quote that is not one of a doubled pair, so it may open or close a field."""
+    return ~F.coalesce(line.rlike(r'^(?:[^"]|"")*+\z'), F.lit(True))
+
+
 def raw_fields(record: Column) -> Column:
     """The fields of a complete record as stored (quotes still in place)."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit("(?s)," + f"({_FIELD})"), 1)

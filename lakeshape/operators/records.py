@@ -21,6 +21,10 @@ a prefix scan, done here in parallel:
 4. Each line now knows whether it starts a record and the first line of
    its record; lines are grouped by (file, first line) and joined.
 
+A quote that nothing closes before its file ends would make one record of all
+that follows.  Such a record ends with the line that holds the quote; every
+later line is a record of its own.
+
 No file is ever handled whole by one task, so one file holding a third of
 all lines does not become one straggler task.
 """
@@ -30,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshape.functions.csvfields import ends_in_quote
+from lakeshape.functions.csvfields import ends_in_quote, has_lone_quote
 
 DEFAULT_BLOCK_LINES = 1 << 16
 
@@ -54,6 +58,7 @@ def _transitions(lines: DataFrame, block_lines: int) -> DataFrame:
         "_const": out_from_out == out_from_in,
         "_state": out_from_out,
         "_flip": (out_from_out & ~out_from_in).cast("int"),
+        "_lone": F.when(has_lone_quote(F.col("line")), F.col("line_no")),
     })
 
 
@@ -78,7 +83,7 @@ def line_starts(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
 
     # One row per block; the lines are already partitioned by (file, block).
     blocks = typed.groupBy("source_file", "_block").agg(
-        F.max(const_struct).alias("_b_const"), F.sum("_flip").alias("_b_flips"),
+        F.max(const_struct).alias("_b_const"), F.sum("_flip").alias("_b_flips"), F.max("_lone").alias("_b_lone"),
         F.max(F.when(~F.col("_si_out"), F.col("line_no"))).alias("_last_start_out"),
         F.max(F.when(~F.col("_si_in"), F.col("line_no"))).alias("_last_start_in"))
     blocks = blocks.withColumns({
@@ -96,17 +101,22 @@ def line_starts(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
         F.max(b_struct).over(before), F.coalesce(F.sum("_b_parity").over(before), F.lit(0)), F.lit(False)))
     blocks = blocks.withColumn(
         "_last_start", F.when(F.col("_block_start"), F.col("_last_start_in")).otherwise(F.col("_last_start_out")))
+    # Where a file ends inside a quoted field, its last lone quote is the one left open.
+    whole_file = per_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    block_end = _compose_state(F.col("_b_const"), F.col("_b_flips"), F.col("_block_start"))
+    left_open = F.when(F.last(block_end).over(whole_file), F.max("_b_lone").over(whole_file))
     block_info = blocks.select("source_file", "_block", "_block_start",
-                               F.max("_last_start").over(before).alias("_carry"))
+                               F.max("_last_start").over(before).alias("_carry"), left_open.alias("_left_open"))
 
     joined = typed.join(block_info, ["source_file", "_block"], "inner")
-    starts_inside = F.when(F.col("_block_start"), F.col("_si_in")).otherwise(F.col("_si_out"))
+    starts_inside = (F.when(F.col("_block_start"), F.col("_si_in")).otherwise(F.col("_si_out"))
+                     & ~F.coalesce(F.col("line_no") > F.col("_left_open"), F.lit(False)))
     marked = joined.withColumn("starts_inside", starts_inside)
     first_in_block = F.max(F.when(~F.col("starts_inside"), F.col("line_no"))).over(
         in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     marked = marked.withColumn("_first", F.coalesce(first_in_block, F.col("_carry")))
     return marked.drop("_const", "_state", "_flip", "_flips", "_const_before", "_si_out", "_si_in",
-                       "_block_start", "_carry")
+                       "_block_start", "_carry", "_lone", "_left_open")
 
 
 def csv_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:

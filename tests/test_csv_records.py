@@ -60,6 +60,7 @@ def test_field_rules(spark):
         (',', [None, None]),
         ('"",x', ["", "x"]),
         ('"multi\nline",2', ["multi\nline", "2"]),
+        ('a,"open,x', ["a", "open", "x"]),
     ]
     df = spark.createDataFrame([(c,) for c, _ in cases], "record string")
     got = [list(r[0]) for r in df.select(parse_fields(F.col("record"))).collect()]
@@ -67,11 +68,23 @@ def test_field_rules(spark):
     assert df.select(F.size(raw_fields(F.col("record")))).collect()[0][0] == 2
 
 
-def test_unclosed_quote_runs_to_end_of_file(spark):
-    rows = [("f", 1, 'a,"open'), ("f", 2, "b,c"), ("f", 3, "d")]
+def test_record_with_unclosed_quote_ends_with_its_line(spark):
+    files = {
+        "one": ['a,"open,x', "b,c", 'd,"",e', "f"],
+        "after": ['a,"two', 'lines",b,"open', "", "c,d"],
+        "closed": ['a,"two', "", 'lines"', "b"],
+        "last": ["a,b", 'c,"open'],
+    }
+    rows = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)]
     lines = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
-    got = [(r.line_no, r.record) for r in csv_records(lines, block_lines=2).collect()]
-    assert got == [(1, 'a,"open\nb,c\nd')]
+    want = {
+        ("one", 1, 'a,"open,x'), ("one", 2, "b,c"), ("one", 3, 'd,"",e'), ("one", 4, "f"),
+        ("after", 1, 'a,"two\nlines",b,"open'), ("after", 3, ""), ("after", 4, "c,d"),
+        ("closed", 1, 'a,"two\n\nlines"'), ("closed", 4, "b"), ("last", 1, "a,b"), ("last", 2, 'c,"open'),
+    }
+    for block in (1, 2, 64):
+        got = csv_records(lines, block_lines=block).select("source_file", "line_no", "record").collect()
+        assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
 def test_line_of_many_fields_in_a_task(spark):
