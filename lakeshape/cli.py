@@ -7,6 +7,9 @@ passes them::
         --input s3a://lake/email_events --output s3a://out/summary
     spark-submit lakeshape/cli.py email-daily-merge --job-name daily \\
         --input s3a://lake/email_events --store s3a://out/summary_by_campaign --run-date 2024-03-01
+    spark-submit lakeshape/cli.py email-backfill --job-name backfill \\
+        --input s3a://lake/email_events --store s3a://out/summary_by_campaign \\
+        --first-day 2024-02-01 --last-day 2024-02-29
     spark-submit lakeshape/cli.py orders-normalize --job-name orders \\
         --input s3a://lake/orders --output-root s3a://out/orders --quarantine s3a://out/_bad_orders
     spark-submit lakeshape/cli.py accounts-load --job-name accounts \\
@@ -14,6 +17,9 @@ passes them::
         --capacity 4000
     spark-submit lakeshape/cli.py email-summary-stream --job-name stream \\
         --input s3a://lake/email_events --store s3a://out/summary_live --checkpoint s3a://out/_ckpt
+
+With ``--ledger``, ``orders-normalize`` and ``accounts-load`` read only files
+that no earlier run of the same job name has finished.
 """
 
 from __future__ import annotations
@@ -44,6 +50,14 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--allow-missing", action="store_true")
     p.add_argument("--quarantine", default=None, help="folder for rejected event lines")
 
+    p = jobs.add_parser("email-backfill", help="merge the event folders of a range of days into the stored summary")
+    p.add_argument("--job-name", required=True)
+    p.add_argument("--input", required=True)
+    p.add_argument("--store", required=True)
+    p.add_argument("--first-day", type=dt.date.fromisoformat, required=True)
+    p.add_argument("--last-day", type=dt.date.fromisoformat, required=True)
+    p.add_argument("--run", default=None, help="name under which a stopped backfill resumes")
+
     p = jobs.add_parser("email-summary-stream", help="keep the summary current as event files arrive")
     p.add_argument("--job-name", required=True)
     p.add_argument("--input", required=True)
@@ -55,8 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--job-name", required=True)
     p.add_argument("--input", required=True)
     p.add_argument("--output-root", required=True, help="each table goes to <output-root>/<table name>")
-    p.add_argument("--quarantine", required=True)
+    p.add_argument("--quarantine", help="folder for malformed lines (with --ledger, each run keeps its own)")
     p.add_argument("--mode", choices=["append", "overwrite"], default="append")
+    p.add_argument("--ledger", help="run ledger; each run then writes new files' orders to <output-root>/run-<id>")
 
     p = jobs.add_parser("accounts-load", help="load account export CSV files into the key-value table")
     p.add_argument("--job-name", required=True)
@@ -64,12 +79,16 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True)
     p.add_argument("--quarantine", required=True)
     p.add_argument("--capacity", type=float, required=True, help="table write capacity, items per second")
+    p.add_argument("--ledger", help="run ledger; only new files are loaded")
     return parser
 
 
 def main(argv: list[str] | None = None, spark=None) -> object:
     """Run one job; ``spark`` defaults to the active (or a new) session."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job == "orders-normalize" and not (args.ledger or args.quarantine):
+        parser.error("orders-normalize needs --quarantine or --ledger")
     if spark is None:
         from pyspark.sql import SparkSession
         spark = SparkSession.builder.appName(f"lakeshape-{args.job}").getOrCreate()
@@ -83,6 +102,9 @@ def main(argv: list[str] | None = None, spark=None) -> object:
         run_date = args.run_date or dt.datetime.now(dt.timezone.utc).date()
         return run_daily_merge(spark, args.job_name, args.input, args.store, run_date, args.allow_missing,
                                args.quarantine)
+    if args.job == "email-backfill":
+        from lakeshape.plans.summary_store import run_backfill
+        return run_backfill(spark, args.job_name, args.input, args.store, args.first_day, args.last_day, args.run)
     if args.job == "email-summary-stream":
         from lakeshape.session import configure_jobs
         from lakeshape.streaming.summary_stream import run_summary_stream
@@ -93,14 +115,16 @@ def main(argv: list[str] | None = None, spark=None) -> object:
             query.awaitTermination()
         return query
     if args.job == "orders-normalize":
-        from lakeshape.plans.orders import TABLES, run_normalize_orders
+        from lakeshape.plans.orders import TABLES, run_normalize_new_orders, run_normalize_orders
+        if args.ledger:
+            return run_normalize_new_orders(spark, args.job_name, args.input, args.output_root, args.ledger)
         root = args.output_root.rstrip("/")
         return run_normalize_orders(spark, args.job_name, args.input, {t: f"{root}/{t}" for t in TABLES},
                                     args.quarantine, mode=args.mode)
     if args.job == "accounts-load":
         from lakeshape.plans.accounts import run_csv_to_key_value
         return run_csv_to_key_value(spark, args.job_name, args.input, args.table, args.quarantine,
-                                    capacity_per_sec=args.capacity)
+                                    capacity_per_sec=args.capacity, ledger_path=args.ledger)
     raise ValueError(args.job)
 
 

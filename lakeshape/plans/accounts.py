@@ -22,7 +22,7 @@ from lakeshape.functions.csvfields import parse_fields
 from lakeshape.functions.timeparse import parse_iso_time
 from lakeshape.operators.records import csv_records
 from lakeshape.schemas import ACCOUNT_FIELDS
-from lakeshape.session import configure_jobs, lake_table, pin_utc, scratch_path
+from lakeshape.session import configure_jobs, drop_scratch, lake_table, pin_utc, scratch_path
 from lakeshape.sinks.files import read_json, write_json
 from lakeshape.sinks.key_value import FileKeyValueTable, write_key_value
 from lakeshape.sources.files import read_csv_lines
@@ -92,17 +92,27 @@ def load(spark: SparkSession, accounts: DataFrame, table: FileKeyValueTable,
 
 
 def run_csv_to_key_value(spark: SparkSession, job_name: str, input_root: str, table_path: str,
-                         quarantine: str, capacity_per_sec: float = DEFAULT_CAPACITY, table=None) -> int:
+                         quarantine: str, capacity_per_sec: float = DEFAULT_CAPACITY, table=None,
+                         ledger_path: str | None = None) -> int:
     """Job: CSV files at any depth under ``input_root`` into a key-value table.
 
     ``table`` is the store's client (see ``FileKeyValueTable`` for the calls it
     needs); without one, items go to the file-backed table at ``table_path``.
+    With a run ledger at ``ledger_path``, only files that no committed run of
+    ``job_name`` has read are loaded.
     """
 
     configure_jobs(spark, [input_root])
     spark.sparkContext.setJobGroup(job_name, "account export load")
-    return load_with_quarantine(spark, records(read_csv_lines(spark, input_root)),
-                                table or FileKeyValueTable(table_path, ["account_id"]), quarantine, capacity_per_sec)
+    table = table or FileKeyValueTable(table_path, ["account_id"])
+    if not ledger_path:
+        return load_with_quarantine(spark, records(read_csv_lines(spark, input_root)), table, quarantine, capacity_per_sec)
+    ledger = RunLedger(spark, ledger_path)
+    new = ledger.new_files(input_root, job_name, lambda paths: read_csv_lines(spark, input_root, paths))
+    run_id, new = ledger.claim_new(new, job_name, scratch_path(spark, f"{job_name}-batch"))
+    written = load_with_quarantine(spark, records(new), table, quarantine, capacity_per_sec)
+    ledger.commit(run_id, job_name)
+    return written
 
 
 def load_with_quarantine(spark: SparkSession, recs: DataFrame, table, quarantine: str,
@@ -115,7 +125,9 @@ def load_with_quarantine(spark: SparkSession, recs: DataFrame, table, quarantine
     recs.write.parquet(folder)
     recs = spark.read.schema(recs.schema).parquet(folder)
     write_json(rejected(recs), quarantine, mode="append")
-    return load(spark, valid_accounts(recs), table, capacity_per_sec)
+    written = load(spark, valid_accounts(recs), table, capacity_per_sec)
+    drop_scratch(spark, folder)
+    return written
 
 
 # ---------------------------------------------------------------------------

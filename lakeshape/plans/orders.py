@@ -28,7 +28,7 @@ from lakeshape.schemas import (
     BILLING_FIELDS, COUPON_FIELDS, DISCOUNT_FIELDS, HEADER_ORDER_FIELDS, LINE_FIELDS, LINEAGE,
     OPTION_FIELDS, ORDER_FIELDS, SHIPPING_FIELDS,
 )
-from lakeshape.session import configure_jobs, lake_table, pin_utc, scratch_path
+from lakeshape.session import configure_jobs, drop_scratch, lake_table, pin_utc, scratch_path
 from lakeshape.sinks.files import read_json, read_text_file, sample_tap, write_json, write_schema, write_text_file
 from lakeshape.sources.files import path_exists, read_order_docs
 from lakeshape.sources.ledger import RunLedger
@@ -277,6 +277,7 @@ def upsert_current(spark: SparkSession, batch_docs: DataFrame, store: str,
         staged = scratch_path(spark, "current-orders-stage")
         merged.write.mode("overwrite").parquet(staged)
         _write_buckets(spark.read.schema(merged.schema).parquet(staged), store)
+        drop_scratch(spark, batch_path, staged)
     return spark.read.schema(schema).parquet(store).drop("_bucket")
 
 
@@ -525,6 +526,17 @@ def run_normalize_orders(spark: SparkSession, job_name: str, input_root: str,
                      quarantine=quarantine)
 
 
+def run_normalize_new_orders(spark: SparkSession, job_name: str, input_root: str, output_root: str,
+                             ledger_path: str) -> dict[str, int]:
+    """Job: order files that no committed run of ``job_name`` has read, into ``<output_root>/run-<id>``."""
+    configure_jobs(spark, [input_root])
+    spark.sparkContext.setJobGroup(job_name, "normalization of new orders")
+    ledger = RunLedger(spark, ledger_path)
+    new = ledger.new_files(input_root, job_name,
+                           lambda paths: read_order_docs(spark, input_root, numbered=False, paths=paths))
+    return normalize_new_files(spark, new, ledger, output_root, job_name)
+
+
 def status_summary(current: DataFrame) -> DataFrame:
     """Current orders per status and currency: order count, totals and the latest change.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -91,22 +92,33 @@ def work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI or plain path as a path the Python file API can open.
-
-    Paths on other file systems cannot be opened this way and are refused.
-    """
+def file_store(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system behind a path or URI (local, HDFS, S3, GCS), for use in tasks, and the path on it."""
     if path.startswith("file:"):
-        from urllib.parse import urlparse
-        return urlparse(path).path
-    if "://" in path:
-        raise ValueError(f"{path} is not on a mounted file system")
-    return path
+        return arrow_fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    if "://" not in path:
+        return arrow_fs.LocalFileSystem(), path
+    return arrow_fs.FileSystem.from_uri(path)
+
+
+_made: set[str] = set()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of one job."""
-    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, *paths: str) -> None:
+    """Delete folders that this process got from :func:`scratch_path` and no longer reads."""
+    for path in paths:
+        if path not in _made:
+            raise ValueError(f"{path} was not made by this run")
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _made.remove(path)
 
 
 def lake_table(spark: SparkSession, lake_dir: str, name: str):

@@ -17,7 +17,6 @@ local runs; a deployment passes a client for its own store with the same
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 from collections.abc import Iterator, Sequence
@@ -27,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshape.session import local_path
+from lakeshape.session import file_store
 
 WRITE_BATCH = 25
 
@@ -80,23 +79,23 @@ class FileKeyValueTable:
 
 class _FileWriter:
     def __init__(self, folder: str, load_seq: int, partition: int):
-        folder = local_path(folder)
-        os.makedirs(folder, exist_ok=True)
+        self.store, folder = file_store(folder)
+        self.store.create_dir(folder, recursive=True)
         self.final = f"{folder}/load-{load_seq}-part-{partition:05d}.jsonl"
         self.tmp = f"{self.final}.{uuid.uuid4().hex}.tmp"
         self.load_seq = load_seq
-        self.fh = open(self.tmp, "w", encoding="utf-8")
+        self.out = self.store.open_output_stream(self.tmp)
 
     def put(self, items: list[str]) -> None:
         """Put items given as JSON objects (one text per item); the load number is stamped on."""
         for item in items:
             body = item[1:-1]
             stamp = f'"_load_seq":{self.load_seq}'
-            self.fh.write("{" + (body + "," if body else "") + stamp + "}\n")
+            self.out.write(("{" + (body + "," if body else "") + stamp + "}\n").encode())
 
     def close(self) -> None:
-        self.fh.close()
-        os.replace(self.tmp, self.final)
+        self.out.close()
+        self.store.move(self.tmp, self.final)
 
 
 def _ship_by_value(table) -> None:
@@ -108,7 +107,7 @@ def _ship_by_value(table) -> None:
 
     from pyspark import cloudpickle
 
-    for name in {__name__, type(table).__module__, local_path.__module__}:
+    for name in {__name__, type(table).__module__, file_store.__module__}:
         module = sys.modules.get(name)
         if module is not None and name != "__main__":
             cloudpickle.register_pickle_by_value(module)

@@ -167,32 +167,53 @@ def read_event_day(spark: SparkSession, root: str, day: dt.date, allow_missing:
     if not path_exists(spark, glob):
         if not allow_missing:
             raise FileNotFoundError(f"no event files for {day.isoformat()} under {folder}")
-        empty = spark.createDataFrame([], _json_schema_with_corrupt(EVENT_SCHEMA))
-        return _event_columns(empty.withColumns({
-            "source_file": F.lit(None).cast("string"),
-            "line_no": F.lit(None).cast("bigint"),
-            "file_modified_at": F.lit(None).cast("timestamp")}))
+        return _no_events(spark)
     return _event_columns(read_json_lines(spark, glob, EVENT_SCHEMA, root, numbered=numbered))
 
 
-def read_order_docs(spark: SparkSession, root: str, fmt: str = "json", numbered: bool = True) -> DataFrame:
+def read_event_days(spark: SparkSession, root: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Event lines, not numbered, of the day folders from ``first_day`` to ``last_day``; days without files give none."""
+    days = [first_day + dt.timedelta(days=n) for n in range((last_day - first_day).days + 1)]
+    globs = [g for g in (f"{day_folder(root, day)}/*/*.jsonl" for day in days) if path_exists(spark, g)]
+    if not globs:
+        return _no_events(spark)
+    return _event_columns(read_json_lines(spark, globs, EVENT_SCHEMA, root, numbered=False))
+
+
+def _no_events(spark: SparkSession) -> DataFrame:
+    empty = spark.createDataFrame([], _json_schema_with_corrupt(EVENT_SCHEMA))
+    return _event_columns(empty.withColumns({
+        "source_file": F.lit(None).cast("string"),
+        "line_no": F.lit(None).cast("bigint"),
+        "file_modified_at": F.lit(None).cast("timestamp")}))
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` and ``source_file`` of every file at any depth below ``root``; no contents are read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return _with_file_columns(found.select("path", "_metadata.file_path"), spark, root, "file_path").drop("file_path")
+
+
+def read_order_docs(spark: SparkSession, root: str, fmt: str = "json", numbered: bool = True,
+                    paths: list[str] | None = None) -> DataFrame:
     """Order documents from files at any depth below ``root``.
 
     ``fmt`` is ``json`` (one document per line) or a columnar format
     (``parquet``, ``orc``), which keeps nested pruning and vectorized reads.
-    JSON lines are read in one scan if they need not be ``numbered``.
+    JSON lines are read in one scan if they need not be ``numbered``.  With
+    ``paths`` only those of the files are read.
     """
     if fmt == "json":
-        return read_json_lines(spark, root, ORDER_DOC_SCHEMA, root, recursive=True, numbered=numbered)
-    return read_columnar(spark, root, ORDER_DOC_SCHEMA, root, fmt, recursive=True)
+        return read_json_lines(spark, paths or root, ORDER_DOC_SCHEMA, root, recursive=True, numbered=numbered)
+    return read_columnar(spark, paths or root, ORDER_DOC_SCHEMA, root, fmt, recursive=True)
 
 
-def read_csv_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Physical lines of every file at any depth below ``root``, with line numbers.
+def read_csv_lines(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
+    """Physical lines of every file at any depth below ``root`` (or only of those at ``paths``), with line numbers.
 
     CSV records can span lines (a quoted field may hold a line break), and a
     record's identity is its file and first line number, so CSV is read as
     numbered text lines and assembled into records by
     :func:`lakeshape.operators.records.csv_records`.
     """
-    return read_numbered_lines(spark, root, root, recursive=True)
+    return read_numbered_lines(spark, paths or root, root, recursive=True)

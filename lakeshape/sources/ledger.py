@@ -16,13 +16,14 @@ stopped runs are read again by the next run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshape.schemas import JOB_RUN_SCHEMA
-from lakeshape.sources.files import path_exists
+from lakeshape.sources.files import list_files, path_exists
 
 RUN_SCHEMA = T.StructType([f for f in JOB_RUN_SCHEMA.fields if f.name != "files"]
                           + [T.StructField("batch", T.StringType())])
@@ -85,6 +86,15 @@ class RunLedger:
         seen = self.seen_files(job_name).withColumnRenamed("source_file", "_seen_file")
         return rows.join(seen, rows[file_column] == seen["_seen_file"], "left_anti")
 
+    def new_files(self, root: str, job_name: str, read: Callable[[list[str]], DataFrame]) -> DataFrame:
+        """What ``read`` gives for the files below ``root`` that no committed run of ``job_name`` has read.
+
+        Files already read are only listed, not opened.  The list of new ones
+        is no longer than the one that Spark keeps to plan the scan.
+        """
+        paths = [r.path for r in self.unseen(list_files(self.spark, root), job_name).select("path").collect()]
+        return read(paths) if paths else read([root]).where(F.lit(False))
+
     def claim_new(self, rows: DataFrame, job_name: str, batch_folder: str,
                   file_column: str = "source_file") -> tuple[int, DataFrame]:
         """Start (or resume) a run over the rows of files not yet read by ``job_name``.
