@@ -1,8 +1,7 @@
-"""Intermediate tables and files that tasks and the Spark driver share."""
+"""Intermediate tables and how texts reach Python."""
 
 from __future__ import annotations
 
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +28,3 @@ def bound_batches(spark: SparkSession) -> None:
 def text_bytes(name: str = "text") -> Column:
     """A text column as UTF-8 bytes, null as no bytes."""
     return F.coalesce(F.col(name).cast("binary"), F.lit(b""))
-
-
-def open_store(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system behind a path or URI (local, HDFS, S3, GCS) and the path on it."""
-    if path.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    if "://" not in path:
-        return arrow_fs.LocalFileSystem(), path
-    return arrow_fs.FileSystem.from_uri(path)

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.llm.perfect_hash import PerfectHash
-from lakeshape.llm.staging import bound_batches, open_store
+from lakeshape.llm.staging import bound_batches
 from lakeshape.llm.tokenizing import encoder
-from lakeshape.session import lake_table, scratch_path
+from lakeshape.session import file_store, lake_table, scratch_path
 
 END_ID = 1
 SHARD_TOKENS = 1 << 25
@@ -39,7 +39,7 @@ class _ShardWriter:
 
     def __init__(self, folder: str, dtype: str):
         self.name, self.folder, self.dtype = uuid.uuid4().hex, folder, np.dtype(dtype)
-        self.store, base = open_store(folder)
+        self.store, base = file_store(folder)
         self.base = f"{base}/{self.name}"
         self.out = self.store.open_output_stream(f"{self.base}.ids")
         self.keys: list[int] = []
@@ -69,7 +69,7 @@ class TokenShard:
     """Keyed reading of one shard."""
 
     def __init__(self, folder: str, shard: str, width: int):
-        self.store, base = open_store(folder)
+        self.store, base = file_store(folder)
         self.path, self.dtype = f"{base}/{shard}.ids", np.dtype(f"<u{width}")
         with self.store.open_input_file(f"{base}/{shard}.idx") as src:
             parts = np.load(io.BytesIO(src.read()))
@@ -105,7 +105,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     size = Tokenizer.from_file(tokenizer_file).get_vocab_size()
     dtype = "<u2" if max(size, end_id + 1) <= 1 << 16 else "<u4"
-    store, base = open_store(path)
+    store, base = file_store(path)
     store.create_dir(base, recursive=True)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
