@@ -208,6 +208,8 @@ def normalize(spark: SparkSession, order_lines_df: DataFrame, outputs: Mapping[s
         write_json(out.observe(obs, F.count(F.lit(1)).alias("rows")), outputs[table], mode=mode)
         write_schema(spark, outputs[table], out.schema)
         counts[table] = int(obs.get.get("rows", 0) or 0)
+    if stage_input:
+        drop_scratch(spark, staged)
     return counts
 
 
