@@ -6,15 +6,20 @@ shingles first that no other text holds, then rarer before commoner ones, so
 most texts have nothing in common with any other in their prefix and are done.
 
 * Texts with equal sets are one node from the start.
-* Nodes that share a prefix shingle meet in the group of the smallest such node;
-  every pair that can link shares some group.
+* The place of a shingle in a set's order bounds what the set can share from
+  there on, and so the size of a partner.  Nodes that share a prefix shingle but
+  are too large for each other's bound are not brought together.
+* The others meet in the group of the smallest node with that shingle; every pair
+  that can link shares some group.
 * A group looks for links that join what is still apart, not for all pairs.
   Large groups are cut into blocks that share some members; what remains apart
-  from the group's main component then visits every block.
+  from the group's main component then meets all members of about its size, one
+  pair of blocks at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -52,6 +57,11 @@ def _prefix(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
+def _prefix_of_smaller(n: int, percent: int) -> int:
+    """How much of the smaller set of a pair holds a shingle of the larger one's prefix."""
+    return n - -(-2 * percent * n // (100 + percent)) + 1
+
+
 def common_buckets(docs: DataFrame, size: int) -> np.ndarray:
     """Which buckets of shingle hashes hold a very common shingle, counted over all texts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,7 +114,11 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _prefix_lists(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """(shingle, node) for the prefix shingles that other nodes may hold too."""
+    """(shingle, node, n_shingles, reach) for the prefix shingles that other nodes may hold too.
+
+    ``reach`` is the size of the largest set that can link with the node if this
+    is the first shingle they share.
+    """
     by_shingle = Window.partitionBy("shingle")
     # No counted shingle is very common, so no partition of the window is large.
     shared = (texts.select("node", F.explode("counted").alias("shingle"))
@@ -112,17 +126,56 @@ def _prefix_lists(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
                       F.min("node").over(by_shingle).alias("low"), F.max("node").over(by_shingle).alias("high"))
               .where("low < high").groupBy("node").agg(F.array_sort(F.collect_set(F.struct("texts", "shingle"))).alias("shared")))
     # Shingles of this node alone fill the prefix first.
-    room = F.expr(f"n_shingles - ceil({percent} * n_shingles / 100) + 1 - (n_counted - size(shared))").cast("int")
+    own = F.col("n_counted") - F.size("shared")
+    room = (F.expr(f"n_shingles - ceil({percent} * n_shingles / 100) + 1") - own).cast("int")
     counted = (shared.join(nodes, "node").withColumn("room", room).where("room > 0")
-               .select("node", "n_shingles", F.explode(F.slice("shared", F.lit(1), F.col("room"))).alias("s"))
-               .select("s.shingle", "node", "n_shingles"))
+               .select("node", "n_shingles", own.alias("own"), F.posexplode(F.slice("shared", F.lit(1), F.col("room"))).alias("at", "s"))
+               .select("s.shingle", "node", "n_shingles", (F.col("own") + F.col("at")).alias("place")))
     # Sets that link are close in size, so only neighbours by size matter.
     by_size = by_shingle.orderBy("n_shingles", "node")
     smaller, larger = F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
     counted = (counted.withColumn("close", (100 * smaller >= percent * F.col("n_shingles"))
-                                  | (100 * F.col("n_shingles") >= percent * larger)).where("close").select("shingle", "node"))
-    others = texts.select(F.explode("others").alias("shingle"), "node").distinct()
-    return counted.unionByName(others)
+                                  | (100 * F.col("n_shingles") >= percent * larger)).where("close").drop("close"))
+    others = (texts.select("node", "n_shingles", F.size("counted").alias("before"), F.posexplode("others").alias("at", "shingle"))
+              .select("shingle", "node", "n_shingles", (F.col("before") + F.col("at")).alias("place")).distinct())
+    reach = F.expr(f"(n_shingles - place) * {100 + percent} div {percent} - n_shingles")
+    return counted.unionByName(others).select("shingle", "node", "n_shingles", reach.alias("reach"))
+
+
+def _groups(lists: DataFrame) -> DataFrame:
+    """(hub, node, reach): who meets because of a prefix shingle that leaves room for a partner."""
+    hubs = lists.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("high"),
+                                        F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest")).where("hub < high")
+    return (lists.join(hubs, "shingle").where("reach >= smallest AND n_shingles <= furthest")
+            .groupBy("hub", "node").agg(F.max("reach").alias("reach")))
+
+
+def _meetings(placed: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """Visits by which all members apart from their group's main component meet every member they can link with.
+
+    ``placed`` has (hub, node, doc_id, n_shingles, reach, root, main).  Sizes fall
+    into bands so that links stay within neighbouring ones.  In each band a block
+    of its members and a block of guests, those apart, make one place.
+    """
+    width = max(1.001 * math.log(100 / percent), 1e-6)
+    hosts = placed.withColumn("band", F.floor(F.log("n_shingles") / width))
+    guests = hosts.where("root <> main").withColumn("band", F.explode(F.array(*[F.col("band") + d for d in (-1, 0, 1)])))
+
+    def summed(members: DataFrame, name: str) -> DataFrame:
+        return members.groupBy("hub", "band").agg(
+            F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias(f"{name}_blocks"),
+            F.min("n_shingles").alias(f"{name}_smallest"), F.max("reach").alias(f"{name}_furthest"))
+
+    bands = staged(summed(hosts, "host").join(summed(guests, "guest"), ["hub", "band"]), "bands")
+
+    def visits(members: DataFrame, name: str, other: str) -> DataFrame:
+        mine = F.pmod(F.xxhash64("node"), F.col(f"{name}_blocks")).cast("int")
+        return (members.join(bands, ["hub", "band"])
+                .where(f"reach >= {other}_smallest AND n_shingles <= {other}_furthest")
+                .withColumns({name: mine, other: F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))})
+                .select("hub", F.xxhash64("band", "host", "guest").alias("block"), "node", "root", "doc_id"))
+
+    return visits(hosts, "host", "guest").unionByName(visits(guests, "guest", "host"))
 
 
 def spanning_links(nodes: list[int], sets: list[np.ndarray], roots: list[int], percent: int) -> list[tuple[int, int]]:
@@ -153,6 +206,8 @@ def spanning_links(nodes: list[int], sets: list[np.ndarray], roots: list[int], p
                 if 100 * both >= percent * (n + len(other) - both):
                     parent[max(a, b)] = min(a, b)
                     links.append((nodes[i], nodes[j]))
+        # Later sets are no smaller, so they meet this one within a shorter prefix.
+        for shingle in own[first[:_prefix_of_smaller(n, percent)]].tolist():
             index[shingle].append(i)
     return links
 
@@ -185,7 +240,7 @@ def _link(docs: DataFrame, visits: DataFrame, size: int, percent: int) -> DataFr
                 yield pd.DataFrame(links, columns=["a", "b"])
 
     sets = (docs.join(wanted, docs.doc_id.eqNullSafe(wanted.doc_id)).select("text", "node", "places")
-            .mapInPandas(shingle, "node long, places array<struct<hub:long, block:int, root:long>>, shingles binary"))
+            .mapInPandas(shingle, "node long, places array<struct<hub:long, block:long, root:long>>, shingles binary"))
     return (sets.select(F.explode("places").alias("p"), "node", "shingles")
             .select("p.hub", "p.block", "node", "p.root", "shingles")
             .repartition("hub", "block").sortWithinPartitions("hub", "block").mapInPandas(link, "a long, b long"))
@@ -208,26 +263,25 @@ def similar_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     nodes = staged(worded.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                                               F.first(F.size("counted")).alias("n_counted")), "nodes")
     lists = staged(_prefix_lists(worded, nodes, percent), "prefixes")
-    hubs = lists.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("high")).where("hub < high")
-    groups = staged(lists.join(hubs, "shingle").select("hub", "node").distinct().join(nodes, "node"), "groups")
+    groups = staged(_groups(lists).join(nodes, "node"), "groups")
 
     # Members fall into blocks of bounded size; some of a large group are in all of its blocks.
     sizes = groups.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"),
-                                      F.ceil(F.count("*") / SHARED_MEMBERS).alias("step"))
-    members = groups.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+                                      F.ceil(F.count("*") / SHARED_MEMBERS).alias("step"),
+                                      F.count("*").alias("members")).where("members > 1")
+    members = groups.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("long"))
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)).alias("block")
     shared = members.where("blocks > 1").where(F.pmod(F.xxhash64("node", F.lit(1)), F.col("step")) == 0).drop("block")
     visits = members.unionByName(shared.select("*", everywhere)).select("hub", "block", "node", F.col("node").alias("root"), "doc_id")
     links = staged(_link(docs, visits, shingle_words, percent), "links")
     roots = staged(components(links), "roots")
 
     if members.where("blocks > 1").limit(1).count():
-        # Whoever is apart from the main component of a large group meets all of it.
+        # Whoever is apart from the main component of a large group meets all of it that can link.
         placed = members.where("blocks > 1").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         main = placed.groupBy("hub", "root").count().groupBy("hub").agg(F.max_by("root", "count").alias("main"))
-        placed = placed.join(main, "hub")
-        apart = placed.where("root <> main").drop("block").select("*", everywhere)
-        visits = placed.unionByName(apart).select("hub", "block", "node", "root", "doc_id")
+        placed = staged(placed.join(main, "hub").select("hub", "node", "doc_id", "n_shingles", "reach", "root", "main"), "placed")
+        visits = _meetings(placed, percent, block_shingles)
         links = links.unionByName(_link(docs, visits, shingle_words, percent))
         roots = staged(components(links), "roots")
 

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from lakeshape.llm import similar
 from lakeshape.llm.components import components
 from lakeshape.llm.similar import similar_texts
 
@@ -54,6 +55,27 @@ def test_components_match_all_pairs(spark, size, percent, block):
     assert sorted(map(tuple, got)) == plain(rows, size, percent)
 
 
+@pytest.mark.parametrize("own_words", [(14, 20), (0, 24)])
+def test_pages_of_one_template_meet_in_bounded_blocks(spark, monkeypatch, own_words):
+    rng = random.Random(7)
+    template = [f"t{i}" for i in range(202)]
+    pages = [template + [f"p{i}_{j}" for j in range(rng.randint(*own_words))] for i in range(300)]
+    # Parts that a few pages share: alike enough to meet, not always to link.
+    pages += [template + [f"s{rng.randrange(4)}_{j}" for j in range(rng.randint(*own_words))] for _ in range(60)]
+    rows = [(i, " ".join(page)) for i, page in enumerate(pages)]
+    largest, link = [], similar._link
+
+    def watched(docs, visits, size, percent):
+        largest.extend(r["count"] for r in visits.distinct().groupBy("hub", "block").count().collect())
+        return link(docs, visits, size, percent)
+
+    monkeypatch.setattr(similar, "_link", watched)
+    got = similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90, block_shingles=4000).collect()
+    assert sorted(map(tuple, got)) == plain(rows, 3, 90)
+    # A block holds about 20 pages and up to twice SHARED_MEMBERS of all blocks, or two blocks meet.
+    assert max(largest, default=0) < 150
+
+
 def test_no_rows(spark):
     assert similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
