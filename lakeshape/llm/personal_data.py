@@ -45,10 +45,31 @@ def passes_mod97(value: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), lambda acc, c: F.when(c == "", acc).otherwise(step(acc, c))) == 1
 
 
+# Characters of an account number by country, those that use the format without being registered included.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers of each country's length, in groups of four or without spaces."""
+    def of_length(n: int, countries: str) -> str:
+        groups, tail = divmod(n - 4, 4)
+        return (f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}"
+                + (f" ?[A-Z0-9]{{{tail}}}" if tail else ""))
+
+    numbers = "|".join(of_length(n, countries) for n, countries in ACCOUNT_LENGTHS.items())
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{numbers})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Detector:
     kind: str
-    pattern: str  # possessive loops: linear time, no deep recursion
+    pattern: str  # possessive or fixed loops: linear time, no deep recursion
     confirm: Callable[[Column], Column]
     context: str  # words that make the kind likelier
     score: float
@@ -66,8 +87,7 @@ DETECTORS = (
              lambda v: F.length(_digits(v)).between(14, 19) & passes_luhn(_digits(v)), "card|visa|master|pay", 0.7),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]",
              lambda v: F.length(_digits(v)).between(10, 15), "phone|call|tel|mobile|fax", 0.6),
-    Detector("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
-             passes_mod97, "iban|account|bank|transfer", 0.8),
+    Detector("iban", _account_pattern(), passes_mod97, "iban|account|bank|transfer", 0.8),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 

@@ -57,6 +57,16 @@ def test_personal_data_matches_plain_scan(spark):
     assert found[4][0] == ("iban", 5, 32) and len([s for s in found[4] if s[0] == "iban"]) == 1
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Published sample account numbers, in sentences made up for this test.
+    numbers = ["BE68 5390 0754 7034", "ES9121000418450200051332", "AT61 1904 3002 3457 3201", "NO93 8601 1117 947",
+               "SE45 5000 0000 0583 9825 7466", "PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00"]
+    texts = [f"to {number} {word}" for number in numbers for word in ("Thanks", "EUR", "A1", "2024", "")]
+    for text, spans in zip(texts, spans_of(find_personal_data(table(spark, texts)), "personal"), strict=True):
+        number = next(n for n in numbers if n in text)
+        assert [s for s in spans if s[0] == "iban"] == [("iban", 3, 3 + len(number))], text
+
+
 def test_personal_data_in_long_runs_and_many_matches(spark):
     many = "a@b.cc " * 3000
     found = spans_of(find_personal_data(table(spark, [TEXTS[6], many])), "personal")
