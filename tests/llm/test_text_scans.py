@@ -5,6 +5,8 @@ import re
 from pyspark.sql import functions as F
 
 from lakeshape.llm.decontamination import find_passages
+from lakeshape.llm.license_scan import scan_licenses
+from lakeshape.llm.license_templates import TEMPLATES
 from lakeshape.llm.personal_data import find_personal_data, running_totals
 from lakeshape.llm.secret_scan import find_secrets
 from lakeshape.llm.token_store import default_tokenizer
@@ -103,6 +105,23 @@ def test_secrets(spark):
     assert [s for s in found[7] if s[0] == "random"] == [("random", 0, 24)]
 
 
+def test_license_notices_go_by_their_own_name():
+    header = ("This {} is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU {} as "
+              "published by\n * the Free Software Foundation{} either version {} of the License, or\n * (at your option) "
+              "any later version.")
+    notices = [
+        ("GPL-2.0", header.format("program", ";", "General Public License", ";", "2")),
+        ("GPL-3.0", header.format("program", ":", "General Public License", ",", "3")),
+        ("LGPL-2.1", header.format("library", ";", "Lesser General Public License", ";", "2.1")),
+        ("LGPL-3.0", header.format("library", ":", "Lesser General Public License", ",", "3")),
+        ("LGPL-3.0", header.format("program", ":", "Lesser General Public License", ",", "3")),
+        ("AGPL-3.0", header.format("program", ":", "Affero General Public License", ",", "3")),
+        *TEMPLATES,
+    ]
+    found = scan_licenses([f"Some file. {text} More text follows here.".encode() for _, text in notices])
+    assert [[hit[0] for hit in hits] for hits in found] == [[name] for name, _ in notices]
+
+
 def test_benchmark_passages(spark):
     words = [f"w{i}" for i in range(30)]
     items = spark.createDataFrame(
