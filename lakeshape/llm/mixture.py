@@ -242,5 +242,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 def mixture_query(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Words of each document that the mix of all sources takes."""
     docs = lake_table(spark, lake_dir, "documents")
-    sized = staged(docs.select(F.col("doc_id").alias("row"), "source", word_count("text").alias("size")), "sizes")
-    return mix(sized).select(F.col("row").alias("doc_id"), "size", "source_size", "target", "taken")
+    # Ids may repeat or be missing.  Rows alike in id, source and size are numbered; which is which makes no difference.
+    alike = docs.select("doc_id", "source", word_count("text").alias("size")).groupBy("doc_id", "source", "size").count()
+    rows = alike.select("doc_id", "source", "size", F.explode(F.sequence(F.lit(1).cast("long"), "count")).alias("copy"))
+    sized = staged(rows.select(F.struct("doc_id", "source", "size", "copy").alias("row"), "source", "size"), "sizes")
+    return mix(sized).select("row.doc_id", "size", "source_size", "target", "taken")

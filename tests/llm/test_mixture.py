@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from lakeshape.llm.mixture import mix, permute, targets
+from lakeshape.llm.mixture import mix, mixture_query, permute, targets
 
 
 def test_targets_reshare_the_excess():
@@ -42,3 +42,14 @@ def test_mix_meets_targets(spark):
 
 def test_empty_table(spark):
     assert mix(spark.createDataFrame([], "row long, source string, size long")).count() == 0
+
+
+def test_rows_with_repeated_or_missing_ids_are_mixed_by_themselves(spark, tmp_path):
+    rows = [(None if i % 3 == 0 else i % 40, "ab"[i % 2], "word " * (1 + i % 7 * 30)) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got, again = (sorted(map(str, mixture_query(spark, str(tmp_path)).collect())) for _ in range(2))
+    assert got == again and len(got) == len(rows)
+    found = mixture_query(spark, str(tmp_path)).collect()
+    assert all(r.taken <= 2 * r["size"] for r in found)
+    for source_size, target in {(r.source_size, r.target) for r in found}:
+        assert abs(sum(r.taken for r in found if r.source_size == source_size) - target) <= 1
