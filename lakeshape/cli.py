@@ -73,6 +73,13 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--mode", choices=["append", "overwrite"], default="append")
     p.add_argument("--ledger", help="run ledger; each run then writes new files' orders to <output-root>/run-<id>")
 
+    p.add_argument("--nested", action="store_true", help="write the table set whose lines keep their lists")
+
+    p = jobs.add_parser("order-fields", help="list every field of the order files, declared or not")
+    p.add_argument("--job-name", required=True)
+    p.add_argument("--input", required=True)
+    p.add_argument("--output", required=True)
+
     p = jobs.add_parser("accounts-load", help="load account export CSV files into the key-value table")
     p.add_argument("--job-name", required=True)
     p.add_argument("--input", required=True)
@@ -89,6 +96,8 @@ def main(argv: list[str] | None = None, spark=None) -> object:
     args = parser.parse_args(argv)
     if args.job == "orders-normalize" and not (args.ledger or args.quarantine):
         parser.error("orders-normalize needs --quarantine or --ledger")
+    if args.job == "orders-normalize" and args.ledger and args.nested:
+        parser.error("--nested reads all files, so it takes no --ledger")
     if spark is None:
         from pyspark.sql import SparkSession
         spark = SparkSession.builder.appName(f"lakeshape-{args.job}").getOrCreate()
@@ -115,12 +124,15 @@ def main(argv: list[str] | None = None, spark=None) -> object:
             query.awaitTermination()
         return query
     if args.job == "orders-normalize":
-        from lakeshape.plans.orders import TABLES, run_normalize_new_orders, run_normalize_orders
+        from lakeshape.plans.orders import BUILDERS, NESTED_BUILDERS, run_normalize_new_orders, run_normalize_orders
         if args.ledger:
             return run_normalize_new_orders(spark, args.job_name, args.input, args.output_root, args.ledger)
         root = args.output_root.rstrip("/")
-        return run_normalize_orders(spark, args.job_name, args.input, {t: f"{root}/{t}" for t in TABLES},
-                                    args.quarantine, mode=args.mode)
+        outputs = {t: f"{root}/{t}" for t in (NESTED_BUILDERS if args.nested else BUILDERS)}
+        return run_normalize_orders(spark, args.job_name, args.input, outputs, args.quarantine, args.mode, args.nested)
+    if args.job == "order-fields":
+        from lakeshape.plans.orders import run_field_profile
+        return run_field_profile(spark, args.job_name, args.input, args.output)
     if args.job == "accounts-load":
         from lakeshape.plans.accounts import run_csv_to_key_value
         return run_csv_to_key_value(spark, args.job_name, args.input, args.table, args.quarantine,

@@ -65,6 +65,16 @@ def parse_iso_time(c) -> Column:
     return F.timestamp_micros(F.unix_micros(_iso_whole_seconds(text)) + _iso_fraction_micros(text))
 
 
+# A mail date such as 'Sat, 03 Feb 2024 20:07:08 +0000'; the weekday is not checked.
+MAIL_DATETIME = r"^[A-Za-z]{3}, (\d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}:\d{2} [+-]\d{4})\z"
+
+
+def parse_mail_time(c) -> Column:
+    """Text like ``Sat, 03 Feb 2024 20:07:08 +0000`` (any offset) as a TIMESTAMP, or null."""
+    stamp = F.regexp_extract(_as_col(c), MAIL_DATETIME, 1)
+    return F.try_to_timestamp(F.when(stamp != "", stamp), F.lit("d MMM yyyy HH:mm:ss xx"))
+
+
 def epoch_seconds_of_text(c) -> Column:
     """``created`` text as whole epoch seconds (BIGINT), fraction dropped, or null.
 

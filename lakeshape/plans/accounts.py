@@ -104,7 +104,7 @@ def run_csv_to_key_value(spark: SparkSession, job_name: str, input_root: str, ta
 
     configure_jobs(spark, [input_root])
     spark.sparkContext.setJobGroup(job_name, "account export load")
-    table = table or FileKeyValueTable(table_path, ["account_id"])
+    table = table or FileKeyValueTable(spark, table_path, ["account_id"])
     if not ledger_path:
         return load_with_quarantine(spark, records(read_csv_lines(spark, input_root)), table, quarantine, capacity_per_sec)
     ledger = RunLedger(spark, ledger_path)
@@ -159,7 +159,7 @@ def csv_key_conflicts_query(spark, lake_dir):
 
 def csv_to_key_value_query(spark, lake_dir, capacity_per_sec: float = DEFAULT_CAPACITY):
     """The key-value table's items after loading every export file."""
-    table = FileKeyValueTable(scratch_path(spark, "accounts-kv"), ["account_id"])
+    table = FileKeyValueTable(spark, scratch_path(spark, "accounts-kv"), ["account_id"])
     load_with_quarantine(spark, _records(spark, lake_dir), table, scratch_path(spark, "accounts-quarantine"), capacity_per_sec)
     return table.read(spark, ACCOUNT_SCHEMA)
 
@@ -176,7 +176,7 @@ def csv_incremental_key_value_query(spark, lake_dir, job_name: str = "accounts_k
     ledger.adopt(lake_table(spark, lake_dir, "job_runs"))
     run_id, new_lines = ledger.claim_new(lake_table(spark, lake_dir, "export_lines"), job_name,
                                          scratch_path(spark, f"{job_name}-batch"))
-    table = FileKeyValueTable(scratch_path(spark, "accounts-kv"), ["account_id"])
+    table = FileKeyValueTable(spark, scratch_path(spark, "accounts-kv"), ["account_id"])
     load(spark, valid_accounts(records(new_lines)), table, capacity_per_sec)
     ledger.commit(run_id, job_name)
     return table.read(spark, ACCOUNT_SCHEMA)

@@ -13,8 +13,11 @@ tables; the ``current`` tables keep only each order's latest version.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,14 +26,16 @@ from lakeshape.operators.nested import (
     explode_array, flatten_struct, project_array_field, select_fields, select_nested_fields, unnest,
     unnest_keep_parent,
 )
+from lakeshape.operators.profile import as_json, field_profile, schema_paths
 from lakeshape.operators.relational import latest_per_key, pick, table_transform
+from lakeshape.operators.sampling import uniform_sample
 from lakeshape.schemas import (
     BILLING_FIELDS, COUPON_FIELDS, DISCOUNT_FIELDS, HEADER_ORDER_FIELDS, LINE_FIELDS, LINEAGE,
-    OPTION_FIELDS, ORDER_FIELDS, SHIPPING_FIELDS,
+    OPTION_FIELDS, ORDER_DOC_SCHEMA, ORDER_FIELDS, SHIPPING_FIELDS,
 )
 from lakeshape.session import configure_jobs, drop_scratch, lake_table, pin_utc, scratch_path
 from lakeshape.sinks.files import read_json, read_text_file, sample_tap, write_json, write_schema, write_text_file
-from lakeshape.sources.files import path_exists, read_order_docs
+from lakeshape.sources.files import path_exists, read_lines, read_order_docs
 from lakeshape.sources.ledger import RunLedger
 
 TABLES = [
@@ -100,23 +105,17 @@ def lines(docs: DataFrame) -> DataFrame:
     return unnest(docs, "products", LINEAGE, LINE_FIELDS)
 
 
-# Line fields with the two nested lists cut to named fields, in allow-list order.
-NESTED_LINE_PATHS = (
-    LINE_FIELDS[:LINE_FIELDS.index("order_id") + 1]
-    + [f"applied_discounts.{f}" for f in ["amount", "code", "name", "id"]]
-    + LINE_FIELDS[LINE_FIELDS.index("order_id") + 1:LINE_FIELDS.index("base_cost_price") + 1]
-    + [f"product_options.{f}" for f in OPTION_FIELDS]
-    + LINE_FIELDS[LINE_FIELDS.index("base_cost_price") + 1:]
-)
+# Discount fields kept in nested lines.
+NESTED_DISCOUNT_FIELDS = ["amount", "code", "name", "id"]
+NESTED_LINE_PATHS = (LINE_FIELDS + [f"applied_discounts.{f}" for f in NESTED_DISCOUNT_FIELDS]
+                     + [f"product_options.{f}" for f in OPTION_FIELDS])
 
 
 def lines_nested(docs: DataFrame) -> DataFrame:
     """Product lines with their discounts (amount, code, name, id) and options kept nested.
 
-    One row per product line: lineage, then the line fields with
-    ``applied_discounts`` after ``order_id`` and ``product_options`` after
-    ``base_cost_price``; null lists, empty lists and null elements stay as
-    they are.
+    One row per product line: lineage, the line fields, then the two lists; null
+    lists, empty lists and null elements stay as they are.
     """
     per_line = unnest(docs, "products", LINEAGE, LINE_FIELDS + ["applied_discounts", "product_options"])
     return select_nested_fields(per_line, LINEAGE + NESTED_LINE_PATHS)
@@ -174,23 +173,31 @@ BUILDERS = {
     "order_lines": lines,
     "order_line_discounts": line_discounts,
 }
+# The table set for consumers that read lines with their lists and headers with their form fields.
+NESTED_BUILDERS = {
+    "order_shipping_addresses": shipping_addresses,
+    "order_header_with_form_fields": lambda docs: header(docs, form_fields=True),
+    "order_coupons": coupons,
+    "order_line_discounts_keyed": line_discounts_keyed,
+    "order_lines_nested": lines_nested,
+}
 
 
 def normalize(spark: SparkSession, order_lines_df: DataFrame, outputs: Mapping[str, str],
               mode: str = "append", quarantine: str | None = None,
-              stage_input: bool = True) -> dict[str, int]:
-    """Write the five flat tables from one read of the documents; return rows per table.
+              stage_input: bool = True, builders: Mapping[str, Callable[[DataFrame], DataFrame]] = BUILDERS) -> dict[str, int]:
+    """Write the tables of ``builders`` from one read of the documents; return rows per table.
 
     With ``stage_input`` (for JSON sources) the parsed lines are first
     written once as Parquet under the work folder; the quarantine and the
-    five tables then read that copy, each scanning only the columns it needs,
+    tables then read that copy, side by side, each scanning only the columns it needs,
     and a lost executor re-reads the staged files instead of re-parsing the
     source.  A columnar source (the lake's Parquet table, or a batch already
     staged by the run ledger) is read directly with the same pruning.  Row
     counts are observed during the writes themselves, with no extra pass.
     Malformed lines go to ``quarantine`` when given.
     """
-    missing = [t for t in TABLES if t not in outputs]
+    missing = [t for t in builders if t not in outputs]
     if missing:
         raise ValueError(f"no output path for {missing}")
     source = order_lines_df
@@ -198,19 +205,25 @@ def normalize(spark: SparkSession, order_lines_df: DataFrame, outputs: Mapping[s
         staged = scratch_path(spark, "order-docs-stage")
         order_lines_df.write.parquet(staged)
         source = spark.read.parquet(staged)
-    if quarantine:
-        write_json(rejects(source).where(F.col("reason") == "malformed"), quarantine, mode=mode)
     docs = documents(source)
-    counts: dict[str, int] = {}
-    for table in TABLES:
-        out = BUILDERS[table](docs)
+
+    def write(table: str) -> int:
+        if table not in builders:
+            write_json(rejects(source).where(F.col("reason") == "malformed"), quarantine, mode=mode)
+            return 0
+        out = builders[table](docs)
         obs = Observation(f"rows_{table}")
         write_json(out.observe(obs, F.count(F.lit(1)).alias("rows")), outputs[table], mode=mode)
         write_schema(spark, outputs[table], out.schema)
-        counts[table] = int(obs.get.get("rows", 0) or 0)
+        return int(obs.get.get("rows", 0) or 0)
+
+    # The writes do not depend on each other, so their tasks share the cluster.
+    tables = [*builders, *(["_quarantine"] if quarantine else [])]
+    with ThreadPoolExecutor(len(tables)) as pool:
+        counts = dict(zip(tables, pool.map(inheritable_thread_target(spark)(write), tables), strict=True))
     if stage_input:
         drop_scratch(spark, staged)
-    return counts
+    return {table: counts[table] for table in builders}
 
 
 def current_documents(docs: DataFrame) -> DataFrame:
@@ -370,6 +383,55 @@ def sample_tap_query(spark, lake_dir, topk: int = 100, prob: float = 1.0):
     return sample_tap(lines(_docs(spark, lake_dir)), side, topk=topk, prob=prob)
 
 
+SAMPLED_LINE_FIELDS = ["product_id", "sku", "name", "quantity", "total_inc_tax"]
+
+
+def status_sample(docs: DataFrame, topk: int = 100, seed: int = 17) -> DataFrame:
+    """``topk`` random order lines of every status (all, if fewer), and how many lines the status has.
+
+    Every line of a status has the same chance, and the same rows give the same
+    sample whatever their order; null is a status of its own.
+    """
+    per_line = docs.select("status", F.col("id").alias("order_id"), "_sdc_sequence", F.explode("products").alias("_line"))
+    rows = per_line.select("status", "order_id", "_sdc_sequence", *[F.col(f"_line.{f}").alias(f) for f in SAMPLED_LINE_FIELDS])
+    sample = uniform_sample(rows, topk, seed, groups=["status"], counted_as="candidates")
+    return sample.select("status", "candidates", "order_id", "_sdc_sequence", *SAMPLED_LINE_FIELDS)
+
+
+def status_sample_query(spark, lake_dir, topk: int = 100, seed: int = 17):
+    """Random order lines of every status, written to a side folder for inspection."""
+    sample = status_sample(_docs(spark, lake_dir), topk, seed)
+    side = scratch_path(spark, "order-lines-by-status")
+    write_json(sample, side, mode="errorifexists")
+    return read_json(spark, side, sample.schema)
+
+
+def documents_profile(docs: DataFrame) -> DataFrame:
+    """The fields that order documents hold, from documents as a table; where a row came from is no field of it."""
+    origin = ("source_file", "file_modified_at", "_corrupt_record")
+    return field_profile(docs.select(as_json(docs.drop(*origin)).alias("document"), F.col("source_file").alias("file")))
+
+
+def run_field_profile(spark: SparkSession, job_name: str, input_root: str, output: str) -> DataFrame:
+    """Job: list every field of the order files below ``input_root``, declared or not.
+
+    Writes the profile to ``output``, with ``declared`` telling whether the schema that the
+    other jobs read with has the field; returns the fields that it lacks.
+    """
+    configure_jobs(spark, [input_root])
+    spark.sparkContext.setJobGroup(job_name, "order field profile")
+    lines = read_lines(spark, input_root, input_root, recursive=True)
+    profile = field_profile(lines.select(F.col("line").alias("document"), F.col("source_file").alias("file")))
+    profile = profile.withColumn("declared", F.col("path").isin(sorted(schema_paths(ORDER_DOC_SCHEMA))))
+    write_json(profile, output, mode="overwrite")
+    return read_json(spark, output, profile.schema).where("NOT declared")
+
+
+def documents_profile_query(spark, lake_dir):
+    """Every field of the order documents with its types and counts."""
+    return documents_profile(_docs(spark, lake_dir))
+
+
 def sampled_lines(docs, fraction: float, seed: int):
     """Order lines, each kept with probability ``fraction`` by a hash of the seed and its place in the stored files.
 
@@ -425,6 +487,23 @@ def normalize_query(spark, lake_dir, mode: str = "overwrite"):
     return spark.createDataFrame([(t, counts[t]) for t in TABLES], "table_name string, rows bigint")
 
 
+def normalize_nested_query(spark, lake_dir, mode: str = "overwrite"):
+    """The table set with nested lines, written from one read; rows and distinct orders of each written table."""
+    pin_utc(spark)
+    root = scratch_path(spark, "orders-nested")
+    outputs = {t: f"{root}/{t}" for t in NESTED_BUILDERS}
+    source = lake_table(spark, lake_dir, "order_docs")
+    counts = normalize(spark, source, outputs, mode=mode, quarantine=f"{root}/_quarantine", builders=NESTED_BUILDERS)
+
+    def held(table: str) -> DataFrame:
+        order = "id" if table == "order_header_with_form_fields" else "order_id"
+        ids = spark.read.schema(f"{order} bigint").json(outputs[table])
+        return ids.agg(F.lit(table).alias("table_name"), F.lit(counts[table]).cast("bigint").alias("rows"),
+                       F.count_distinct(order).alias("orders"))
+
+    return reduce(DataFrame.unionByName, map(held, NESTED_BUILDERS))
+
+
 def select_fields_query(spark, lake_dir):
     """Documents cut to an allow-list of top-level fields (absent names skipped)."""
     allow = LINEAGE + ["id", "status", "customer_id", "date_modified", "gift_wrap_note"]
@@ -519,13 +598,17 @@ def table_transform_query(spark, lake_dir):
 
 
 def run_normalize_orders(spark: SparkSession, job_name: str, input_root: str,
-                         outputs: Mapping[str, str], quarantine: str, mode: str = "append") -> dict[str, int]:
-    """Job: order documents at any depth under ``input_root`` into five JSON Lines tables."""
+                         outputs: Mapping[str, str], quarantine: str, mode: str = "append",
+                         nested: bool = False) -> dict[str, int]:
+    """Job: order documents at any depth under ``input_root`` into five JSON Lines tables.
+
+    With ``nested`` these are the tables of ``NESTED_BUILDERS``.
+    """
 
     configure_jobs(spark, [input_root])
     spark.sparkContext.setJobGroup(job_name, "order normalization")
     return normalize(spark, read_order_docs(spark, input_root, numbered=False), outputs, mode=mode,
-                     quarantine=quarantine)
+                     quarantine=quarantine, builders=NESTED_BUILDERS if nested else BUILDERS)
 
 
 def run_normalize_new_orders(spark: SparkSession, job_name: str, input_root: str, output_root: str,

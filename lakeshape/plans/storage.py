@@ -94,7 +94,7 @@ def sink_key_value_query(spark: SparkSession, lake_dir: str, capacity_per_sec: f
 
     pin_utc(spark)
     summary = email_summary(lake_table(spark, lake_dir, "email_events"))
-    table = FileKeyValueTable(scratch_path(spark, "summary-kv"), SUMMARY_KEYS)
+    table = FileKeyValueTable(spark, scratch_path(spark, "summary-kv"), SUMMARY_KEYS)
     write_key_value(summary, table, SUMMARY_KEYS, capacity_per_sec, fraction,
                     rejects_path=scratch_path(spark, "summary-kv-rejects"))
     return table.read(spark, SUMMARY_SCHEMA)

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlencode
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -92,13 +93,42 @@ def work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
-def file_store(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system behind a path or URI (local, HDFS, S3, GCS), for use in tasks, and the path on it."""
-    if path.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    if "://" not in path:
-        return arrow_fs.LocalFileSystem(), path
-    return arrow_fs.FileSystem.from_uri(path)
+# Schemes that Spark and the file systems of tasks name differently.
+_TASK_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def task_location(spark: SparkSession, path: str) -> str:
+    """The same place as ``path`` names for Spark, as a URI for :func:`file_store` in tasks.
+
+    A path without a scheme lies on the cluster's default file system, which only the
+    session knows, so call this before the tasks start.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = p.getFileSystem(conf).makeQualified(p).toString()
+    return task_uri(uri, conf.get("fs.s3a.endpoint"), conf.get("fs.s3a.endpoint.region"))
+
+
+def task_uri(uri: str, endpoint: str | None = None, region: str | None = None) -> str:
+    """A qualified URI in the words of the tasks' file systems; the endpoint and region hold for object stores."""
+    scheme, colon, rest = uri.partition(":")
+    known = _TASK_SCHEMES.get(scheme, scheme)
+    options = {}
+    if known == "s3":
+        if endpoint:
+            protocol, _, host = endpoint.rpartition("://")
+            options = {"endpoint_override": host} | ({"scheme": protocol} if protocol else {})
+        options |= {"region": region} if region else {}
+    return f"{known}{colon}{rest}" + (f"?{urlencode(options)}" if options else "")
+
+
+def file_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system behind a URI of :func:`task_location` (or a local path), for use in tasks, and the path on it."""
+    if uri.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+    if "://" not in uri:
+        return arrow_fs.LocalFileSystem(), uri
+    return arrow_fs.FileSystem.from_uri(uri)
 
 
 _made: set[str] = set()
@@ -121,6 +151,16 @@ def drop_scratch(spark: SparkSession, *paths: str) -> None:
         _made.remove(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the work folder and read back.
+
+    Cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lake_table(spark: SparkSession, lake_dir: str, name: str):
     """Read one table of the lake folder (one Parquet dataset per table)."""
     return spark.read.parquet(f"{lake_dir.rstrip('/')}/{name}.parquet")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshape.operators.sampling import uniform_sample
+
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file (a marker or a schema) through the cluster's file system."""
@@ -82,15 +84,15 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "
 
 def sample_tap(df: DataFrame, path: str, topk: int = 100, prob: float = 1.0,
                seed: int = 17, mode: str = "errorifexists") -> DataFrame:
-    """Write up to ``topk`` rows of ``df``, each kept with probability ``prob``, to ``path``.
+    """Write a uniform sample of up to ``topk`` rows of ``df``, each kept with probability ``prob``, to ``path``.
 
-    Returns ``df`` itself, unchanged, so the tap can sit inside a chain.  The
+    Every row has the same chance, and how files are split into tasks does not change
+    the sample.  Returns ``df`` itself, unchanged, so the tap can sit inside a chain.  The
     cap is the feature: the side folder is a preview for people to look at.
     By default the side folder must be new, so a preview never mixes runs and
     never removes anything.
     """
-    picked = df if prob >= 1.0 else df.sample(withReplacement=False, fraction=prob, seed=seed)
-    picked.limit(topk).write.mode(mode).json(path)
+    uniform_sample(df, topk, seed, fraction=prob).write.mode(mode).json(path)
     return df
 
 

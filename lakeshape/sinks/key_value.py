@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshape.session import file_store
+from lakeshape.session import drop_scratch, file_store, scratch_path, task_location
 
 WRITE_BATCH = 25
 
@@ -50,20 +50,21 @@ class Pacer:
 
 
 class FileKeyValueTable:
-    """A key-value table kept as JSON Lines files under ``path``.
+    """A key-value table kept as JSON Lines files under ``path``, any path that Spark can write to.
 
     Each load writes one file per task, named by the load and the partition,
     replaced atomically on a retry.  Reading resolves every key to the item
     of the latest load that wrote it.
     """
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.path = path.rstrip("/")
+        self.folder = task_location(spark, f"{self.path}/items")
         self.keys = list(keys)
 
     def open_writer(self, load_seq: int, partition: int) -> "_FileWriter":
         """A writer for one task of one load."""
-        return _FileWriter(f"{self.path}/items", load_seq, partition)
+        return _FileWriter(self.folder, load_seq, partition)
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The table's items: for each key, the item of the latest load."""
@@ -138,12 +139,17 @@ def write_key_value(df: DataFrame, table, keys: Sequence[str], capacity_per_sec:
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
+    spark = df.sparkSession
+    copy = None
     if rejects_path:
+        # Both parts read a copy, so that what gives the rows is computed once.
+        copy = scratch_path(spark, "to-load")
+        df.write.parquet(copy)
+        df = spark.read.schema(df.schema).parquet(copy)
         null_key_rows(df, keys).write.mode("append").json(rejects_path)
     good = df
     for k in keys:
         good = good.where(F.col(k).isNotNull())
-    spark = df.sparkSession
     _ship_by_value(table)
     # As many partitions as tasks run together, so that the load uses its whole share.
     n = partitions or spark.sparkContext.defaultParallelism
@@ -176,4 +182,6 @@ def write_key_value(df: DataFrame, table, keys: Sequence[str], capacity_per_sec:
 
     stats = items.mapInPandas(writer, "partition int, items long")
     total = stats.agg(F.sum("items")).first()[0]
+    if copy:
+        drop_scratch(spark, copy)
     return int(total or 0)

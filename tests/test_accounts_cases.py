@@ -32,7 +32,7 @@ def test_rejects_and_conflicts(spark):
 
 def test_load_newest_update_wins_and_rerun_is_stable(spark, tmp_dir):
     recs = accounts.records(spark.createDataFrame(LINES, SCHEMA))
-    table = FileKeyValueTable(f"{tmp_dir}/kv", ["account_id"])
+    table = FileKeyValueTable(spark, f"{tmp_dir}/kv", ["account_id"])
     assert accounts.load(spark, accounts.valid_accounts(recs), table, capacity_per_sec=1e6) == 2
     items = {r.account_id: r.asDict() for r in table.read(spark, accounts.ACCOUNT_SCHEMA).collect()}
     assert items["7"]["email"] == "b@example.com" and items["7"]["plan"] == "Pro "
@@ -47,7 +47,7 @@ def test_items_hold_only_account_fields(spark, tmp_dir):
     import os
 
     recs = accounts.records(spark.createDataFrame(LINES, SCHEMA))
-    table = FileKeyValueTable(f"{tmp_dir}/kv2", ["account_id"])
+    table = FileKeyValueTable(spark, f"{tmp_dir}/kv2", ["account_id"])
     accounts.load(spark, accounts.valid_accounts(recs), table, capacity_per_sec=1e6)
     folder = f"{tmp_dir}/kv2/items"
     keys = set()

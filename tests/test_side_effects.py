@@ -83,7 +83,7 @@ def test_pacer_does_not_make_up_for_a_stall():
 
 
 def test_key_value_write_rate_retry_and_null_keys(spark, tmp_dir):
-    table = FileKeyValueTable(os.path.join(tmp_dir, "kv"), ["k"])
+    table = FileKeyValueTable(spark, os.path.join(tmp_dir, "kv"), ["k"])
     df = spark.createDataFrame([(i % 50, f"v{i}", i) for i in range(200)] + [(None, "x", 999)],
                                "k int, v string, seq int")
     t0 = time.monotonic()
