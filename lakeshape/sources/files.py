@@ -15,6 +15,11 @@ from pyspark.sql import types as T
 
 from lakeshape.functions.paths import day_folder
 from lakeshape.schemas import EVENT_SCHEMA, ORDER_DOC_SCHEMA
+from lakeshape.session import staged
+
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+# Splits whose line counts are sent to every task, some 200 bytes each; with more of them they are joined by a shuffle.
+MOST_BROADCAST_SPLITS = 1_000_000
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -59,11 +64,14 @@ def read_numbered_lines(spark: SparkSession, paths, root: str, recursive: bool =
     """Every line of the files at ``paths`` with ``source_file``, ``line_no`` and ``file_modified_at``.
 
     Files are read by Spark's splittable text source, so a large file is
-    spread over many tasks.  Line numbers are rebuilt without reading any
-    file whole: within a split, lines keep their read order (their row id);
-    a small per-split count table, summed over each file's earlier splits,
-    gives every split its first line number.
+    spread over many tasks.  A first pass counts the lines of every split; a
+    line's number is then its place in its split plus the lines of the file's
+    earlier splits.  The counts are a small table, so the text of the lines does
+    not move between tasks.
     """
+    # Both passes must cut the files alike, also where executors join in between.
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
@@ -73,13 +81,13 @@ def read_numbered_lines(spark: SparkSession, paths, root: str, recursive: bool =
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
         F.monotonically_increasing_id().alias("_row"))
-    in_split = Window.partitionBy("_path", "_split").orderBy("_row")
-    raw = raw.withColumn("_pos", F.row_number().over(in_split))
-    splits = raw.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"))
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(
-        Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = raw.join(splits.select("_path", "_split", "_before"), ["_path", "_split"])
-    numbered = numbered.withColumn("line_no", (F.col("_before") + F.col("_pos")).cast("bigint"))
+    splits = raw.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = staged(splits.select("_path", "_split", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1)
+                                  .alias("_shift")), "line-counts")
+    small = splits.count() <= MOST_BROADCAST_SPLITS
+    numbered = raw.join(F.broadcast(splits) if small else splits, ["_path", "_split"])
+    numbered = numbered.withColumn("line_no", (F.col("_row") + F.col("_shift")).cast("bigint"))
     return _with_file_columns(numbered, spark, root, path_column="_path").select(
         "source_file", "line_no", F.regexp_replace("line", "\r$", "").alias("line"), "file_modified_at")
 

@@ -1,8 +1,13 @@
 """Physical plan checks: pushdown, pruning, shuffles and staying inside the JVM."""
 
+import os
+
 import pytest
 
 from lakeshape.plans import accounts, engagement, orders
+from lakeshape.plans.summary_store import SummaryStore
+from lakeshape.schemas import SUMMARY_SCHEMA
+from lakeshape.sources.files import read_csv_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
 
@@ -90,3 +95,30 @@ def test_current_orders_merge_reads_only_touched_buckets(spark, tmp_dir, lake):
     assert after == before
     bucket_dirs = [p for p in __import__("os").listdir(store) if p.startswith("_bucket=")]
     assert len(bucket_dirs) == 8
+
+
+def test_numbering_lines_does_not_move_their_text(spark, tmp_dir):
+    texts = {f"f{n}.csv": [f"{n}-{i}," + "x" * (i % 50) for i in range(3000 * (n % 3) + 1)] for n in range(7)}
+    for name, lines in texts.items():
+        with open(os.path.join(tmp_dir, name), "w", encoding="utf-8") as out:
+            out.write("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        read = read_csv_lines(spark, tmp_dir)
+        got = {(os.path.basename(r.source_file), r.line_no): r.line for r in read.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {(name, no): line for name, lines in texts.items() for no, line in enumerate(lines, 1)}
+    assert "Exchange hash" not in read._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_merge_opens_only_touched_campaigns(spark, tmp_dir):
+    rows = [(c, f"r{c}", *[None] * 8, None) for c in (1, 2, 25, 49, 50)]
+    store = SummaryStore(spark, f"{tmp_dir}/store", fmt="parquet")
+    store.adopt(spark.createDataFrame(rows, SUMMARY_SCHEMA))
+    folder = f"{tmp_dir}/store/emailCampaignId=25"
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(b"not parquet")  # made unreadable for the test: opening it would fail
+    touched = spark.createDataFrame([(1,), (50,)], "emailCampaignId long")
+    assert sorted(r.recipient for r in store.stored_rows_of(touched).collect()) == ["r1", "r50"]
