@@ -3,7 +3,8 @@
 Toxic documents go; one document of each group of near copies stays; documents
 that hold benchmark passages go; sources are mixed to their target weights; the
 result is written as token ids.  Every stage but the last returns the columns of
-``documents``.
+``documents``, whatever further columns there are and however they are called.
+Null texts count as empty ones and empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -12,38 +13,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.llm import decontamination, mixture, similar, token_store, toxicity
-from lakeshape.llm.staging import staged
-from lakeshape.session import lake_table, scratch_path
+from lakeshape.llm.staging import shielded
+from lakeshape.session import lake_table, new_path, settled, staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject.
+
+    Empty texts stay, repeated rows are judged alike, and with too few labels to learn
+    from nothing is rejected.
+    """
     model = toxicity.fit_from_lake(docs, lake_table(spark, sf_dir, "labels"))
-    return model.score(docs).where(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
+    rows, restored = shielded(docs, "text")
+    return restored(model.score(rows).where(F.col("score") < toxicity.THRESHOLD))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, directly or by links, the one with the smallest id."""
-    groups = similar.similar_texts(docs)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    # Rows that share the id of the one that stays are copies of it too.
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group whose texts share four fifths of their five-word shingles, directly or by links.
+
+    The one with the smallest id stays.  Rows are judged by themselves: of repeated rows one
+    stays, also where they have no id.  Texts without words are no copies of each other.
+    """
+    rows, restored = shielded(docs, "text", "doc_id")
+    rows = staged(rows.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = settled(spark, "groups", lambda: similar.similar_texts(rows.select(F.col("__row").alias("doc_id"), "text")))
+    groups = groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    stays = groups.groupBy("component_id").agg(smallest.alias("__row"))
+    return restored(rows.join(stays, "__row", "left_semi"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of any benchmark item."""
-    found = decontamination.find_passages(docs, lake_table(spark, sf_dir, "benchmark"))
-    return found.where("n_hit = 0").select(docs.columns)
+    """Documents without a passage of any benchmark item; texts without words stay, repeated rows are judged alike."""
+    rows, restored = shielded(docs, "text")
+    return restored(decontamination.find_passages(rows, lake_table(spark, sf_dir, "benchmark")).where("n_hit = 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The words that the mix takes; a document taken twice gives two rows."""
+    """The words that the mix takes; a document taken twice gives two rows, one without words none.
+
+    Documents without a source are a source of their own; repeated rows are documents of their own.
+    """
     return mixture.mixed_documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in binary shards, and where each document lies in them."""
-    path = scratch_path(spark, "corpus-tokens")
+    """Token ids of all documents in binary shards, and where each document lies in them.
+
+    Rows that share an id, or have none, are records of their own.  The shards stay when
+    the run ends.
+    """
+    path = new_path(spark, "corpus-tokens")
     token_store.write_token_store(docs, path, token_store.default_tokenizer())
     return token_store.read_token_store(spark, path)
 
@@ -59,7 +79,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a lake folder, each written before the next one reads it."""
-    docs = lake_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    def stages() -> DataFrame:
+        docs = lake_table(spark, sf_dir, "documents")
+        for name, stage in STAGES:
+            docs = settled(spark, name.replace(" ", "-"), lambda stage=stage, docs=docs: stage(spark, docs, sf_dir))
+        return docs
+
+    return settled(spark, "corpus", stages)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from urllib.parse import urlencode
 
 from pyarrow import fs as arrow_fs
@@ -134,9 +135,14 @@ def file_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:
 _made: set[str] = set()
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """A new, unused path under the work folder for something that outlives its run."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of one job."""
-    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = new_path(spark, name)
     _made.add(path)
     return path
 
@@ -161,6 +167,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """What ``build`` gives, written as :func:`staged` does; scratch folders made on the way to it are deleted.
+
+    Not for use while another thread makes scratch folders.
+    """
+    before = set(_made)
+    result = build()
+    passed = _made - before
+    out = staged(result, name)
+    drop_scratch(spark, *passed)
+    return out
+
+
 def lake_table(spark: SparkSession, lake_dir: str, name: str):
     """Read one table of the lake folder (one Parquet dataset per table)."""
     return spark.read.parquet(f"{lake_dir.rstrip('/')}/{name}.parquet")
