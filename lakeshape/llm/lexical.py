@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.llm.shingles import LETTER_WORDS, word_hashes
-from lakeshape.llm.staging import bound_batches, staged, text_bytes
-from lakeshape.session import lake_table
+from lakeshape.llm.staging import bound_batches, text_bytes
+from lakeshape.session import lake_table, staged
 
 RESULTS = 20
 # Terms of the items that are searched in one pass; bounds what is broadcast.

@@ -26,6 +26,8 @@ from lakeshape.session import lake_table
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
+# A notice may be this much longer than its template, by names, dates and other words put in.
+STRETCH = 1.25
 BANDS = 24
 _FACTORS = mix(np.arange(BANDS, dtype=np.uint64), 41) | np.uint64(1)
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
@@ -79,13 +81,41 @@ class TemplateIndex:
         return found
 
     def verify(self, no: int, shingles: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
-        """(first shingle, last shingle, containment) of each place that holds enough of a template."""
+        """(first shingle, last shingle, containment) of each notice: a stretch of about the template's length with enough of it."""
         own = self.sets[no]
         places = np.flatnonzero(np.isin(shingles, own))
-        for run in np.split(places, np.flatnonzero(np.diff(places) > len(own)) + 1):
-            share = len(np.unique(shingles[run])) / len(own)
-            if len(run) and share >= least:
-                yield int(run[0]), int(run[-1]), share
+        kinds = np.searchsorted(own, shingles[places])
+        if len(np.unique(kinds)) >= least * len(own):
+            yield from _notices(places.tolist(), kinds.tolist(), len(own), least, int(STRETCH * len(own)) + 1)
+
+
+def _notices(places: list[int], kinds: list[int], size: int, least: float, reach: int) -> Iterator[tuple[int, int, float]]:
+    """Stretches below ``reach`` that hold a share of at least ``least`` of ``size`` kinds, left to right, none overlapping.
+
+    A stretch ends where its share is first at its highest.
+    """
+    at = 0
+    while at < len(places):
+        held: dict[int, int] = {}
+        left, most, end, limit = at, 0, at, None
+        for right in range(at, len(places)):
+            if limit is not None and places[right] >= limit:
+                break
+            held[kinds[right]] = held.get(kinds[right], 0) + 1
+            while places[right] - places[left] >= reach:
+                held[kinds[left]] -= 1
+                if not held[kinds[left]]:
+                    del held[kinds[left]]
+                left += 1
+            if len(held) >= least * size and len(held) > most:
+                limit = limit or places[left] + reach
+                most, end, start = len(held), right, left
+        if limit is None:
+            return
+        while kinds[start] in kinds[start + 1:end + 1]:
+            start += 1
+        yield places[start], places[end], most / size
+        at = end + 1
 
 
 @lru_cache(maxsize=1)

@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshape.llm.staging import bound_batches, staged
-from lakeshape.session import lake_table
+from lakeshape.llm.staging import bound_batches
+from lakeshape.session import lake_table, staged
 
 FANOUT = 2
 BLOCK_LEAVES = 4096

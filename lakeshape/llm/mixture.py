@@ -17,16 +17,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshape.llm.staging import bound_batches, staged
-from lakeshape.session import lake_table
+from lakeshape.llm.staging import bound_batches, shielded
+from lakeshape.session import lake_table, staged
 
 BLOCK_WORDS = 128
+# Output shards hold this many blocks at most, and a mix has at least so many of them.
 BLOCKS_PER_SHARD = 1 << 20
+LEAST_SHARDS = 16
 WEIGHTS = (3, 1, 2)  # of the sources in order, repeating
 TOTAL_SHARE = 1.5  # words the mix takes, as a share of all words
 MOST_REPEATS = 2
 _DOCS_PER_BUCKET = 2_000
-_SLOTS = "source_no int, shard int, pass int, first long, slots long, blocks long, seed long, cut long, cut_slot long"
+_SLOTS_PER_TASK = 50_000
+# Sources whose few figures are sent to every task; with more of them they are joined by a shuffle.
+MOST_BROADCAST_SOURCES = 100_000
+_SLOTS = ("source_no int, shard int, pass int, first long, slots long, blocks long, seed long, cut long, cut_slot long, "
+          "place long, shard_slots long, shard_seed long")
 
 
 def word_count(text: str) -> Column:
@@ -97,6 +103,7 @@ def _slot_plan(sizes: list[int], wanted: list[float], block_words: int, per_shar
         slots.append(n)
         cuts.append(words(n) - want)
     left, rng, plan = np.array(slots, np.int64), np.random.default_rng(seed), []
+    per_shard = max(1, min(per_shard, -(-int(left.sum()) // LEAST_SHARDS)))
     for shard in range(-(-int(left.sum()) // per_shard)):
         rest = int(left.sum())
         drawn = left if rest <= per_shard else np.minimum(rng.multinomial(per_shard, left / rest), left)
@@ -111,7 +118,17 @@ def _slot_plan(sizes: list[int], wanted: list[float], block_words: int, per_shar
                 at = upto
         left = left - drawn
     # Draws limited by what a source has left may leave some slots over.
-    return plan if not left.any() else plan + _rest(plan, left, slots, sizes, cuts, block_words, seed)
+    return _placed(plan if not left.any() else plan + _rest(plan, left, slots, sizes, cuts, block_words, seed), seed)
+
+
+def _placed(plan: list[tuple], seed: int) -> list[tuple]:
+    """The runs with their places in their shard, the shard's number of slots and the seed that shuffles them."""
+    filled: dict[int, int] = {}
+    places = []
+    for run in plan:
+        places.append(filled.get(run[1], 0))
+        filled[run[1]] = places[-1] + run[4]
+    return [(*run, place, filled[run[1]], _seed(seed, run[1], -1)) for run, place in zip(plan, places, strict=True)]
 
 
 def _rest(plan: list[tuple], left: np.ndarray, slots: list[int], sizes: list[int], cuts: list[int],
@@ -137,7 +154,8 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, blocks_per_shard: int =
 
     Returns ``docs`` with ``source_size``, ``target`` (words wanted of the
     source), ``taken`` (words taken, repeats counted) and ``pieces``: array of
-    (pass, shard, from, to), the word ranges taken.  Sources come by code point,
+    (pass, from, to, shard, slot), the word ranges taken and the slot of the output
+    shard that each goes to; a shard's slots hold its sources in random order.  Sources come by code point,
     null last, with the weights of ``WEIGHTS`` in turn.  Documents without words
     give nothing; the same rows give the same mix.  ``docs`` is read several
     times, so pass a stored table.
@@ -152,7 +170,8 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, blocks_per_shard: int =
     facts = spark.createDataFrame(
         [(i, r.source, size, want) for i, (r, size, want) in enumerate(zip(sources, sizes, wanted, strict=True))],
         "source_no int, source string, source_size long, target double")
-    rows = docs.join(F.broadcast(facts.withColumnRenamed("source", "_source")),
+    sent = F.broadcast if len(sources) <= MOST_BROADCAST_SOURCES else lambda few: few
+    rows = docs.join(sent(facts.withColumnRenamed("source", "_source")),
                      F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
     # Places in the source's row of words: running sums within buckets, so that no task orders a whole source.
@@ -169,13 +188,15 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, blocks_per_shard: int =
     blocks = placed.select("*", F.explode(F.sequence(
         F.floor(first / block_words), F.floor(last / block_words))).alias("block"))
 
-    plan = spark.createDataFrame(_slot_plan(sizes, wanted, block_words, blocks_per_shard, seed), _SLOTS)
-    slots = plan.repartition(max(1, plan.count()), "shard", "source_no", "pass").select(
-        "source_no", "shard", "pass", "blocks", "seed", "cut", "cut_slot",
+    runs = _slot_plan(sizes, wanted, block_words, blocks_per_shard, seed)
+    tasks = 1 + sum(run[4] for run in runs) // _SLOTS_PER_TASK
+    slots = spark.createDataFrame(runs, _SLOTS).repartition(tasks, "shard", "source_no", "pass").select(
+        "source_no", "shard", "pass", "blocks", "seed", "cut", "cut_slot", "first", "place", "shard_slots", "shard_seed",
         F.explode(F.sequence("first", F.col("first") + F.col("slots") - 1)).alias("slot"))
     block_of = F.pandas_udf(_block_of, "long")
     taken = slots.select(
         "source_no", "shard", "pass", block_of("slot", "blocks", "seed").alias("block"),
+        block_of(F.col("place") + F.col("slot") - F.col("first"), "shard_slots", "shard_seed").alias("place"),
         F.when(F.col("slot") == F.col("cut_slot"), F.col("cut")).otherwise(0).alias("cut"))
 
     # The cut words are the last ones of their block.
@@ -184,11 +205,11 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, blocks_per_shard: int =
     high = F.least(last + 1, block_end)
     # Spark judges the slots by the few rows they unfold from and would broadcast them.
     pieces = (blocks.join(taken.hint("merge"), ["source_no", "block"])
-              .join(F.broadcast(facts.select("source_no", "source_size")), "source_no")
-              .select("row", "pass", "shard", (low - first).alias("from"), (high - first).alias("to"))
+              .join(sent(facts.select("source_no", "source_size")), "source_no")
+              .select("row", "pass", "shard", "place", (low - first).alias("from"), (high - first).alias("to"))
               .where(F.col("from") < F.col("to"))
               .groupBy("row").agg(F.sum(F.col("to") - F.col("from")).alias("taken"),
-                                  F.array_sort(F.collect_list(F.struct("pass", "from", "to", "shard"))).alias("pieces")))
+                                  F.array_sort(F.collect_list(F.struct("pass", "from", "to", "shard", F.col("place").alias("slot")))).alias("pieces")))
     return (rows.join(pieces, "row", "left").drop("source_no")
             .withColumns({"taken": F.coalesce("taken", F.lit(0)).cast("long"),
                           "pieces": F.coalesce("pieces", F.array().cast(pieces.schema["pieces"].dataType))}))
@@ -213,6 +234,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     those without words, are left out.
     """
     bound_batches(docs.sparkSession)
+    docs, restored = shielded(docs, "text", "source", "n_chars")
     stored = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "to-mix")
     sized = staged(stored.select(F.col("_row").alias("row"), "source", word_count("text").alias("size")), "sizes")
     taken = mix(sized).where("taken > 0").select(
@@ -236,14 +258,14 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     mixed = stored.join(taken, "_row").withColumn("text", F.pandas_udf(cut, "string")("text", "_pieces"))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+    return restored(mixed)
 
 
 def mixture_query(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Words of each document that the mix of all sources takes."""
+    """Words of each document that the mix of all sources takes, and where in the mixed shards they go."""
     docs = lake_table(spark, lake_dir, "documents")
     # Ids may repeat or be missing.  Rows alike in id, source and size are numbered; which is which makes no difference.
     alike = docs.select("doc_id", "source", word_count("text").alias("size")).groupBy("doc_id", "source", "size").count()
     rows = alike.select("doc_id", "source", "size", F.explode(F.sequence(F.lit(1).cast("long"), "count")).alias("copy"))
     sized = staged(rows.select(F.struct("doc_id", "source", "size", "copy").alias("row"), "source", "size"), "sizes")
-    return mix(sized).select("row.doc_id", "size", "source_size", "target", "taken")
+    return mix(sized).select("row.doc_id", "size", "source_size", "target", "taken", "pieces")

@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshape.llm.staging import staged
-from lakeshape.session import lake_table
+from lakeshape.session import lake_table, staged
 
 NEIGHBOURS = 20
 VECTORS_PER_SHARD = 8192

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.llm.perfect_hash import mix
-from lakeshape.llm.staging import bound_batches, staged, text_bytes
+from lakeshape.llm.staging import bound_batches, text_bytes
 from lakeshape.llm.suffixes import Prints, common_prefixes, suffix_array
-from lakeshape.session import lake_table
+from lakeshape.session import lake_table, staged
 
 LENGTH = 200
 SHARD_BYTES = 1_500_000

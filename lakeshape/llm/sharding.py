@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshape.llm.staging import staged
-from lakeshape.session import lake_table
+from lakeshape.session import lake_table, staged
 
 SHARDS = 16
 RANGES_PER_SHARD = 64

@@ -28,11 +28,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshape.llm.components import components
 from lakeshape.llm.perfect_hash import mix
 from lakeshape.llm.shingles import shingle_hashes
-from lakeshape.llm.staging import bound_batches, staged, text_bytes
-from lakeshape.session import lake_table
+from lakeshape.llm.staging import bound_batches, text_bytes
+from lakeshape.operators.components import components
+from lakeshape.session import lake_table, staged
 
 SHINGLE_WORDS = 5
 PERCENT = 80

@@ -5,7 +5,8 @@ ids of its documents back to back (little-endian, 16 bits each where the
 vocabulary allows, else 32), in ascending key order.  ``<shard>.idx`` (a NumPy
 archive) maps a key to its place: a minimal perfect hash with fingerprints
 gives the key's slot, ``first`` the first record of that slot, and ``bounds``
-the record's limits in the id file.  The manifest is a Parquet table naming
+the record's limits in the id file.  Documents without a key have shards of their
+own, which can be read through but not looked up.  The manifest is a Parquet table naming
 the shards that belong to the store; files of failed or repeated task attempts
 are not in it.
 """
@@ -16,6 +17,7 @@ import io
 import os
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,19 +28,19 @@ from pyspark.sql import functions as F
 from lakeshape.llm.perfect_hash import PerfectHash
 from lakeshape.llm.staging import bound_batches
 from lakeshape.llm.tokenizing import encoder
-from lakeshape.session import file_store, lake_table, scratch_path
+from lakeshape.session import file_store, lake_table, scratch_path, task_location
 
 END_ID = 1
 SHARD_TOKENS = 1 << 25
-_MANIFEST = "shard string, width int, first_key long, n_docs long, n_tokens long"
+_MANIFEST = "shard string, width int, keyed boolean, first_key long, n_docs long, n_tokens long"
 _RECORDS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 class _ShardWriter:
     """Writes one shard: ids as they come, the index when it closes."""
 
-    def __init__(self, folder: str, dtype: str):
-        self.name, self.folder, self.dtype = uuid.uuid4().hex, folder, np.dtype(dtype)
+    def __init__(self, folder: str, dtype: str, keyed: bool):
+        self.name, self.folder, self.dtype, self.keyed = uuid.uuid4().hex, folder, np.dtype(dtype), keyed
         self.store, base = file_store(folder)
         self.base = f"{base}/{self.name}"
         self.out = self.store.open_output_stream(f"{self.base}.ids")
@@ -62,7 +64,7 @@ class _ShardWriter:
                  bounds=np.array(self.bounds, np.int64), keys=keys)
         with self.store.open_output_stream(f"{self.base}.idx") as out:
             out.write(index.getbuffer())
-        return self.name, self.dtype.itemsize, self.keys[0], len(self.keys), self.bounds[-1]
+        return self.name, self.dtype.itemsize, self.keyed, self.keys[0], len(self.keys), self.bounds[-1]
 
 
 class TokenShard:
@@ -92,6 +94,30 @@ class TokenShard:
             return np.frombuffer(src.read_at((hi - lo) * self.dtype.itemsize, lo * self.dtype.itemsize), self.dtype)
 
 
+class TokenStore:
+    """Keyed reading of a whole store: the manifest tells the shard, the shard's index the place."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = task_location(spark, path)
+        # One row for each shard of tens of millions of ids.
+        rows = _manifest(spark, path).where("keyed").orderBy("first_key").collect()
+        self.shards, self.first_keys = rows, [r.first_key for r in rows]
+        self.open: dict[str, TokenShard] = {}
+
+    def documents(self, key: int) -> list[np.ndarray]:
+        """The ids of every document with this key, none if it is absent."""
+        at = bisect_right(self.first_keys, key) - 1
+        if at < 0:
+            return []
+        row = self.shards[at]
+        shard = self.open.setdefault(row.shard, TokenShard(self.folder, row.shard, row.width))
+        return [shard.ids(record) for record in shard.records(key)]
+
+
+def _manifest(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
+
+
 def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID,
                       shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Encode every document, append ``end_id``, and write the store; returns its manifest.
@@ -105,54 +131,58 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     size = Tokenizer.from_file(tokenizer_file).get_vocab_size()
     dtype = "<u2" if max(size, end_id + 1) <= 1 << 16 else "<u4"
-    store, base = file_store(path)
+    folder = task_location(docs.sparkSession, path)
+    store, base = file_store(folder)
     store.create_dir(base, recursive=True)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = encoder(tokenizer_file, dtype).encode, np.array([end_id], dtype).tobytes()
         shard, last, done = None, None, []
         for batch in batches:
-            for key, text in zip(batch["doc_id"].tolist(), batch["text"].tolist(), strict=True):
-                if shard and shard.bounds[-1] >= shard_tokens and key != last:
+            for keyed, key, text in zip(batch["keyed"].tolist(), batch["doc_id"].tolist(), batch["text"].tolist(), strict=True):
+                full = shard and shard.bounds[-1] >= shard_tokens and (key != last or not keyed)
+                if shard and (full or keyed != shard.keyed):
                     done.append(shard.close())
                     shard = None
-                shard = shard or _ShardWriter(path, dtype)
+                shard = shard or _ShardWriter(folder, dtype, keyed)
                 shard.add(key, encode(text) + end)
                 last = key
         if shard:
             done.append(shard.close())
         if done:
-            yield pd.DataFrame(done, columns=["shard", "width", "first_key", "n_docs", "n_tokens"])
+            yield pd.DataFrame(done, columns=["shard", "width", "keyed", "first_key", "n_docs", "n_tokens"])
 
     bound_batches(docs.sparkSession)
-    rows = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    manifest = (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-                .mapInPandas(write, _MANIFEST))
+    # Records without a key are dealt out and ordered by a hash of their text instead.
+    rows = docs.select(F.col("doc_id").isNotNull().alias("keyed"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_id"),
+                       F.coalesce("text", F.lit("")).alias("text"))
+    order = [F.desc("keyed"), "doc_id"]
+    manifest = rows.repartitionByRange(*order).sortWithinPartitions(*order, "text").mapInPandas(write, _MANIFEST)
     manifest.write.parquet(f"{path}/manifest")
-    return docs.sparkSession.read.schema(_MANIFEST).parquet(f"{path}/manifest")
+    return _manifest(docs.sparkSession, path)
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """One row per stored record, read from the shard files through their key index.
 
-    ``start`` counts the ids of all records before it in the whole store;
+    ``doc_id`` is null for records without a key.  ``start`` counts the ids of all records before it in the whole store;
     ``ids_crc32`` is taken over the ids as little-endian 32-bit integers.
     """
     # One row per shard (tens of millions of ids), so ordering them is small work.
-    manifest = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
-    before = Window.orderBy("first_key").rowsBetween(Window.unboundedPreceding, -1)
+    manifest, folder = _manifest(spark, path), task_location(spark, path)
+    before = Window.orderBy(F.desc("keyed"), "first_key", "shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = manifest.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                shard = TokenShard(path, row.shard, row.width)
+                shard = TokenShard(folder, row.shard, row.width)
                 with shard.store.open_input_stream(shard.path) as src:
-                    yield _digests(shard, src, row.base)
+                    yield _digests(shard, src, row.base).assign(keyed=row.keyed)
 
     # A stated number: adaptive execution would gather the few manifest rows, and with them all reading, in one task.
-    return shards.repartition(max(1, manifest.count())).mapInPandas(read, _RECORDS)
+    records = shards.repartition(max(1, manifest.count())).mapInPandas(read, f"{_RECORDS}, keyed boolean")
+    return records.withColumn("doc_id", F.when(F.col("keyed"), F.col("doc_id"))).drop("keyed")
 
 
 def _digests(shard: TokenShard, src, base: int) -> pd.DataFrame:

@@ -19,8 +19,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshape.llm.staging import bound_batches, staged
-from lakeshape.session import lake_table
+from lakeshape.llm.staging import bound_batches, shielded
+from lakeshape.session import lake_table, staged
 
 # Labelled texts of each class that training reads at most.
 SAMPLE_PER_CLASS = 5000
@@ -76,7 +76,7 @@ def _part(n: int) -> Column:
 
 
 class ToxicityModel:
-    """A lexicon, boosted trees and their calibration."""
+    """A lexicon, boosted trees and their calibration; without trees it has learned nothing and every score is 0."""
 
     def __init__(self, lexicon: dict[str, bool], trees, calibration):
         self.lexicon, self.trees, self.calibration = lexicon, trees, calibration
@@ -101,24 +101,32 @@ class ToxicityModel:
         """``docs`` with ``score``, the calibrated chance that the text is toxic.
 
         Every text is scored whole; null texts count as empty.  A column already
-        called ``score`` is replaced.
+        called ``score`` is replaced; other columns may have any name.
         """
-        scored = self.calibration.transform(self._raw(docs.drop("score")))
-        return scored.withColumn("score", F.least(F.lit(1.0), F.greatest(F.lit(0.0), "_score"))).drop("_raw_score", "_score")
+        docs = docs.drop("score")
+        if self.trees is None:
+            return docs.withColumn("score", F.lit(0.0))
+        rows, restored = shielded(docs, "text")
+        scored = self.calibration.transform(self._raw(rows))
+        return restored(scored, F.least(F.lit(1.0), F.greatest(F.lit(0.0), "_score")).alias("score"))
 
 
 def fit_toxicity(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1); rows with other labels are ignored.
 
     At most ``per_class`` texts of each class are read, chosen by a hash of the
-    text; copies count once.  Weights restore the share of the classes.  With
-    only one class, or none, every score is the same.
+    text; copies count once.  The lexicon keeps the ``LEXICON_TERMS`` terms with the
+    clearest evidence.  With texts of one class only every score is the same, and with
+    too few to learn from and to calibrate on, every score is 0.
     """
     known = labelled.where("toxic IN (0, 1)").select(
         F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("double").alias("label"))
     picked = [known.where(F.col("label") == c).orderBy(F.xxhash64("text"), "text").limit(per_class) for c in (0, 1)]
     sample = staged(picked[0].unionByName(picked[1]).dropDuplicates(["text"]).withColumn("part", _part(10))
                     .coalesce(8), "toxicity-sample")
+    held = sample.agg(F.count_if(F.col("part").between(5, 7)).alias("trees"), F.count_if(F.col("part") > 7).alias("calibration")).first()
+    if not held.trees or not held.calibration:
+        return ToxicityModel({}, None, None)
     model = ToxicityModel(_learn_lexicon(sample.where("part < 5")), None, None)
     measured = staged(model._measured(sample.where("part >= 5")).select("_features", "label", "part"), "toxicity-features")
     learner = GBTClassifier(featuresCol="_features", predictionCol="_class", maxIter=10, maxDepth=3, seed=5)

@@ -1,10 +1,11 @@
 """License notices and toxicity on texts made up for the tests."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
-from lakeshape.llm.license_scan import find_licenses
+from lakeshape.llm.license_scan import find_licenses, scan_licenses
 from lakeshape.llm.license_templates import TEMPLATES
 from lakeshape.llm.toxicity import fit_toxicity
 
@@ -31,6 +32,55 @@ def test_licenses(spark):
     assert find_licenses(spark.createDataFrame([(changed,)], "text string")).first().licenses[0].license == "MIT"
 
 
+def naive_notices(text, least=0.8):
+    """Templates of which some stretch up to a quarter longer than the template holds enough, by trying all stretches."""
+    def shingles(t):
+        words = re.findall("[0-9a-z\x80-\U0010ffff]+", t.lower())
+        return [tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))] if words else []
+
+    own, found = shingles(text), set()
+    for name, template in TEMPLATES:
+        wanted = set(shingles(template))
+        reach = int(1.25 * len(wanted)) + 1
+        if any(len(wanted & set(own[at:at + reach])) >= least * len(wanted) for at in range(len(own))):
+            found.add(name)
+    return found
+
+
+def test_notices_against_every_stretch_and_template(spark):
+    rng = random.Random(8)
+    texts = []
+    for name, notice in TEMPLATES:
+        words = notice.split()
+        spread = " ".join(f"{' '.join(words[i:i + 8])} {filler(rng, 40)}" for i in range(0, len(words), 8))
+        dropped = " ".join(w for w in words if rng.random() > 0.02)
+        texts += [spread, f"{filler(rng, 30)} {dropped} {filler(rng, 30)}", " ".join(words[:len(words) * 7 // 10])]
+    got = [set(h[0] for h in hits) for hits in scan_licenses([t.encode() for t in texts])]
+    want = [naive_notices(t) for t in texts]
+    # Of templates that overlap in one place only the best is reported, so what is found must be right and nothing missed.
+    assert all(g <= w for g, w in zip(got, want, strict=True))
+    assert [bool(g) for g in got] == [bool(w) for w in want]
+    assert sum(map(bool, want)) > len(TEMPLATES) / 3
+
+
+def test_neighbouring_notices_are_separate(spark):
+    rng = random.Random(2)
+    mit = dict(TEMPLATES)["MIT"]
+    for gap in (0, 3, 20, 200):
+        text = f"{mit} {filler(rng, gap)} {mit} {filler(rng, gap)} {mit}"
+        hits = next(scan_licenses([text.encode()]))
+        assert [h[0] for h in hits] == ["MIT"] * 3
+        assert all(h[2] - h[1] <= len(mit) + 60 for h in hits)
+
+
+def test_too_few_labels_reject_nothing(spark):
+    docs = spark.createDataFrame([(f"text {i}", i % 2) for i in range(4)], "text string, toxic int")
+    for n in (0, 1, 4):
+        scored = fit_toxicity(docs.limit(n)).score(docs.withColumns({"_features": F.lit(1), "score": F.lit(2), "_part": F.lit(3)}))
+        assert scored.columns == ["text", "toxic", "_features", "_part", "score"]
+        assert all(r.score < 0.7 and (r._features, r._part) == (1, 3) for r in scored.collect())
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(9)
 

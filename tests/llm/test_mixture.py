@@ -37,6 +37,12 @@ def test_mix_meets_targets(spark):
             assert len(places) == len(set(places)) and all(0 <= x < r.size for x in places)
     for source, want in wanted.items():
         assert abs(taken[source] - want) <= 1
+    # The draw holds at this size too, and every slot of an output shard is filled.
+    shards = defaultdict(set)
+    for r in first:
+        for p in r.pieces:
+            shards[p.shard].add(p.slot)
+    assert len(shards) >= 16 and all(slots == set(range(len(slots))) for slots in shards.values())
     assert sum(wanted.values()) == pytest.approx(1.5 * sum(size for _, _, size in rows))
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from lakeshape.llm import similar
-from lakeshape.llm.components import components
+from lakeshape.operators.components import components
 from lakeshape.llm.similar import similar_texts
 
 

@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from lakeshape.llm.perfect_hash import PerfectHash
-from lakeshape.llm.token_store import TokenShard, default_tokenizer, read_token_store, write_token_store
+from lakeshape.llm.token_store import TokenShard, TokenStore, default_tokenizer, read_token_store, write_token_store
 
 ROWS = [
     (7, "It's 12 o'clock, ÉCOLE!  x²"), (3, None), (5, ""), (-4, "naïve café\ttab　wide é ß ẞ ½"),
@@ -17,9 +17,10 @@ ROWS = [
 
 def expected(rows):
     tokenizer, start, out = Tokenizer.from_file(default_tokenizer()), 0, []
-    for key, text in sorted((k, t or "") for k, t in rows if k is not None):
+    # Rows without a key come last.
+    for _, key, text in sorted((k is None, k or 0, t or "") for k, t in rows):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
-        out.append((key, start, len(ids), zlib.crc32(ids)))
+        out.append((key if key or (0, text) in rows else None, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     return out
 
@@ -30,7 +31,7 @@ def test_round_trip(spark, tmp_dir):
         path = os.path.join(tmp_dir, str(size))
         manifest = write_token_store(docs.repartition(3), path, default_tokenizer(), shard_tokens=size)
         assert manifest.count() >= (1 if size > 10 else 2)
-        got = sorted(tuple(r) for r in read_token_store(spark, path).collect())
+        got = sorted((tuple(r) for r in read_token_store(spark, path).collect()), key=lambda r: r[1])
         assert got == expected(ROWS)
 
 
@@ -43,6 +44,16 @@ def test_keyed_access(spark, tmp_dir):
     assert len(found[7]) == 3 and found[7][0] == found[7][1] != found[7][2]
 
 
+def test_lookup_finds_the_shard(spark, tmp_dir):
+    docs = spark.range(0, 3000, 3).selectExpr("id AS doc_id", "concat('text ', id) AS text").repartition(4)
+    write_token_store(docs.unionAll(docs.where("doc_id = 300")), tmp_dir + "/s", default_tokenizer(), shard_tokens=500)
+    store, tokenizer = TokenStore(spark, tmp_dir + "/s"), Tokenizer.from_file(default_tokenizer())
+    assert len(store.shards) > 5
+    for key, times in ((0, 1), (300, 2), (2997, 1), (1, 0), (-5, 0), (10**12, 0)):
+        ids = [*tokenizer.encode(f"text {key}", add_special_tokens=False).ids, 1]
+        assert [found.tolist() for found in store.documents(key)] == [ids] * times
+
+
 def test_empty_table(spark, tmp_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert write_token_store(docs, tmp_dir + "/none", default_tokenizer()).count() == 0
