@@ -175,14 +175,20 @@ def content(value):
     return low(value)[0]
 
 
-def current_orders(lake):
+def line_content(r):
+    return r["products"] and [x and tuple(x[c] for c in ("product_id", "quantity", "quantity_refunded", "total_inc_tax")) for x in r["products"]]
+
+
+def total_and_email(r):
+    return r["total_inc_tax"], (r["billing_address"] or {}).get("email")
+
+
+def current_orders(lake, ties=line_content):
     """The latest version of every order that is not deleted; tied versions go by what they hold."""
     best = {}
     for r in documents(lake):
-        lines = r["products"] and [x and tuple(x[c] for c in ("product_id", "quantity", "quantity_refunded", "total_inc_tax"))
-                                   for x in r["products"]]
         key = content([r[c] for c in ("_sdc_sequence", "_sdc_batched_at", "_sdc_received_at", "is_deleted", "date_created",
-                                      "currency_code")] + [lines])
+                                      "currency_code")] + [ties(r)])
         if r["id"] is not None and (r["id"] not in best or key > best[r["id"]][0]):
             best[r["id"]] = key, r
     return [r for _, r in best.values() if not r["is_deleted"]]
@@ -201,6 +207,26 @@ def product_orders_daily(lake):
     return [(*key, len(ids), *[sum(v) if v else None for v in values]) for key, (ids, *values) in found.items()]
 
 
+def address(text):
+    return (text or "").strip(" ").lower() or None
+
+
+def order_attribution(lake):
+    clicks = defaultdict(list)
+    for r in events(lake):
+        at = seconds(r["created"])
+        if r["type"] == "CLICK" and r["emailCampaignId"] is not None and at is not None and address(r["recipient"]):
+            clicks[address(r["recipient"])].append((at, r["emailCampaignId"]))
+    out = []
+    for r in current_orders(lake, total_and_email):
+        at = mail_time(r["date_created"])
+        own = clicks[address((r["billing_address"] or {}).get("email"))] if at else []
+        last = max((c for c in own if c[0] <= at.replace(tzinfo=UTC).timestamp()), default=(None, None)) if at else (None, None)
+        clicked = None if last[0] is None else dt.datetime.fromtimestamp(last[0], UTC).replace(tzinfo=None)
+        out.append((r["id"], at, r["currency_code"], r["total_inc_tax"], last[1], clicked))
+    return out
+
+
 def product_pairs(lake):
     baskets = [{x["product_id"] for x in r["products"] or [] if x and x["product_id"] is not None} for r in current_orders(lake)]
     held = Counter(p for b in baskets for p in b)

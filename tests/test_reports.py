@@ -5,7 +5,7 @@ import os
 import pytest
 
 from lakeshape.plans import (
-    account_history, accounts, clean_events, ingest_coverage, mailing_reports, orders, product_sales, shoppers, status_history,
+    account_history, accounts, clean_events, contacts, ingest_coverage, mailing_reports, orders, product_sales, shoppers, status_history,
 )
 from tests import plain
 from tests.oracle import _key, norm
@@ -19,6 +19,7 @@ CASES = {
     "status_history": status_history.status_history_query,
     "product_orders_daily": product_sales.product_orders_daily_query,
     "product_pairs": product_sales.product_pairs_query,
+    "order_attribution": contacts.order_attribution_query,
     "ingest_coverage": ingest_coverage.ingest_coverage_query,
     "field_profile": orders.documents_profile_query,
 }
@@ -68,3 +69,32 @@ def test_nested_table_set(spark, data_root, lake):
         order = "id" if "header" in table else "order_id"
         want.append((table, built.count(), built.select(order).where(f"{order} IS NOT NULL").distinct().count()))
     assert sorted(tuple(r) for r in orders.normalize_nested_query(spark, folder).collect()) == sorted(want)
+
+
+def test_contacts_of_every_source(spark, lake_mid):
+    got = {r.address: r for r in contacts.contact_directory_query(spark, lake_mid).collect()}
+    found = {}
+
+    def contact(text):
+        return found.setdefault(plain.address(text), {"accounts": 0, "campaigns": set(), "orders": 0, "engaged": [], "ordered": []})
+
+    for r in accounts.csv_to_key_value_query(spark, lake_mid).collect():
+        contact(r.email)["accounts"] += 1
+    for r in plain.events(lake_mid):
+        if r["type"] in plain.TRACKED:
+            own, at = contact(r["recipient"]), plain.seconds(r["created"])
+            own["campaigns"].add(r["emailCampaignId"])
+            own["engaged"] += [at] if r["type"] in ("OPEN", "CLICK") and at is not None else []
+    for r in plain.current_orders(lake_mid):
+        own, at = contact((r["billing_address"] or {}).get("email")), plain.mail_time(r["date_created"])
+        own["orders"] += 1
+        own["ordered"] += [at] if at else []
+    found.pop(None, None)
+    assert got.keys() == found.keys()
+    for address, own in found.items():
+        r = got[address]
+        assert (r.accounts, r.campaigns, r.orders) == (own["accounts"], len(own["campaigns"] - {None}), own["orders"])
+        assert norm(r.last_ordered_at) == norm(max(own["ordered"], default=None))
+        assert (r.last_engaged_at is None) == (not own["engaged"])
+        if own["engaged"]:
+            assert r.last_engaged_at.replace(tzinfo=plain.UTC).timestamp() == max(own["engaged"])

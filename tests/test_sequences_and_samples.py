@@ -27,8 +27,9 @@ def test_running_values_of_a_group_that_fills_most_parts(spark):
     arranged = arrange(df, ["g"], ["x", "no"])
     assert arranged.where("g = 'hot'").select("_part").distinct().count() > 3
     for kept in (arranged, arranged.where("n > 7")):
-        got = along(kept, ["g"], sums={"ahead": F.col("n")}, previous={"before": F.struct("x")}, following={"after": F.struct("no")})
-        assert got.columns == [*kept.columns, "ahead", "before", "after"]
+        got = along(kept, ["g"], sums={"ahead": F.col("n")}, previous={"before": F.struct("x")}, following={"after": F.struct("no")},
+                    highest={"top": F.col("n")})
+        assert got.columns == [*kept.columns, "ahead", "before", "after", "top"]
         groups = {}
         for r in sorted(got.collect(), key=lambda r: plain.low(r.g, r.x, r.no)):
             groups.setdefault(r.g, []).append(r)
@@ -36,7 +37,7 @@ def test_running_values_of_a_group_that_fills_most_parts(spark):
         for own in groups.values():
             total = 0
             for at, r in enumerate(own):
-                assert r.ahead == total
+                assert r.ahead == total and r.top == max((o.n for o in own[:at]), default=None)
                 assert (r.before.x if at else r.before) == (own[at - 1].x if at else None)
                 assert (r.after.no if at < len(own) - 1 else r.after) == (own[at + 1].no if at < len(own) - 1 else None)
                 total += r.n
