@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeshape.llm import decontamination, mixture, similar, token_store, toxicity
 from lakeshape.llm.staging import shielded
-from lakeshape.session import lake_table, new_path, settled, staged
+from lakeshape.session import lake_table, new_path, settled
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +33,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The one with the smallest id stays.  Rows are judged by themselves: of repeated rows one
     stays, also where they have no id.  Texts without words are no copies of each other.
+    ``docs`` is a table read from files: a row is told by its place in them.
     """
-    rows, restored = shielded(docs, "text", "doc_id")
-    rows = staged(rows.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    placed = docs.withColumn("__row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    rows, restored = shielded(placed, "text", "doc_id", "__row")
     groups = settled(spark, "groups", lambda: similar.similar_texts(rows.select(F.col("__row").alias("doc_id"), "text")))
     groups = groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
     smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
     stays = groups.groupBy("component_id").agg(smallest.alias("__row"))
-    return restored(rows.join(stays, "__row", "left_semi"))
+    return restored(rows.join(stays, "__row", "left_semi")).drop("__row")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
