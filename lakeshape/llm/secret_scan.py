@@ -33,6 +33,10 @@ _OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]
 _KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
+# Parts that names, paths, dates and catalogue numbers are made of: words, numbers, and a word or number with a short other half.
+_READABLE = re.compile(r"[A-Za-z]?[a-z]*[0-9]*|[A-Z]+[0-9]*|[0-9]+[a-z]{0,4}|0x[0-9a-f]+")
+_SEPARATORS = re.compile("[/_=-]+")
+_FEWEST_OPAQUE = 16
 # The split that goes with the rank file.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONGEST_SAMPLE = 4096
@@ -47,15 +51,31 @@ def _encoding(rank_file: str):
     return tiktoken.Encoding("ranks", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
+def opaque_parts(value: str) -> list[str]:
+    """The parts of a string between separators that are no plain words or numbers.
+
+    Four or more groups of one length, as in product keys, are opaque as a whole.
+    """
+    parts = [part for part in _SEPARATORS.split(value) if part]
+    if len(parts) > 3 and len(parts[0]) > 4 and len(set(map(len, parts))) == 1:
+        return parts
+    return [part for part in parts if not _READABLE.fullmatch(part)]
+
+
 def is_random(value: str, encoding, chars_per_token: float) -> bool:
-    """Whether a string packs worse than ``chars_per_token`` and is no digest or UUID.
+    """Whether the opaque parts of a string pack worse than ``chars_per_token``, and it is no digest or UUID.
 
-    Strings are measured in pieces, all of which count, so cost stays linear.
+    Fewer than 16 opaque characters are no secret.  Strings are measured in
+    pieces, all of which count, so cost stays linear.
     """
     if _KNOWN.fullmatch(value):
         return False
-    pieces = [value[at:at + _LONGEST_SAMPLE] for at in range(0, len(value), _LONGEST_SAMPLE)]
-    return len(value) < chars_per_token * sum(len(encoding.encode_ordinary(p)) for p in pieces)
+    parts = opaque_parts(value)
+    size = sum(map(len, parts))
+    if size < _FEWEST_OPAQUE:
+        return False
+    pieces = (part[at:at + _LONGEST_SAMPLE] for part in parts for at in range(0, len(part), _LONGEST_SAMPLE))
+    return size < chars_per_token * sum(len(encoding.encode_ordinary(piece)) for piece in pieces)
 
 
 def secret_spans(text: str, encoding, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:
