@@ -22,8 +22,12 @@ NEIGHBOURS = 20
 VECTORS_PER_SHARD = 8192
 # Standard deviations of the estimate within which a vector is still compared exactly.
 ERROR_WIDTH = 3.0
-# The signs that the bits of each byte value stand for.
-_BYTE_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1.0
+# Vectors compared exactly for each neighbour wanted, to learn what the others have to reach.
+_TRIED_PER_NEIGHBOUR = 8
+# Relative error of an inner product in double precision, with room to spare.
+_ROUNDING = 1e-11
+# Queries whose estimates are held at once.
+_QUERIES_AT_ONCE = 128
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -40,37 +44,52 @@ class BitIndex:
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
         dim = vectors.shape[1]
+        self.longest = np.linalg.norm(vectors, axis=1).max()
         self.centre = self.vectors.mean(axis=0)
         rest = self.vectors - self.centre
         norms = np.linalg.norm(rest, axis=1)
         turned = (rest / np.maximum(norms, 1e-300)[:, None]) @ turn.T
-        self.codes = np.ascontiguousarray(np.packbits(turned > 0, axis=1).T)
+        self.codes = np.packbits(turned > 0, axis=1)
         # Inner product of each unit vector with its own code: the correction of the estimate.
         fit = np.maximum(np.abs(turned).sum(axis=1) / np.sqrt(dim), 1e-9)
         self.scale = norms / fit / np.sqrt(dim)
         self.spread = norms * np.sqrt(np.maximum(1 - fit**2, 0)) / fit / np.sqrt(max(dim - 1, 1))
 
-    def search(self, query_id: int, query: np.ndarray, turned: np.ndarray, k: int, width: float):
-        """Ids and exact scores of the ``k`` nearest, by score and then id."""
-        parts = np.zeros(len(self.codes) * 8)
-        parts[:len(turned)] = turned
-        tables = parts.reshape(-1, 8) @ _BYTE_SIGNS.T  # what each value of each code byte adds
-        estimate = self.scale * sum(table[code] for table, code in zip(tables, self.codes, strict=True))
-        estimate += self.centre @ query
-        reach = estimate + width * self.spread * np.linalg.norm(query)
-        estimate[self.ids == query_id] = reach[self.ids == query_id] = -np.inf
-        near = np.arange(len(self.ids))
+    def _signs(self) -> np.ndarray:
+        """The signs that the packed bits stand for, one row a dimension."""
+        return np.unpackbits(self.codes, axis=1, count=self.vectors.shape[1]).T * 2.0 - 1.0
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, turned: np.ndarray, k: int,
+               width: float) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids and exact scores of the ``k`` nearest of each query, by score and then id."""
+        signs, found = self._signs(), []
+        for at in range(0, len(queries), _QUERIES_AT_ONCE):
+            part = slice(at, at + _QUERIES_AT_ONCE)
+            estimates = (turned[part] @ signs) * self.scale + (queries[part] @ self.centre)[:, None]
+            found += [self._rerank(*one, k, width) for one in zip(query_ids[part], queries[part], estimates, strict=True)]
+        return found
+
+    def _rerank(self, query_id: int, query: np.ndarray, estimate: np.ndarray, k: int, width: float):
+        own = slice(np.searchsorted(self.ids, query_id), np.searchsorted(self.ids, query_id, "right"))
+        reach = estimate + self.spread * (width * np.linalg.norm(query))
+        estimate[own] = reach[own] = -np.inf
+        near = np.delete(np.arange(len(estimate)), own)
+        tried = k * _TRIED_PER_NEIGHBOUR
+        if len(near) > tried:
+            # The k-th best of the most promising vectors is what others have to reach.
+            near = np.argpartition(estimate, -tried)[-tried:]
+            near = np.flatnonzero(reach >= self._kth_best(self.vectors[near] @ query, query, k))
         if len(near) > k:
-            best = np.argpartition(-estimate, k - 1)[:k]
-            near = np.flatnonzero(reach >= self._exact(best, query).min())
-        near = near[self.ids[near] != query_id]
-        scores = self._exact(near, query)
+            rough = self.vectors[near] @ query
+            near = near[rough >= self._kth_best(rough, query, k)]
+        # Summed row by row, so equal vectors get equal scores.
+        scores = (self.vectors[near] * query).sum(axis=1)
         top = np.lexsort((self.ids[near], -scores))[:k]
         return self.ids[near[top]], scores[top]
 
-    def _exact(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        # Summed row by row, so equal vectors get equal scores.
-        return (self.vectors[rows] * query).sum(axis=1)
+    def _kth_best(self, products: np.ndarray, query: np.ndarray, k: int) -> float:
+        """The k-th largest inner product, less what rounding may add to it."""
+        return np.partition(products, -k)[-k] - _ROUNDING * self.longest * np.linalg.norm(query)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
@@ -111,8 +130,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
                 if len(asks) and held:
                     index = index or BitIndex(*(np.concatenate(x) for x in zip(*held, strict=True)), turn)
                     points = np.stack(asks["embedding"].to_numpy())
-                    found = [index.search(query_id, query, turned, k, error_width) for query_id, query, turned
-                             in zip(asks["vec_id"], points, points @ turn.T, strict=True)]
+                    found = index.search(asks["vec_id"].to_numpy(), points, points @ turn.T, k, error_width)
                     yield pd.DataFrame({"query_id": np.repeat(asks["vec_id"], [len(ids) for ids, _ in found]),
                                         "vec_id": np.concatenate([ids for ids, _ in found]),
                                         "score": np.concatenate([scores for _, scores in found])})
