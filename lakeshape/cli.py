@@ -17,6 +17,8 @@ passes them::
         --capacity 4000
     spark-submit lakeshape/cli.py email-summary-stream --job-name stream \\
         --input s3a://lake/email_events --store s3a://out/summary_live --checkpoint s3a://out/_ckpt
+    spark-submit lakeshape/cli.py email-activity-stream --job-name activity \\
+        --input s3a://lake/email_events --store s3a://out/activity --checkpoint s3a://out/_ckpt_activity
 
 With ``--ledger``, ``orders-normalize`` and ``accounts-load`` read only files
 that no earlier run of the same job name has finished.
@@ -58,12 +60,13 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--last-day", type=dt.date.fromisoformat, required=True)
     p.add_argument("--run", default=None, help="name under which a stopped backfill resumes")
 
-    p = jobs.add_parser("email-summary-stream", help="keep the summary current as event files arrive")
-    p.add_argument("--job-name", required=True)
-    p.add_argument("--input", required=True)
-    p.add_argument("--store", required=True)
-    p.add_argument("--checkpoint", required=True)
-    p.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+    for name, kept in (("email-summary-stream", "the summary"), ("email-activity-stream", "hourly event counts")):
+        p = jobs.add_parser(name, help=f"keep {kept} current as event files arrive")
+        p.add_argument("--job-name", required=True)
+        p.add_argument("--input", required=True)
+        p.add_argument("--store", required=True)
+        p.add_argument("--checkpoint", required=True)
+        p.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
 
     p = jobs.add_parser("orders-normalize", help="split order documents into five flat tables")
     p.add_argument("--job-name", required=True)
@@ -114,12 +117,13 @@ def main(argv: list[str] | None = None, spark=None) -> object:
     if args.job == "email-backfill":
         from lakeshape.plans.summary_store import run_backfill
         return run_backfill(spark, args.job_name, args.input, args.store, args.first_day, args.last_day, args.run)
-    if args.job == "email-summary-stream":
+    if args.job in ("email-summary-stream", "email-activity-stream"):
         from lakeshape.session import configure_jobs
+        from lakeshape.streaming.activity_stream import run_activity_stream
         from lakeshape.streaming.summary_stream import run_summary_stream
         configure_jobs(spark)
-        query = run_summary_stream(spark, args.input, args.store, args.checkpoint,
-                                   available_now=not args.continuous)
+        run = run_summary_stream if args.job == "email-summary-stream" else run_activity_stream
+        query = run(spark, args.input, args.store, args.checkpoint, available_now=not args.continuous)
         if args.continuous:
             query.awaitTermination()
         return query

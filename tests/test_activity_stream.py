@@ -4,7 +4,8 @@ import datetime as dt
 import json
 import os
 
-from lakeshape.streaming.activity_stream import read_activity, run_activity_stream
+from lakeshape import cli
+from lakeshape.streaming.activity_stream import read_activity
 
 
 def _write(path, lines, mtime):
@@ -25,7 +26,7 @@ def test_events_count_once_whatever_the_order_of_files(spark, tmp_dir):
     noon = int(dt.datetime(2024, 2, 1, 12, 59, 59, tzinfo=dt.timezone.utc).timestamp())
 
     def run():
-        return run_activity_stream(spark, root, store, progress, max_files_per_trigger=1)
+        cli.main(["email-activity-stream", "--job-name", "t", "--input", root, "--store", store, "--checkpoint", progress], spark=spark)
 
     _write(f"{root}/2024/02/01/13/b.jsonl", [
         ("a", 1, " sent ", str(noon)), ("a", 1, "OPEN", str(noon)),  # the first line of a file counts
@@ -46,6 +47,8 @@ def test_events_count_once_whatever_the_order_of_files(spark, tmp_dir):
     want = {(1, "SENT", "01 12:00"): 2, (7, "OPEN", "01 12:00"): 2, (1, "SENT", "01 13:00"): 1}
     assert _counts(spark, store) == want
     _write(f"{root}/2024/02/01/12/0.jsonl", [("b", 8, "OPEN", str(noon)), ("a", 8, "OPEN", "")], noon - 100)
+    # A delivery after the counted one changes nothing, whatever it says.
+    _write(f"{root}/2024/02/01/15/d.jsonl", [("d", 9, "OPEN", str(noon)), ("b", 9, "OPEN", str(noon))], noon + 900)
     run()
     want = {(1, "SENT", "01 12:00"): 2, (7, "OPEN", "01 12:00"): 1, (8, "OPEN", "01 12:00"): 1, (1, "SENT", "01 13:00"): 1}
     assert _counts(spark, store) == want
