@@ -5,7 +5,7 @@ import json
 import os
 
 from lakeshape import cli
-from lakeshape.streaming.activity_stream import read_activity
+from lakeshape.streaming.activity_stream import read_activity, store_changes
 
 
 def _write(path, lines, mtime):
@@ -52,3 +52,17 @@ def test_events_count_once_whatever_the_order_of_files(spark, tmp_dir):
     run()
     want = {(1, "SENT", "01 12:00"): 2, (7, "OPEN", "01 12:00"): 1, (8, "OPEN", "01 12:00"): 1, (1, "SENT", "01 13:00"): 1}
     assert _counts(spark, store) == want
+
+
+def test_a_batch_lists_only_its_own_folder(spark, tmp_dir):
+    noon = dt.datetime(2024, 2, 1, 12)
+    firsts = spark.createDataFrame([("a", 1, "SENT", noon, False)],
+                                   "event_id string, emailCampaignId long, type string, hour timestamp, replaces boolean")
+    store_changes(spark, tmp_dir, firsts, 0)
+    # Made up for the test: a folder that does not fit the others, so that listing them all would fail.
+    os.makedirs(f"{tmp_dir}/events/batch=0/other=1")
+    with open(f"{tmp_dir}/events/batch=0/other=1/part-0.parquet", "wb") as out:
+        out.write(b"not parquet")
+    store_changes(spark, tmp_dir, firsts.limit(0), 1)
+    store_changes(spark, tmp_dir, firsts.replace("a", "b"), 2)
+    assert [r.events for r in read_activity(spark, tmp_dir).collect()] == [2]
