@@ -17,9 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time as accepted for event times: date, 'T' or space, time,
-# optional fraction, optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?\z"
+# ISO-8601 date-time as accepted for event times: date, 'T' or space, time, optional
+# fraction, then an offset or nothing.  Years with a sign (before 0 or after 9999) come without
+# fraction and offset.
+_DATETIME = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?"
+_SIGNED_DATETIME = r"(?:\+\d{5,6}|-(?!0+-)\d{4,6})-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
+ISO_WITH_OFFSET = "^" + _DATETIME + r"(?:Z|[+-]\d{2}:\d{2})\z"
+ISO_WITHOUT_OFFSET = "^(?:" + _DATETIME + "|" + _SIGNED_DATETIME + r")\z"
 EPOCH_SECONDS_TEXT = r"^\d{1,11}\z"
 EPOCH_MILLIS_TEXT = r"^\d{12,13}\z"
 DAY_LABEL_FORMAT = "yyyy MM dd"
@@ -29,40 +33,29 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _iso_whole_seconds(text: Column) -> Column:
-    """The instant of an ISO date-time without its fraction, or null.
+def _iso_time(text: Column) -> Column:
+    """The instant of an ISO date-time, microseconds kept, or null.
 
-    Matching text is rewritten to ``yyyy-MM-dd HH:mm:ss`` plus its zone (``Z``
-    when none); text that does not match is left as it is and then fails the
-    strict parse, so no separate match test is needed.
+    A plain cast reads more forms than are accepted, and takes text without an offset as
+    local time, so only matching text reaches it, and always with an offset.
     """
-    base = F.regexp_replace(text, ISO_DATETIME, "$1 $2")
-    offset = F.regexp_extract(text, ISO_DATETIME, 4)
-    zone = F.when(offset == "", F.lit("Z")).otherwise(offset)
-    return F.try_to_timestamp(F.concat(base, zone), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-
-
-def _iso_fraction_micros(text: Column) -> Column:
-    frac = F.regexp_extract(text, ISO_DATETIME, 3)
-    return F.when(frac == "", F.lit(0)).otherwise(
-        F.rpad(F.substring(frac, 1, 6), 6, "0").cast("bigint"))
+    utc = F.when(text.rlike(ISO_WITH_OFFSET), text).when(text.rlike(ISO_WITHOUT_OFFSET), F.concat(text, F.lit("Z")))
+    return utc.try_cast("timestamp")
 
 
 def parse_event_time(c) -> Column:
     """``created`` text as a TIMESTAMP (microseconds kept), or null."""
     text = _as_col(c)
-    iso = _iso_whole_seconds(text)
     return (
         F.when(text.rlike(EPOCH_SECONDS_TEXT), F.timestamp_seconds(text.cast("bigint")))
         .when(text.rlike(EPOCH_MILLIS_TEXT), F.timestamp_millis(text.cast("bigint")))
-        .otherwise(F.timestamp_micros(F.unix_micros(iso) + _iso_fraction_micros(text)))
+        .otherwise(_iso_time(text))
     )
 
 
 def parse_iso_time(c) -> Column:
     """ISO-8601 date-time text (as accepted for events) as a TIMESTAMP, or null."""
-    text = _as_col(c)
-    return F.timestamp_micros(F.unix_micros(_iso_whole_seconds(text)) + _iso_fraction_micros(text))
+    return _iso_time(_as_col(c))
 
 
 # A mail date such as 'Sat, 03 Feb 2024 20:07:08 +0000'; the weekday is not checked.
@@ -76,16 +69,12 @@ def parse_mail_time(c) -> Column:
 
 
 def epoch_seconds_of_text(c) -> Column:
-    """``created`` text as whole epoch seconds (BIGINT), fraction dropped, or null.
-
-    Computed without building the fractional timestamp: the whole-second part
-    of a valid time already is the floor, since fractions are never negative.
-    """
+    """``created`` text as whole epoch seconds (BIGINT), fraction dropped, or null."""
     text = _as_col(c)
     return (
         F.when(text.rlike(EPOCH_SECONDS_TEXT), text.cast("bigint"))
         .when(text.rlike(EPOCH_MILLIS_TEXT), _exact_div(text.cast("bigint"), 1000))
-        .otherwise(F.unix_seconds(_iso_whole_seconds(text)))
+        .otherwise(F.unix_seconds(_iso_time(text)))
     )
 
 

@@ -38,6 +38,16 @@ CASES = [
     ("2024-02-01T00:00:00ZZ", None),
     ("2024-02-01T24:00:00Z", None),
     ("2024-02-01T00:00:00+01:00Z", None),
+    ("2024-02-01T00:00:00z", None),
+    ("2024-02-01", None),
+    ("2024-2-1 00:00:00", None),
+    ("2024-02-01T00:00", None),
+    ("2024-02-01T00:00:00 UTC", None),
+    ("2024-02-01T00:00:00+18:01", None),
+    ("2024-02-01T00:00:60Z", None),
+    ("0000-01-01 00:00:00", -62167219200),
+    ("+12024-02-01 00:00:00", FEB1 + 25 * 146097 * 86400),
+    ("+12024-02-01T00:00:00Z", None),
     (None, None),
 ]
 
@@ -48,6 +58,23 @@ def test_epoch_seconds(spark):
     assert got == [want for _, want in CASES]
 
 
+def test_text_without_offset_is_utc_in_any_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-02-01 00:00:00",), ("2024-02-01T00:00:00.25",)], "created string")
+        got = df.select(epoch_seconds_of_text("created"), F.unix_micros(parse_event_time("created"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [tuple(r) for r in got] == [(FEB1, FEB1 * 10**6), (FEB1, FEB1 * 10**6 + 250_000)]
+
+
+def test_times_are_cast_and_not_rewritten(spark):
+    df = spark.createDataFrame([("2024-02-01 00:00:00",)], "created string").select(epoch_seconds_of_text("created"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_" not in plan and "gettimestamp" not in plan
+
+
 def test_timestamp_keeps_microseconds(spark):
     df = spark.createDataFrame([("2024-02-01T00:00:00.1234567Z",), ("2024-02-01T00:00:00.5+01:00",),
                                 ("1706745600123",), ("bad",)], "created string")
