@@ -89,10 +89,9 @@ class _FileWriter:
 
     def put(self, items: list[str]) -> None:
         """Put items given as JSON objects (one text per item); the load number is stamped on."""
-        for item in items:
-            body = item[1:-1]
-            stamp = f'"_load_seq":{self.load_seq}'
-            self.out.write(("{" + (body + "," if body else "") + stamp + "}\n").encode())
+        stamp = f'"_load_seq":{self.load_seq}}}\n'
+        lines = [item[:-1] + ("" if item == "{}" else ",") + stamp for item in items]
+        self.out.write("".join(lines).encode())
 
     def close(self) -> None:
         self.out.close()

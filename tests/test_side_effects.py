@@ -99,6 +99,28 @@ def test_key_value_write_rate_retry_and_null_keys(spark, tmp_dir):
     assert {r.k: r.v for r in table.read(spark, df.schema).collect()} == items
 
 
+def test_items_of_a_batch_are_written_together(spark, tmp_dir):
+    class Counted:
+        def __init__(self, out):
+            self.out, self.writes = out, 0
+
+        def write(self, data):
+            self.writes += 1
+            self.out.write(data)
+
+        def close(self):
+            self.out.close()
+
+    table = FileKeyValueTable(spark, os.path.join(tmp_dir, "kv-batch"), ["k"])
+    writer = table.open_writer(5, 0)
+    writer.out = counted = Counted(writer.out)
+    writer.put(['{"k":1,"v":"é"}', "{}", '{"k":2}'])
+    writer.close()
+    assert counted.writes == 1
+    with open(os.path.join(tmp_dir, "kv-batch", "items", "load-5-part-00000.jsonl"), encoding="utf-8") as f:
+        assert f.read() == '{"k":1,"v":"é","_load_seq":5}\n{"_load_seq":5}\n{"k":2,"_load_seq":5}\n'
+
+
 def test_ledger_reads_no_file_twice_and_retries_failed_runs(spark, tmp_dir):
     ledger = RunLedger(spark, os.path.join(tmp_dir, "ledger"))
     rows = spark.createDataFrame([("f1", 1), ("f2", 2), ("f3", 3)], "source_file string, x int")
