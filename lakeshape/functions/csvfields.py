@@ -7,8 +7,8 @@ removed.  A quote inside an unquoted field is an ordinary character.  A quote
 that the record never closes groups nothing: its field ends at the next comma,
 and the quote is left out.
 
-Everything is regular-expression work inside the JVM.  Possessive
-quantifiers (``*+``) make the quoted-field pattern linear: inside quotes a
+Text that holds no quote is told apart by a plain search; the rest is
+regular-expression work inside the JVM.  Possessive quantifiers (``*+``) make the quoted-field pattern linear: inside quotes a
 doubled quote is always an escaped quote and a lone quote always closes.
 """
 
@@ -42,12 +42,13 @@ def ends_in_quote(line: Column, starts_inside: bool) -> Column:
     field opened on an earlier line.
     """
     pattern = ENDS_IN_QUOTE_FROM_INSIDE if starts_inside else ENDS_IN_QUOTE_FROM_OUTSIDE
-    return F.coalesce(line.rlike(pattern), F.lit(False))
+    # A line without quotes ends as it begins, which needs no pattern.
+    return F.when(~line.contains('"'), F.lit(starts_inside)).otherwise(F.coalesce(line.rlike(pattern), F.lit(False)))
 
 
 def has_lone_quote(line: Column) -> Column:
     """True when ``line`` holds a quote that is not one of a doubled pair, so it may open or close a field."""
-    return ~F.coalesce(line.rlike(r'^(?:[^"]|"")*+\z'), F.lit(True))
+    return line.contains('"') & ~F.coalesce(line.rlike(r'^(?:[^"]|"")*+\z'), F.lit(True))
 
 
 def raw_fields(record: Column) -> Column:

@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lakeshape.functions.csvfields import ends_in_quote, parse_fields, raw_fields
+from lakeshape.functions.csvfields import ends_in_quote, has_lone_quote, parse_fields, raw_fields
 from lakeshape.operators.records import csv_records
 
 FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\n1é')), max_size=6)
@@ -91,3 +91,14 @@ def test_line_of_many_fields_in_a_task(spark):
     lines = spark.createDataFrame([("," * 100_000,), ("a," * 50_000 + '"open',)], "line string").repartition(2)
     found = lines.select(ends_in_quote(F.col("line"), starts_inside=False)).collect()
     assert sorted(r[0] for r in found) == [False, True]
+
+
+def test_text_without_quotes(spark):
+    rows = [("a,b",), ("",), (None,), ("a,\r,é",), ('a,"b',), ('a,""',)]
+    df = spark.createDataFrame(rows, "line string")
+    line = F.col("line")
+    got = df.select(ends_in_quote(line, starts_inside=False), ends_in_quote(line, starts_inside=True), has_lone_quote(line)).collect()
+    assert [tuple(r) for r in got] == [(False, True, False), (False, True, False), (False, False, False),
+                                       (False, True, False), (True, False, True), (False, True, False)]
+    plan = df.select(ends_in_quote(line, starts_inside=True))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Contains(" in plan
