@@ -119,9 +119,11 @@ def load_with_quarantine(spark: SparkSession, recs: DataFrame, table, quarantine
                          capacity_per_sec: float = DEFAULT_CAPACITY) -> int:
     """Load the valid records and append the others to ``quarantine``; returns items written.
 
-    Records are assembled once and staged, since both parts read them.
+    Records are assembled once and staged, since both parts read them.  Only rejected ones
+    are needed as text too.
     """
     folder = scratch_path(spark, "accounts-records")
+    recs = recs.withColumn("record", F.when(reject_reason(recs).isNotNull(), F.col("record")))
     recs.write.parquet(folder)
     recs = spark.read.schema(recs.schema).parquet(folder)
     write_json(rejected(recs), quarantine, mode="append")

@@ -56,3 +56,15 @@ def test_items_hold_only_account_fields(spark, tmp_dir):
             for line in fh:
                 keys |= set(json.loads(line))
     assert keys <= set(accounts.ACCOUNT_FIELDS) | {"_load_seq"}
+
+
+def test_staged_records_keep_text_only_where_rejected(spark, tmp_dir, monkeypatch):
+    staged = []
+    monkeypatch.setattr(accounts, "drop_scratch", lambda spark, folder: staged.extend(spark.read.parquet(folder).collect()))
+    recs = accounts.records(spark.createDataFrame(LINES, SCHEMA))
+    table = FileKeyValueTable(spark, f"{tmp_dir}/kv3", ["account_id"])
+    assert accounts.load_with_quarantine(spark, recs, table, f"{tmp_dir}/bad", capacity_per_sec=1e6) == 2
+    texts = {(r.source_file, r.line_no): r.record for r in staged if r.record is not None}
+    assert len(staged) == 8 and set(texts) == {("x/a.csv", 1), ("x/a.csv", 5), ("x/a.csv", 6)}
+    quarantined = {(r.source_file, r.line_no): r.raw for r in spark.read.json(f"{tmp_dir}/bad").collect()}
+    assert quarantined == texts and texts["x/a.csv", 6] == "8,d@example.com,Short,US"
