@@ -75,4 +75,7 @@ def unquote(field: Column, empty_quoted_as_null: bool = False) -> Column:
 
 def parse_fields(record: Column, empty_quoted_as_null: bool = False) -> Column:
     """A complete record as an array of field values."""
-    return F.transform(raw_fields(record), lambda f: unquote(f, empty_quoted_as_null))
+    # Without quotes every comma separates fields, so no pattern is needed.
+    plain = F.transform(F.split(record, ","), lambda f: F.nullif(f, F.lit("")))
+    quoted = F.transform(raw_fields(record), lambda f: unquote(f, empty_quoted_as_null))
+    return F.when(~record.contains('"'), plain).otherwise(quoted)

@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lakeshape.functions.csvfields import ends_in_quote, has_lone_quote, parse_fields, raw_fields
+from lakeshape.functions.csvfields import ends_in_quote, has_lone_quote, parse_fields, raw_fields, unquote
 from lakeshape.operators.records import csv_records
 
 FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\n1é')), max_size=6)
@@ -102,3 +102,13 @@ def test_text_without_quotes(spark):
                                        (False, True, False), (True, False, True), (False, True, False)]
     plan = df.select(ends_in_quote(line, starts_inside=True))._jdf.queryExecution().optimizedPlan().toString()
     assert "Contains(" in plan
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(records=st.lists(st.text(alphabet=st.sampled_from(list("ab ,,\r\n\té")), max_size=12), min_size=1, max_size=20))
+def test_records_without_quotes_split_at_every_comma(spark, records):
+    df = spark.createDataFrame([(r,) for r in [*records, None]], "record string")
+    parsed = parse_fields(F.col("record"))
+    got = df.select(parsed, F.transform(raw_fields(F.col("record")), lambda f: unquote(f))).collect()
+    assert [r[0] for r in got] == [r[1] for r in got] == [[f or None for f in r.split(",")] for r in records] + [None]
+    assert "split(" in df.select(parsed)._jdf.queryExecution().optimizedPlan().toString()
